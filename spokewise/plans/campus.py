@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.text import split_fields, strip_one_cr
+from spokewise.sources.store import TableStore
 from spokewise.sources.tables import ASSIGNMENT_FIELDS, PHONE_FIELDS, read_table
 from spokewise.sources.workbooks import row_lines, rows_by_column
 
@@ -20,7 +21,9 @@ def assignments(cells: DataFrame) -> DataFrame:
 
 
 def import_assignment_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assignments(read_table(spark, data_dir, "assignment_cells"))
+    """Append every workbook's student rows to the ASSIGNMENTS table (no key)."""
+    store = TableStore.fresh(spark, "assignments")
+    return store.append("ASSIGNMENTS", assignments(read_table(spark, data_dir, "assignment_cells")))
 
 
 def workbook_row_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +95,25 @@ def rejected_phone_files(lines: DataFrame) -> DataFrame:
     ).select("src_file", F.col("first_bad.line_no").alias("line_no"), F.col("first_bad.fields").alias("fields"))
 
 
+def import_phone_files(store: TableStore, lines: DataFrame) -> DataFrame:
+    """Report refused files in ``dor_phone_rejected`` and append the accepted files'
+    rows to ``dor_phone``; returns the imported rows."""
+    checked = store.write("dor_phone_import", checked_phone_lines(lines))
+    bad = checked.where(F.col("fields") != 2).groupBy("src_file").agg(
+        F.min(F.struct("line_no", "fields")).alias("first_bad")
+    )
+    store.write(
+        "dor_phone_rejected",
+        bad.select("src_file", F.col("first_bad.line_no").alias("line_no"), F.col("first_bad.fields").alias("fields")),
+    )
+    rows = checked.where(F.col("file_ok")).select(*PHONE_FIELDS)
+    store.append("dor_phone", rows)
+    return rows
+
+
 def import_dorm_phones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return phone_rows(read_table(spark, data_dir, "dorm_phone_lines"))
+    store = TableStore.fresh(spark, "dorm-phones")
+    return import_phone_files(store, read_table(spark, data_dir, "dorm_phone_lines"))
 
 
 def phone_directory(students: DataFrame, phones: DataFrame) -> DataFrame:

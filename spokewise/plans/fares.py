@@ -9,7 +9,8 @@ from spokewise.functions.fares import tier_charge
 from spokewise.functions.times import elapsed_minutes, packed_minutes
 from spokewise.plans.trips import load_unique_trips, timed_trips, with_fare, with_times
 from spokewise.session import use_utc
-from spokewise.sources.tables import TRIP_FIELDS, read_table
+from spokewise.sources.store import TableStore
+from spokewise.sources.tables import TRIP_FIELDS, TRIP_KEY, read_table
 
 FARED_TRIP_COLUMNS = TRIP_FIELDS + ["minutes", "charge"]
 
@@ -32,14 +33,20 @@ def charge_trips(trips: DataFrame, duration: str = "elapsed") -> DataFrame:
     ).select(*FARED_TRIP_COLUMNS)
 
 
+def _write_trips(spark: SparkSession, job: str, fared: DataFrame) -> DataFrame:
+    """Write the trip table with its added charge column and read it back."""
+    return TableStore.fresh(spark, job).write("record", fared, key=TRIP_KEY, verify_key=False)
+
+
 def trip_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unique trip with its elapsed minutes and fare."""
-    return charge_trips(load_unique_trips(spark, data_dir))
+    return _write_trips(spark, "trip-fares", charge_trips(load_unique_trips(spark, data_dir)))
 
 
 def trip_fares_packed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unique trip with the packed-digit duration and the fare it gives."""
-    return charge_trips(load_unique_trips(spark, data_dir), duration="packed")
+    fared = charge_trips(load_unique_trips(spark, data_dir), duration="packed")
+    return _write_trips(spark, "trip-fares-packed", fared)
 
 
 def fare_tiers(fared: DataFrame) -> DataFrame:
@@ -103,8 +110,10 @@ def refare_rentals(rent: DataFrame) -> DataFrame:
 
 
 def rental_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every rental with its recomputed charge; the rentals as written."""
     use_utc(spark)
-    return refare_rentals(read_table(spark, data_dir, "rent"))
+    fares = refare_rentals(read_table(spark, data_dir, "rent"))
+    return TableStore.fresh(spark, "rental-fares").write("rent", fares)
 
 
 __all__ = [

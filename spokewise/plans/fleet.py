@@ -10,6 +10,7 @@ from spokewise.operators.intervals import overlapping_pairs
 from spokewise.operators.ordered import previous_row, time_bucket
 from spokewise.plans.trips import load_unique_trips, with_times
 from spokewise.session import use_utc
+from spokewise.sources.store import TableStore
 from spokewise.sources.tables import TRIP_FIELDS, read_table
 
 TOP_BIKES = 100
@@ -35,13 +36,19 @@ def repair_table(trips: DataFrame, duration: str = "elapsed") -> DataFrame:
     return last.join(used, "bid").select("bid", "lastLocation", "usedTime")
 
 
+def create_repair_table(store: TableStore, repair: DataFrame) -> DataFrame:
+    """Store the repair table as a new table; fails if one already exists."""
+    return store.write("repair", repair, key=["bid", "lastLocation"], if_exists="fail", verify_key=False)
+
+
 def repair_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return repair_table(load_unique_trips(spark, data_dir, ["start_t", "dest", "end_t"]))
+    trips = load_unique_trips(spark, data_dir, ["start_t", "dest", "end_t"])
+    return create_repair_table(TableStore.fresh(spark, "repair"), repair_table(trips))
 
 
 def repair_report_packed(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = load_unique_trips(spark, data_dir, ["start_t", "dest", "end_t"])
-    return repair_table(trips, duration="packed")
+    return create_repair_table(TableStore.fresh(spark, "repair-packed"), repair_table(trips, duration="packed"))
 
 
 def latest_trip_per_bike(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,9 @@ from spokewise.plans.fares import charge_trips
 from spokewise.plans.trips import unique_trips
 from spokewise.session import use_utc
 from spokewise.sources.lines import bind_fields, cut_fields
+from spokewise.sources.store import TableStore
 from spokewise.sources.tables import LINE_ORDER, RIDER_FIELDS, TRIP_FIELDS, TRIP_KEY, read_table
+from spokewise.streaming.sinks import read_batches, write_batch
 
 
 def new_keyed_rows(
@@ -39,9 +41,24 @@ def merge_trip_lines(trip_record: DataFrame, trip_lines: DataFrame) -> DataFrame
     return stored.unionByName(added)
 
 
+TRIP_TABLE_SCHEMA = ", ".join(f"{c} string" for c in TRIP_FIELDS)
+RIDER_TABLE_SCHEMA = ", ".join(f"{c} string" for c in RIDER_FIELDS)
+
+
+def load_trip_files_into(store: TableStore, trip_record: DataFrame, trip_lines: DataFrame) -> DataFrame:
+    """Create the keyed trip table if absent, then write the merged table.
+
+    The merge yields one row per key by construction, so the write skips the key scan.
+    """
+    store.create("record", TRIP_TABLE_SCHEMA, TRIP_KEY)
+    merged = merge_trip_lines(trip_record, trip_lines)
+    return store.write("record", merged, key=TRIP_KEY, verify_key=False)
+
+
 def load_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge_trip_lines(
-        read_table(spark, data_dir, "trip_record"), read_table(spark, data_dir, "trip_lines")
+    store = TableStore.fresh(spark, "trip-load")
+    return load_trip_files_into(
+        store, read_table(spark, data_dir, "trip_record"), read_table(spark, data_dir, "trip_lines")
     )
 
 
@@ -54,9 +71,12 @@ def merge_rider_lines(user_info: DataFrame, rider_lines: DataFrame) -> DataFrame
 
 
 def load_rider_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge_rider_lines(
+    store = TableStore.fresh(spark, "rider-load")
+    store.create("user_info", RIDER_TABLE_SCHEMA, ["uid"])
+    merged = merge_rider_lines(
         read_table(spark, data_dir, "user_info"), read_table(spark, data_dir, "rider_lines")
     )
+    return store.write("user_info", merged, key=["uid"], verify_key=False)
 
 
 def added_trips_with_fares(trip_record: DataFrame, trip_lines: DataFrame) -> DataFrame:
@@ -67,11 +87,72 @@ def added_trips_with_fares(trip_record: DataFrame, trip_lines: DataFrame) -> Dat
 
 
 def load_and_fare_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the trips a load adds, with their fares, to the trip table; the added rows."""
     use_utc(spark)
-    return added_trips_with_fares(
-        read_table(spark, data_dir, "trip_record"), read_table(spark, data_dir, "trip_lines")
+    store = TableStore.fresh(spark, "trip-load-fares")
+    trip_record = read_table(spark, data_dir, "trip_record")
+    store.write("record", charge_trips(unique_trips(trip_record)), key=TRIP_KEY, verify_key=False)
+    added = store.write(
+        "record_added", added_trips_with_fares(trip_record, read_table(spark, data_dir, "trip_lines"))
     )
+    store.append("record", added)
+    return added
 
 
 def cut_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return df.select(*[F.substring(c, 1, 255).alias(c) for c in key])
+
+
+# -- loads that survive a stop --------------------------------------------------------
+
+STAGED_SCHEMA = (
+    "bid string, uid string, start_t string, src_file string, line_no bigint, origin string, "
+    "dest string, end_t string, batch_id bigint"
+)
+
+
+def load_trip_files_resumable(
+    store: TableStore,
+    trip_record: DataFrame,
+    trip_lines: DataFrame,
+    files_per_batch: int = 8,
+    max_batches: int | None = None,
+) -> bool:
+    """Load trip files a few at a time so a stopped load can resume.
+
+    Each round takes up to ``files_per_batch`` not-yet-staged files (by name), reduces
+    their lines to the first line per key and commits them as one staged batch. A file
+    offered again after it was staged is skipped. Once no offered file is pending, the
+    staged lines are merged with the stored trips exactly as :func:`merge_trip_lines` does
+    and published as the trip table; until then the table is not touched. ``max_batches``
+    bounds the rounds of this call. Returns True when the table was published.
+    """
+    spark = trip_lines.sparkSession
+    staging = f"{store.root}/_staging/trip_lines"
+    offered = trip_lines.select("src_file").distinct()
+    rounds = 0
+    while True:
+        staged = read_batches(spark, staging, STAGED_SCHEMA)
+        pending = offered
+        if staged is not None:
+            pending = offered.join(staged.select("src_file").distinct(), "src_file", "left_anti")
+        chosen = [r[0] for r in pending.orderBy("src_file").limit(files_per_batch).collect()]
+        if not chosen:
+            break
+        if max_batches is not None and rounds >= max_batches:
+            return False
+        next_id = 0 if staged is None else (staged.agg(F.max("batch_id")).first()[0] + 1)
+        lines = trip_lines.where(F.col("src_file").isin(chosen))
+        firsts = new_keyed_rows(lines, TRIP_FIELDS, TRIP_KEY, None)
+        write_batch(firsts, staging, next_id)
+        rounds += 1
+    staged = read_batches(spark, staging, STAGED_SCHEMA)
+    stored = unique_trips(cut_fields(trip_record, TRIP_FIELDS)).select(*TRIP_FIELDS)
+    merged = stored
+    if staged is not None:
+        added = first_per_key(staged, TRIP_KEY, LINE_ORDER, ["origin", "dest", "end_t"])
+        added = added.join(stored.select(*TRIP_KEY), TRIP_KEY, "left_anti").select(*TRIP_FIELDS)
+        merged = stored.unionByName(added)
+    store.create("record", TRIP_TABLE_SCHEMA, TRIP_KEY)
+    store.write("record", merged, key=TRIP_KEY, verify_key=False)
+    return True

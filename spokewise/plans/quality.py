@@ -14,6 +14,7 @@ from spokewise.functions.times import parse_trip_time
 from spokewise.operators.keyed import first_per_key
 from spokewise.plans.trips import distinct_lines
 from spokewise.session import use_utc
+from spokewise.sources.store import TableStore
 from spokewise.sources.tables import LINE_ORDER, TRIP_FIELDS, TRIP_KEY, read_table
 
 
@@ -109,8 +110,14 @@ def validate_trips(trip_record: DataFrame) -> DataFrame:
 
 
 def trip_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write clean lines to the trip table and rejected lines, with their reason, to the
+    quarantine table; one row per distinct line with its reason (null when clean)."""
     use_utc(spark)
-    checked = validate_trips(read_table(spark, data_dir, "trip_record"))
+    store = TableStore.fresh(spark, "trip-validation")
+    checked = store.write("trip_checked", validate_trips(read_table(spark, data_dir, "trip_record")))
+    clean = checked.where(F.col("reason").isNull()).select(*TRIP_FIELDS)
+    store.write("record", clean, key=TRIP_KEY, verify_key=False)
+    store.write("record_quarantine", checked.where(F.col("reason").isNotNull()))
     return checked.select("src_file", "line_no", "reason")
 
 

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.money import read_money
 from spokewise.functions.times import parse_trip_time
+from spokewise.operators.intervals import overlap_summary
 from spokewise.operators.keyed import first_per_key
 from spokewise.operators.updates import add_columns, update_from
 from spokewise.plans.fares import charge_trips_narrow
-from spokewise.plans.trips import load_unique_trips
+from spokewise.plans.trips import load_unique_trips, with_times
 from spokewise.session import use_utc
+from spokewise.sources.store import TableStore
 from spokewise.sources.tables import LINE_ORDER, RIDER_FIELDS, read_table
 
 # Evening hours, inclusive, by the hour a trip ends. The original bound of 24 never
@@ -73,14 +75,21 @@ def set_home_locations(
     )
 
 
+def _write_riders(spark: SparkSession, job: str, riders: DataFrame) -> DataFrame:
+    """Write the updated rider table (one row per stored rider) and read it back."""
+    return TableStore.fresh(spark, job).write("user_info", riders, key=["uid"], verify_key=False)
+
+
 def home_location(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = load_unique_trips(spark, data_dir, ["dest", "end_t"])
-    return set_home_locations(read_table(spark, data_dir, "user_info"), trips)
+    riders = set_home_locations(read_table(spark, data_dir, "user_info"), trips)
+    return _write_riders(spark, "home-location", riders)
 
 
 def home_location_with_fee(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = load_unique_trips(spark, data_dir, ["dest", "end_t"])
-    return set_home_locations(read_table(spark, data_dir, "user_info"), trips, fee=UPDATE_FEE)
+    riders = set_home_locations(read_table(spark, data_dir, "user_info"), trips, fee=UPDATE_FEE)
+    return _write_riders(spark, "home-location-fee", riders)
 
 
 def evening_destination_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,9 +135,10 @@ def set_home_locations_collated(
 
 def home_location_collated(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return set_home_locations_collated(
+    riders = set_home_locations_collated(
         read_table(spark, data_dir, "user_info"), read_table(spark, data_dir, "trip_record")
     )
+    return _write_riders(spark, "home-location-collated", riders)
 
 
 def rider_summary(trips: DataFrame) -> DataFrame:
@@ -164,3 +174,18 @@ def unreadable_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Riders whose text balance does not read as money."""
     users = read_table(spark, data_dir, "user_info")
     return users.where(read_money("balance").isNull()).select("uid", "balance")
+
+
+def overlapping_trips_of_riders(trips: DataFrame) -> DataFrame:
+    """Per rider: pairs of their trips that overlap in time, and the most at one instant.
+
+    Spans are half-open [start, end); only trips that end after they start count. The
+    sweep is bucketed by hour, so a busy account is split across many tasks.
+    """
+    timed = with_times(trips).where(F.col("end") > F.col("start"))
+    summary = overlap_summary(timed, ["uid"], "start", "end", ["bid", "start_t"])
+    return summary.where(F.col("pairs") > 0).select("uid", "pairs", "max_concurrent")
+
+
+def overlapping_rider_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overlapping_trips_of_riders(load_unique_trips(spark, data_dir, ["end_t"]))

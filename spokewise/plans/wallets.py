@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.money import money, read_money
 from spokewise.plans.fares import refare_rentals
 from spokewise.session import use_utc
+from spokewise.sources.store import TableStore
 from spokewise.sources.tables import read_table
 
 
@@ -31,16 +32,19 @@ def settle(wallets: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def settle_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wallet money minus each rider's billed rental charges as stored."""
+    """Write the wallet table settled against each rider's billed rental charges."""
     rent = read_table(spark, data_dir, "rent").select("uid", "charge")
-    return settle(read_table(spark, data_dir, "user_money"), charge_totals(rent))
+    settled = settle(read_table(spark, data_dir, "user_money"), charge_totals(rent))
+    return TableStore.fresh(spark, "settle").write("user", settled)
 
 
 def rent_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-fare every rental, then settle wallets with the new charges."""
+    """Write re-fared rentals, then the wallets settled with the new charges."""
     use_utc(spark)
-    fares = refare_rentals(read_table(spark, data_dir, "rent"))
-    return settle(read_table(spark, data_dir, "user_money"), charge_totals(fares))
+    store = TableStore.fresh(spark, "rent-settlement")
+    fares = store.write("rent", refare_rentals(read_table(spark, data_dir, "rent")))
+    settled = settle(read_table(spark, data_dir, "user_money"), charge_totals(fares))
+    return store.write("user", settled)
 
 
 def overdrawn_wallets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,3 +168,53 @@ def duplicate_students(students: DataFrame) -> DataFrame:
 
 def duplicate_student_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_students(assignments(read_table(spark, data_dir, "assignment_cells")))
+
+
+# -- Reference SQL (DuckDB) -------------------------------------------------------------
+
+_PRICED = r"regexp_full_match(price_standard, '[0-9]+(\.[0-9]+)?')"
+
+IMPORT_ASSIGNMENT_WORKBOOKS_SQL = "SELECT " + ", ".join(
+    f"coalesce(max(cell) FILTER (WHERE col_no = {i}), '') AS {name}"
+    for i, name in enumerate(ASSIGNMENT_FIELDS)
+) + " FROM assignment_cells WHERE row_no <> 0 GROUP BY src_file, sheet, row_no"
+
+WORKBOOK_ROW_LINES_SQL = """
+SELECT src_file, sheet, row_no,
+       coalesce(string_agg(cell || ' ', '' ORDER BY col_no) FILTER (WHERE cell <> ''), '') AS line
+FROM assignment_cells GROUP BY src_file, sheet, row_no
+"""
+
+_FEES = f"""
+count(*) AS rows, count(DISTINCT sid) FILTER (WHERE sid <> '') AS students,
+CAST(sum(try_cast(price_standard AS DECIMAL(18,2))) FILTER (WHERE {_PRICED}) AS DECIMAL(18,2)) AS fee_total
+"""
+
+DORM_OCCUPANCY_SQL = f"""
+SELECT campus, dormitory, ssex, {_FEES}, count(*) FILTER (WHERE NOT {_PRICED}) AS unpriced
+FROM ({IMPORT_ASSIGNMENT_WORKBOOKS_SQL}) GROUP BY 1, 2, 3
+"""
+
+DEPARTMENT_FEE_TOTALS_SQL = f"SELECT department, {_FEES} FROM ({IMPORT_ASSIGNMENT_WORKBOOKS_SQL}) GROUP BY 1"
+
+DUPLICATE_STUDENT_ASSIGNMENTS_SQL = f"""
+SELECT sid, count(*) AS rows, count(DISTINCT dormitory) AS dormitories,
+       list_sort(list_distinct(list(dormitory))) AS places
+FROM ({IMPORT_ASSIGNMENT_WORKBOOKS_SQL}) WHERE sid <> '' GROUP BY sid HAVING count(*) > 1
+"""
+
+IMPORT_DORM_PHONES_SQL = r"""
+WITH l AS (SELECT src_file, line_no, regexp_replace(line, '\r$', '') AS t FROM dorm_phone_lines),
+ne AS (SELECT * FROM l WHERE t <> ''),
+h AS (SELECT src_file, min(line_no) AS header FROM ne GROUP BY src_file),
+b AS (SELECT ne.src_file, ne.line_no, regexp_replace(t, ';+$', '') AS s FROM ne JOIN h ON ne.src_file = h.src_file
+      WHERE ne.line_no <> h.header),
+f AS (SELECT src_file, line_no, CASE WHEN s = '' THEN [] ELSE string_split(s, ';') END AS f FROM b),
+bad AS (SELECT DISTINCT src_file FROM f WHERE len(f) <> 2)
+SELECT f[1] AS doname, f[2] AS phone FROM f WHERE src_file NOT IN (SELECT src_file FROM bad)
+"""
+
+DORM_PHONE_DIRECTORY_SQL = f"""
+SELECT s.sid, s.sname, s.dormitory, p.phone
+FROM ({IMPORT_ASSIGNMENT_WORKBOOKS_SQL}) s LEFT JOIN ({IMPORT_DORM_PHONES_SQL}) p ON s.dormitory = p.doname
+"""

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.fares import tier_charge
 from spokewise.functions.times import elapsed_minutes, packed_minutes
-from spokewise.plans.trips import load_unique_trips, timed_trips, with_fare, with_times
+from spokewise.plans.trips import (
+    FARED_TRIPS_SQL,
+    TIMED_TRIPS_SQL,
+    load_unique_trips,
+    tier_sql,
+    timed_trips,
+    with_fare,
+    with_times,
+)
 from spokewise.session import use_utc
 from spokewise.sources.store import TableStore
 from spokewise.sources.tables import TRIP_FIELDS, TRIP_KEY, read_table
@@ -128,3 +136,41 @@ __all__ = [
     "trip_fares",
     "trip_fares_packed",
 ]
+
+
+# -- Reference SQL (DuckDB) -------------------------------------------------------------
+
+TRIP_FARES_SQL = f"SELECT bid, uid, origin, start_t, dest, end_t, minutes, charge FROM ({FARED_TRIPS_SQL})"
+
+_PACKED = "CAST(strftime({t}, '%Y%m%d%H%M%S') AS BIGINT)"
+
+TRIP_FARES_PACKED_SQL = f"""
+SELECT bid, uid, origin, start_t, dest, end_t, m AS minutes, {tier_sql('m')} AS charge FROM (
+  SELECT *, CASE WHEN (d // 100) % 100 <= 59 AND d % 100 <= 59 AND d <= 8385959
+                 THEN (d // 100) % 100 END AS m
+  FROM (SELECT *, abs({_PACKED.format(t='et')} - {_PACKED.format(t='st')}) AS d FROM ({TIMED_TRIPS_SQL})))
+"""
+
+FARE_TIER_COUNTS_SQL = f"""
+SELECT charge, count(*) AS trips, count(*) FILTER (WHERE minutes IS NULL) AS untimed,
+       CAST(sum(minutes) AS BIGINT) AS total_minutes, CAST(charge * count(*) AS BIGINT) AS revenue
+FROM ({FARED_TRIPS_SQL}) GROUP BY charge
+"""
+
+MONTHLY_FARES_SQL = f"""
+SELECT uid, CAST(date_trunc('month', st) AS DATE) AS month, count(*) AS trips,
+       CAST(sum(charge) AS BIGINT) AS fares
+FROM ({FARED_TRIPS_SQL}) WHERE st IS NOT NULL GROUP BY 1, 2
+"""
+
+DAILY_TRIP_COUNTS_SQL = f"""
+SELECT CAST(st AS DATE) AS day, count(*) AS trips, count(DISTINCT uid) AS riders,
+       count(DISTINCT bid) AS bikes, CAST(sum(minutes) AS BIGINT) AS total_minutes,
+       CAST(sum(charge) AS BIGINT) AS fares
+FROM ({FARED_TRIPS_SQL}) WHERE st IS NOT NULL GROUP BY 1
+"""
+
+RENTAL_FARES_SQL = f"""
+SELECT uid, start_time, end_time, minutes, {tier_sql('minutes')} AS charge
+FROM (SELECT *, date_sub('minute', start_time, end_time) AS minutes FROM rent)
+"""

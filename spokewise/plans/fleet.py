@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from spokewise.functions.times import elapsed_minutes, packed_minutes
 from spokewise.operators.intervals import overlapping_pairs
 from spokewise.operators.ordered import previous_row, time_bucket
-from spokewise.plans.trips import load_unique_trips, with_times
+from spokewise.plans.fares import TRIP_FARES_PACKED_SQL
+from spokewise.plans.trips import FARED_TRIPS_SQL, TIMED_TRIPS_SQL, load_unique_trips, with_times
 from spokewise.session import use_utc
 from spokewise.sources.store import TableStore
 from spokewise.sources.tables import TRIP_FIELDS, read_table
@@ -149,3 +150,76 @@ def overlapping_trips_of_bikes(trips: DataFrame) -> DataFrame:
 def overlapping_bike_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return overlapping_trips_of_bikes(load_unique_trips(spark, data_dir, ["end_t"]))
+
+
+# -- Reference SQL (DuckDB) -------------------------------------------------------------
+
+REPAIR_REPORT_SQL = f"""
+WITH t AS ({FARED_TRIPS_SQL})
+SELECT t1.bid, t2.lastLocation, t1.usedTime
+FROM (SELECT bid, CAST(sum(minutes) AS BIGINT) AS usedTime FROM t GROUP BY bid) t1,
+     (SELECT bid, dest AS lastLocation FROM t r1
+      WHERE et = (SELECT max(et) FROM t r2 WHERE r1.bid = r2.bid)
+      GROUP BY bid, dest) t2
+WHERE t1.bid = t2.bid
+"""
+
+REPAIR_REPORT_PACKED_SQL = f"""
+WITH t AS (SELECT bid, dest, et, minutes FROM ({TRIP_FARES_PACKED_SQL}) p
+           JOIN (SELECT bid AS b, start_t AS s, uid AS u, et FROM ({TIMED_TRIPS_SQL})) q
+             ON p.bid = q.b AND p.uid = q.u AND p.start_t = q.s)
+SELECT t1.bid, t2.lastLocation, t1.usedTime
+FROM (SELECT bid, CAST(sum(minutes) AS BIGINT) AS usedTime FROM t GROUP BY bid) t1,
+     (SELECT bid, dest AS lastLocation FROM t r1
+      WHERE et = (SELECT max(et) FROM t r2 WHERE r1.bid = r2.bid)
+      GROUP BY bid, dest) t2
+WHERE t1.bid = t2.bid
+"""
+
+LATEST_TRIP_PER_BIKE_SQL = f"""
+WITH t AS ({TIMED_TRIPS_SQL})
+SELECT bid, uid, origin, start_t, dest, end_t FROM t r1
+WHERE et = (SELECT max(et) FROM t r2 WHERE r1.bid = r2.bid)
+"""
+
+TOP_USED_BIKES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY usedTime DESC, bid) AS INTEGER) AS rank, bid, usedTime, trips
+FROM (SELECT bid, CAST(sum(minutes) AS BIGINT) AS usedTime, count(*) AS trips
+      FROM ({FARED_TRIPS_SQL}) WHERE st IS NOT NULL AND et IS NOT NULL GROUP BY bid)
+ORDER BY usedTime DESC, bid LIMIT 100
+"""
+
+BIKE_DAILY_USAGE_SQL = f"""
+SELECT bid, CAST(st AS DATE) AS day, count(*) AS trips, CAST(sum(minutes) AS BIGINT) AS minutes,
+       count(DISTINCT uid) AS riders
+FROM ({FARED_TRIPS_SQL}) WHERE st IS NOT NULL GROUP BY 1, 2
+"""
+
+UNRIDDEN_BIKES_SQL = "SELECT bid FROM bike WHERE bid NOT IN (SELECT bid FROM trip_record)"
+
+UNREGISTERED_BIKES_SQL = f"""
+SELECT bid, count(*) AS trips, max(et) AS last_end FROM ({TIMED_TRIPS_SQL}) t
+WHERE NOT EXISTS (SELECT 1 FROM bike b WHERE b.bid = t.bid) GROUP BY bid
+"""
+
+BIKE_RELOCATIONS_SQL = f"""
+SELECT bid, uid, start_t, prev_dest, origin FROM (
+  SELECT *, lag(dest) OVER (PARTITION BY bid ORDER BY st, uid, start_t) AS prev_dest
+  FROM ({TIMED_TRIPS_SQL}) WHERE st IS NOT NULL)
+WHERE prev_dest IS NOT NULL AND origin <> prev_dest
+"""
+
+BIKE_DWELL_TIMES_SQL = f"""
+SELECT dest AS station, count(*) AS waits, avg(dwell) AS avg_dwell, CAST(max(dwell) AS BIGINT) AS max_dwell
+FROM (SELECT dest, date_sub('minute', et, lead(st) OVER w) AS dwell, lead(st) OVER w AS next_start
+      FROM ({TIMED_TRIPS_SQL}) WHERE st IS NOT NULL AND et IS NOT NULL
+      WINDOW w AS (PARTITION BY bid ORDER BY st, uid, start_t))
+WHERE next_start IS NOT NULL GROUP BY dest
+"""
+
+OVERLAPPING_BIKE_TRIPS_SQL = f"""
+WITH t AS (SELECT * FROM ({TIMED_TRIPS_SQL}) WHERE et > st)
+SELECT a.bid, a.uid AS uid_a, a.start_t AS start_a, b.uid AS uid_b, b.start_t AS start_b
+FROM t a JOIN t b ON a.bid = b.bid AND a.st < b.et AND b.st < a.et
+ AND (a.st, a.uid, a.start_t) < (b.st, b.uid, b.start_t)
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spokewise.operators.keyed import first_per_key
 from spokewise.plans.fares import charge_trips
-from spokewise.plans.trips import unique_trips
+from spokewise.plans.trips import tier_sql, trip_time_sql, unique_trips
 from spokewise.session import use_utc
 from spokewise.sources.lines import bind_fields, cut_fields
 from spokewise.sources.store import TableStore
@@ -156,3 +156,61 @@ def load_trip_files_resumable(
     store.create("record", TRIP_TABLE_SCHEMA, TRIP_KEY)
     store.write("record", merged, key=TRIP_KEY, verify_key=False)
     return True
+
+
+# -- Reference SQL (DuckDB) -------------------------------------------------------------
+
+
+def _bound_lines_sql(table: str, names: list[str]) -> str:
+    cols = ", ".join(
+        rf"substr(CASE WHEN f[{i}] IS NULL OR f[{i}] = '\N' THEN '' ELSE f[{i}] END, 1, 255) AS {n}"
+        for i, n in enumerate(names, start=1)
+    )
+    return rf"""
+SELECT src_file, line_no, {cols} FROM (
+  SELECT src_file, line_no, string_split(t, ';') AS f FROM (
+    SELECT src_file, line_no, regexp_replace(line, '\r$', '') AS t FROM {table}) WHERE t <> '')
+"""
+
+
+def _first_new_sql(table: str, names: list[str], key: list[str]) -> str:
+    part = ", ".join(key)
+    return f"""
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY src_file, line_no) AS rn
+               FROM ({_bound_lines_sql(table, names)})) WHERE rn = 1
+"""
+
+
+_CUT_TRIPS = ", ".join(f"substr({c}, 1, 255) AS {c}" for c in TRIP_FIELDS)
+_TRIP_ON = " AND ".join(f"s.{c} = n.{c}" for c in TRIP_KEY)
+_TRIP_COLS = ", ".join(TRIP_FIELDS)
+
+LOAD_TRIP_FILES_SQL = f"""
+WITH stored AS (
+  SELECT {_TRIP_COLS} FROM (
+    SELECT *, row_number() OVER (PARTITION BY bid, uid, start_t ORDER BY src_file, line_no) AS rn
+    FROM (SELECT {_CUT_TRIPS}, src_file, line_no FROM trip_record)) WHERE rn = 1),
+new AS ({_first_new_sql('trip_lines', TRIP_FIELDS, TRIP_KEY)})
+SELECT {_TRIP_COLS} FROM stored
+UNION ALL
+SELECT {_TRIP_COLS} FROM new n WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE {_TRIP_ON})
+"""
+
+_CUT_RIDERS = ", ".join(f"substr({c}, 1, 255) AS {c}" for c in RIDER_FIELDS)
+_RIDER_COLS = ", ".join(RIDER_FIELDS)
+
+LOAD_RIDER_FILES_SQL = f"""
+WITH stored AS (SELECT {_CUT_RIDERS} FROM user_info),
+new AS ({_first_new_sql('rider_lines', RIDER_FIELDS, ['uid'])})
+SELECT {_RIDER_COLS} FROM stored
+UNION ALL
+SELECT {_RIDER_COLS} FROM new n WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.uid = n.uid)
+"""
+
+LOAD_AND_FARE_NEW_TRIPS_SQL = f"""
+WITH new AS ({_first_new_sql('trip_lines', TRIP_FIELDS, TRIP_KEY)}),
+added AS (SELECT {_TRIP_COLS}, {trip_time_sql('start_t')} AS st, {trip_time_sql('end_t')} AS et FROM new n
+          WHERE NOT EXISTS (SELECT 1 FROM trip_record s WHERE {_TRIP_ON}))
+SELECT {_TRIP_COLS}, minutes, {tier_sql('minutes')} AS charge
+FROM (SELECT *, date_sub('minute', st, et) AS minutes FROM added)
+"""

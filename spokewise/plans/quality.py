@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.text import MAX_TEXT, NULL_MARKER, cut, field, split_fields, strip_one_cr
 from spokewise.functions.times import parse_trip_time
 from spokewise.operators.keyed import first_per_key
-from spokewise.plans.trips import distinct_lines
+from spokewise.plans.trips import distinct_lines, trip_time_sql
 from spokewise.session import use_utc
 from spokewise.sources.store import TableStore
 from spokewise.sources.tables import LINE_ORDER, TRIP_FIELDS, TRIP_KEY, read_table
@@ -178,3 +178,90 @@ def late_rows(trip_record: DataFrame) -> DataFrame:
 def late_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return late_rows(read_table(spark, data_dir, "trip_record"))
+
+
+# -- Reference SQL (DuckDB) -------------------------------------------------------------
+
+
+def _field_sql(i: int) -> str:
+    """Field i (1-based) of split line ``f`` as the load binds it, cut to 255 characters."""
+    return rf"substr(CASE WHEN f[{i}] IS NULL OR f[{i}] = '\N' THEN '' ELSE f[{i}] END, 1, 255)"
+
+
+def _issues_sql(lines: str, width: int, keys: dict[str, int], stored: str, times: tuple[int, ...]) -> str:
+    key_cols = ", ".join(f"{_field_sql(i)} AS k_{name}" for name, i in keys.items())
+    on = " AND ".join(f"s.{name} = k.k_{name}" for name in keys)
+    part = ", ".join(f"k_{name}" for name in keys)
+    checks = [
+        ("missing_fields", f"len(f) < {width}"),
+        ("extra_fields", f"len(f) > {width}"),
+        ("null_marker", r"list_contains(f, '\N')"),
+        ("too_long", "len(list_filter(f, lambda x: length(x) > 255)) > 0"),
+    ]
+    if times:
+        bad = " OR ".join(f"({trip_time_sql(f'coalesce(f[{i}], {chr(39)}{chr(39)})')}) IS NULL" for i in times)
+        checks.append(("bad_time", bad))
+    checks += [("key_stored", "stored"), ("key_repeated", "NOT stored AND rn > 1")]
+    body = "\nUNION ALL\n".join(
+        f"SELECT src_file, line_no, '{name}' AS issue FROM r WHERE t <> '' AND ({cond})" for name, cond in checks
+    )
+    return rf"""
+WITH l AS (SELECT src_file, line_no, regexp_replace(line, '\r$', '') AS t FROM {lines}),
+p AS (SELECT *, string_split(t, ';') AS f FROM l),
+k AS (SELECT *, {key_cols} FROM p),
+r AS (SELECT k.*, EXISTS (SELECT 1 FROM ({stored}) s WHERE {on}) AS stored,
+             CASE WHEN t <> '' THEN row_number() OVER (PARTITION BY t <> '', {part} ORDER BY src_file, line_no) END AS rn
+      FROM k)
+SELECT src_file, line_no, 'empty' AS issue FROM r WHERE t = ''
+UNION ALL
+{body}
+"""
+
+
+TRIP_LINE_ISSUES_SQL = _issues_sql(
+    "trip_lines", 6, {"bid": 1, "uid": 2, "start_t": 4},
+    "SELECT substr(bid, 1, 255) AS bid, substr(uid, 1, 255) AS uid, substr(start_t, 1, 255) AS start_t FROM trip_record",
+    (4, 6),
+)
+
+RIDER_LINE_ISSUES_SQL = _issues_sql("rider_lines", 4, {"uid": 1}, "SELECT uid FROM user_info", ())
+
+TRIP_VALIDATION_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM trip_record),
+r AS (SELECT *, row_number() OVER (PARTITION BY bid, uid, start_t ORDER BY src_file, line_no) AS rn FROM l)
+SELECT src_file, line_no,
+  CASE WHEN ({trip_time_sql('start_t')}) IS NULL THEN 'bad_start'
+       WHEN ({trip_time_sql('end_t')}) IS NULL THEN 'bad_end'
+       WHEN greatest(length(bid), length(uid), length(origin), length(start_t), length(dest), length(end_t)) > 255
+            THEN 'too_long'
+       WHEN rn > 1 THEN 'superseded' END AS reason
+FROM r
+"""
+
+TRIP_KEY_CONFLICTS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM trip_record),
+r AS (SELECT *, row_number() OVER (PARTITION BY bid, uid, start_t ORDER BY src_file, line_no) AS rn,
+             count(*) OVER (PARTITION BY bid, uid, start_t) AS lines,
+             count(DISTINCT (origin, dest, end_t)) OVER (PARTITION BY bid, uid, start_t) AS versions
+      FROM l)
+SELECT bid, uid, start_t, lines, versions, src_file AS first_file, line_no AS first_line
+FROM r WHERE rn = 1 AND lines > 1
+"""
+
+REPEATED_TRIP_ROWS_SQL = """
+WITH c AS (SELECT src_file, line_no, count(*) AS n FROM trip_record GROUP BY 1, 2)
+SELECT src_file, count(*) FILTER (WHERE n > 1) AS repeated_lines, CAST(sum(n - 1) AS BIGINT) AS extra_rows,
+       min(line_no) FILTER (WHERE n > 1) AS first_repeated
+FROM c GROUP BY src_file HAVING count(*) FILTER (WHERE n > 1) > 0
+"""
+
+LATE_TRIP_ROWS_SQL = rf"""
+WITH l AS (SELECT DISTINCT src_file, line_no, start_t FROM trip_record),
+d AS (SELECT src_file,
+             CAST(try_strptime(regexp_extract(src_file, 'record_([0-9]{{8}})\.txt$', 1), '%Y%m%d') AS DATE) AS file_date,
+             CAST(({trip_time_sql('start_t')}) AS DATE) AS sd FROM l)
+SELECT src_file, file_date, count(*) AS rows, count(*) FILTER (WHERE sd < file_date) AS late_rows,
+       CAST(max(date_diff('day', sd, file_date)) FILTER (WHERE sd < file_date) AS INTEGER) AS max_days_late,
+       count(*) FILTER (WHERE sd IS NULL) AS bad_start
+FROM d GROUP BY 1, 2
+"""

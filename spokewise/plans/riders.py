@@ -17,7 +17,7 @@ from spokewise.operators.intervals import overlap_summary
 from spokewise.operators.keyed import first_per_key
 from spokewise.operators.updates import add_columns, update_from
 from spokewise.plans.fares import charge_trips_narrow
-from spokewise.plans.trips import load_unique_trips, with_times
+from spokewise.plans.trips import FARED_TRIPS_SQL, TIMED_TRIPS_SQL, load_unique_trips, with_times
 from spokewise.session import use_utc
 from spokewise.sources.store import TableStore
 from spokewise.sources.tables import LINE_ORDER, RIDER_FIELDS, read_table
@@ -189,3 +189,61 @@ def overlapping_trips_of_riders(trips: DataFrame) -> DataFrame:
 
 def overlapping_rider_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlapping_trips_of_riders(load_unique_trips(spark, data_dir, ["end_t"]))
+
+
+# -- Reference SQL (DuckDB) -------------------------------------------------------------
+
+MONEY_SQL = (
+    "CASE WHEN regexp_full_match({c}, ' *[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)? *') "
+    "THEN try_cast(trim({c}) AS DECIMAL(18,2)) END"
+)
+
+EVENING_DESTINATION_COUNTS_SQL = f"""
+SELECT dest, uid, count(*) AS num FROM ({TIMED_TRIPS_SQL})
+WHERE hour(et) BETWEEN 18 AND 23 GROUP BY dest, uid
+"""
+
+_HOMES_SQL = f"""
+WITH c AS ({EVENING_DESTINATION_COUNTS_SQL}),
+     m AS (SELECT uid, max(num) AS top FROM c GROUP BY uid),
+     loc AS (SELECT c.uid, min(c.dest) AS location FROM c JOIN m ON c.uid = m.uid AND c.num = m.top
+             GROUP BY c.uid)
+SELECT u.uid, u.uname, u.phone, {MONEY_SQL.format(c='u.balance')} AS bal, loc.location,
+       loc.uid IS NOT NULL AS located
+FROM user_info u LEFT JOIN loc ON u.uid = loc.uid
+"""
+
+HOME_LOCATION_SQL = f"SELECT uid, uname, phone, bal AS balance, location FROM ({_HOMES_SQL})"
+
+HOME_LOCATION_WITH_FEE_SQL = f"""
+SELECT uid, uname, phone,
+       CASE WHEN located THEN CAST(bal - 3 AS DECIMAL(18,2)) ELSE bal END AS balance, location
+FROM ({_HOMES_SQL})
+"""
+
+RIDER_TRIP_SUMMARY_SQL = f"""
+SELECT uid, count(*) AS trips, count(DISTINCT bid) AS bikes, CAST(sum(minutes) AS BIGINT) AS total_minutes,
+       CAST(sum(charge) AS BIGINT) AS fares, min(st) AS first_start, max(et) AS last_end
+FROM ({FARED_TRIPS_SQL}) GROUP BY uid
+"""
+
+UNKNOWN_RIDER_TRIPS_SQL = f"""
+SELECT uid, count(*) AS trips, count(DISTINCT bid) AS bikes FROM ({TIMED_TRIPS_SQL}) t
+WHERE NOT EXISTS (SELECT 1 FROM user_info u WHERE u.uid = t.uid) GROUP BY uid
+"""
+
+UNREADABLE_BALANCES_SQL = f"SELECT uid, balance FROM user_info WHERE ({MONEY_SQL.format(c='balance')}) IS NULL"
+
+OVERLAPPING_RIDER_TRIPS_SQL = f"""
+WITH t AS (SELECT * FROM ({TIMED_TRIPS_SQL}) WHERE et > st),
+pairs AS (
+  SELECT a.uid, count(*) AS pairs FROM t a JOIN t b
+    ON a.uid = b.uid AND a.st < b.et AND b.st < a.et
+   AND (a.st, a.bid, a.start_t) < (b.st, b.bid, b.start_t)
+  GROUP BY a.uid),
+ev AS (SELECT uid, st AS ts, 1 AS d FROM t UNION ALL SELECT uid, et AS ts, -1 AS d FROM t),
+run AS (SELECT uid, sum(d) OVER (PARTITION BY uid ORDER BY ts, d ROWS UNBOUNDED PRECEDING) AS active FROM ev),
+peak AS (SELECT uid, max(active) AS max_concurrent FROM run GROUP BY uid)
+SELECT pairs.uid, pairs.pairs, CAST(peak.max_concurrent AS BIGINT) AS max_concurrent
+FROM pairs JOIN peak ON pairs.uid = peak.uid
+"""

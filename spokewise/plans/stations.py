@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.times import elapsed_minutes
-from spokewise.plans.trips import load_unique_trips, with_times
+from spokewise.plans.trips import (
+    FARED_TRIPS_SQL,
+    TIMED_TRIPS_SQL,
+    UNIQUE_TRIPS_SQL,
+    load_unique_trips,
+    with_times,
+)
 
 TOP_ROUTES = 20
 
@@ -91,3 +97,40 @@ def net_flow(trips: DataFrame) -> DataFrame:
 
 def station_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return net_flow(load_unique_trips(spark, data_dir, ["origin", "dest", "end_t"]))
+
+
+# -- Reference SQL (DuckDB) -------------------------------------------------------------
+
+STATION_HOURLY_DEPARTURES_SQL = f"""
+SELECT origin, CAST(hour(st) AS INTEGER) AS hour, count(*) AS departures
+FROM ({TIMED_TRIPS_SQL}) WHERE st IS NOT NULL GROUP BY 1, 2
+"""
+
+PEAK_HOUR_PER_STATION_SQL = f"""
+SELECT origin, hour AS peak_hour, departures, departures / total AS share FROM (
+  SELECT *, row_number() OVER (PARTITION BY origin ORDER BY departures DESC, hour) AS rn,
+         sum(departures) OVER (PARTITION BY origin) AS total
+  FROM ({STATION_HOURLY_DEPARTURES_SQL}))
+WHERE rn = 1
+"""
+
+OD_MATRIX_SQL = f"""
+SELECT origin, dest, count(*) AS trips, count(minutes) AS timed, avg(minutes) AS avg_minutes
+FROM ({FARED_TRIPS_SQL}) GROUP BY 1, 2
+"""
+
+TOP_ROUTES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY trips DESC, origin, dest) AS INTEGER) AS rank, origin, dest, trips
+FROM (SELECT origin, dest, count(*) AS trips FROM ({UNIQUE_TRIPS_SQL}) GROUP BY 1, 2)
+ORDER BY trips DESC, origin, dest LIMIT 20
+"""
+
+STATION_NET_FLOW_SQL = f"""
+WITH t AS ({TIMED_TRIPS_SQL}),
+d AS (SELECT origin AS station, CAST(st AS DATE) AS day, count(*) AS n FROM t WHERE st IS NOT NULL GROUP BY 1, 2),
+a AS (SELECT dest AS station, CAST(et AS DATE) AS day, count(*) AS n FROM t WHERE et IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(d.station, a.station) AS station, coalesce(d.day, a.day) AS day,
+       coalesce(d.n, 0) AS departures, coalesce(a.n, 0) AS arrivals,
+       coalesce(a.n, 0) - coalesce(d.n, 0) AS net
+FROM d FULL OUTER JOIN a ON d.station = a.station AND d.day = a.day
+"""

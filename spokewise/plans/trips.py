@@ -70,3 +70,45 @@ def distinct_lines(trip_record: DataFrame, columns: Sequence[str] | None = None)
 
 def day_of(ts: str) -> F.Column:
     return F.to_date(F.col(ts))
+
+
+# -- Reference SQL (DuckDB) -------------------------------------------------------------
+# The same trip rules stated as plain SQL over tables registered under their names. Tests
+# run these next to the Spark plans; they rank lines with a window rather than aggregate.
+
+
+def trip_time_sql(column: str) -> str:
+    """DuckDB expression reading trip time text, null when it does not read."""
+    return (
+        f"CASE WHEN regexp_full_match({column}, "
+        f"'[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}-[0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}') "
+        f"THEN try_strptime({column}, '%Y/%m/%d-%H:%M:%S') END"
+    )
+
+
+def tier_sql(minutes: str) -> str:
+    return (
+        f"CAST(CASE WHEN {minutes} <= 30 THEN 1 WHEN {minutes} <= 60 THEN 2 "
+        f"WHEN {minutes} <= 90 THEN 3 ELSE 4 END AS INTEGER)"
+    )
+
+
+UNIQUE_TRIPS_SQL = """
+SELECT bid, uid, origin, start_t, dest, end_t FROM (
+  SELECT *, row_number() OVER (PARTITION BY bid, uid, start_t ORDER BY src_file, line_no) AS rn
+  FROM trip_record) WHERE rn = 1
+"""
+
+TIMED_TRIPS_SQL = f"""
+SELECT *, {trip_time_sql('start_t')} AS st, {trip_time_sql('end_t')} AS et
+FROM ({UNIQUE_TRIPS_SQL})
+"""
+
+FARED_TRIPS_SQL = f"""
+SELECT *, {tier_sql('minutes')} AS charge FROM (
+  SELECT *, date_sub('minute', st, et) AS minutes FROM ({TIMED_TRIPS_SQL}))
+"""
+
+STREAM_UNIQUE_TRIPS_SQL = UNIQUE_TRIPS_SQL
+
+STREAM_FARES_SQL = f"SELECT bid, uid, start_t, minutes, charge FROM ({FARED_TRIPS_SQL})"

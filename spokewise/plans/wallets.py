@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.money import money, read_money
-from spokewise.plans.fares import refare_rentals
+from spokewise.plans.fares import RENTAL_FARES_SQL, refare_rentals
+from spokewise.plans.riders import MONEY_SQL
 from spokewise.session import use_utc
 from spokewise.sources.store import TableStore
 from spokewise.sources.tables import read_table
@@ -89,3 +90,43 @@ def wallet_balance_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance_mismatches(
         read_table(spark, data_dir, "user_info"), read_table(spark, data_dir, "user_money")
     )
+
+
+# -- Reference SQL (DuckDB) -------------------------------------------------------------
+
+_REFARED_TOTALS = f"""
+SELECT uid, CAST(sum(charge) AS BIGINT) AS total FROM ({RENTAL_FARES_SQL}) GROUP BY uid
+"""
+
+SETTLE_BALANCES_SQL = """
+SELECT m.uid, CASE WHEN t.uid IS NULL THEN m.money ELSE CAST(m.money - t.total AS DECIMAL(18,2)) END AS money
+FROM user_money m LEFT JOIN (SELECT uid, sum(charge) AS total FROM rent GROUP BY uid) t ON m.uid = t.uid
+"""
+
+RENT_SETTLEMENT_SQL = f"""
+SELECT m.uid, CASE WHEN t.uid IS NULL THEN m.money ELSE CAST(m.money - t.total AS DECIMAL(18,2)) END AS money
+FROM user_money m LEFT JOIN ({_REFARED_TOTALS}) t ON m.uid = t.uid
+"""
+
+OVERDRAWN_WALLETS_SQL = f"""
+SELECT m.uid, m.money, t.total, CAST(m.money - t.total AS DECIMAL(18,2)) AS settled
+FROM user_money m JOIN ({_REFARED_TOTALS}) t ON m.uid = t.uid
+WHERE m.money IS NOT NULL AND m.money - t.total < 0
+"""
+
+WALLET_KEY_VIOLATIONS_SQL = """
+SELECT uid, count(*) AS rows, count(DISTINCT coalesce(CAST(money AS VARCHAR), 'null')) AS amounts
+FROM user_money GROUP BY uid HAVING count(*) > 1
+"""
+
+WALLET_BALANCE_MISMATCH_SQL = f"""
+WITH r AS (SELECT uid, {MONEY_SQL.format(c='balance')} AS balance FROM user_info)
+SELECT r.uid, r.balance, CAST(NULL AS DECIMAL(18,2)) AS money, 'no_wallet' AS status FROM r
+WHERE NOT EXISTS (SELECT 1 FROM user_money m WHERE m.uid = r.uid)
+UNION ALL
+SELECT m.uid, CAST(NULL AS DECIMAL(18,2)), m.money, 'no_rider' FROM user_money m
+WHERE NOT EXISTS (SELECT 1 FROM user_info u WHERE u.uid = m.uid)
+UNION ALL
+SELECT r.uid, r.balance, m.money, 'differs' FROM r JOIN user_money m ON r.uid = m.uid
+WHERE r.balance IS DISTINCT FROM m.money
+"""

@@ -18,14 +18,14 @@ ROW = ["src_file", "sheet", "row_no"]
 
 
 def rows_by_column(
-    cells: DataFrame, names: Sequence[str] = ASSIGNMENT_FIELDS, header_rows: int = 1
+    cells: DataFrame, names: Sequence[str] = ASSIGNMENT_FIELDS, header_row: int = 0
 ) -> DataFrame:
     """One row per sheet row below the header, cells bound by column number.
 
     Column ``i`` binds to ``names[i]``; an absent cell is ``''``. Text is kept exactly, and
     empty cells do not shift later columns. Sheets never overwrite each other.
     """
-    body = cells.where(F.col("row_no") >= header_rows)
+    body = cells.where(F.col("row_no") != header_row)
     picks = [
         F.coalesce(F.max(F.when(F.col("col_no") == i, F.col("cell"))), F.lit("")).alias(n)
         for i, n in enumerate(names)

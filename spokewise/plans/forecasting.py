@@ -16,19 +16,22 @@ from spokewise.functions.times import elapsed_minutes
 from spokewise.plans.trips import load_unique_trips, with_times
 
 TRAIN_BEFORE = dt.datetime(2021, 6, 17)
-# A feature group needs this many training trips before its median is trusted; otherwise
-# the next coarser group answers.
-MIN_GROUP_TRIPS = 8
-MEDIAN_ACCURACY = 1_000
-
-# Feature groups from the most specific to the least; the empty group is the global median.
+QUANTILE_ACCURACY = 1_000
+# A group's median replaces the coarser prediction only when it has this many training
+# trips and differs from it by more than NOTCH * IQR / sqrt(n). The notch of McGill, Tukey
+# and Larsen (1978) uses 1.58; a wider one keeps chance differences among many groups
+# from replacing a sound coarser median.
+MIN_GROUP_TRIPS = 30
+NOTCH = 3.0
+
+# Feature groups from the least to the most specific; the empty group is the global median.
 DURATION_LEVELS: list[list[str]] = [
-    ["origin", "dest", "hour", "weekday"],
-    ["origin", "dest", "hour"],
-    ["origin", "dest"],
-    ["dest"],
-    ["origin"],
     [],
+    ["origin"],
+    ["dest"],
+    ["origin", "dest"],
+    ["origin", "dest", "hour"],
+    ["origin", "dest", "hour", "weekday"],
 ]
 
 FORECAST_DAYS = 7
@@ -47,34 +50,42 @@ def duration_features(trips: DataFrame) -> DataFrame:
 
 
 def fit_duration_model(train: DataFrame, levels: list[list[str]] = DURATION_LEVELS) -> list[DataFrame]:
-    """One median table per feature level: (features..., median_L, n_L)."""
+    """One table per feature level: (features..., median_i, spread_i, n_i)."""
     tables = []
     for i, level in enumerate(levels):
-        stats = train.groupBy(*level).agg(
-            F.percentile_approx("minutes", 0.5, MEDIAN_ACCURACY).cast("double").alias(f"median_{i}"),
-            F.count(F.lit(1)).alias(f"n_{i}"),
+        q = F.percentile_approx("minutes", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
+        stats = train.groupBy(*level).agg(q.alias("q"), F.count(F.lit(1)).alias(f"n_{i}"))
+        tables.append(
+            stats.select(
+                *level,
+                F.col("q")[1].cast("double").alias(f"median_{i}"),
+                (F.col("q")[2] - F.col("q")[0]).cast("double").alias(f"spread_{i}"),
+                f"n_{i}",
+            )
         )
-        tables.append(stats)
     return tables
 
 
 def predict_duration(
     trips: DataFrame, model: list[DataFrame], levels: list[list[str]] = DURATION_LEVELS
 ) -> DataFrame:
-    """Predicted minutes: the median of the most specific group with enough history."""
+    """Predicted minutes: start from the global median and move to a more specific
+    group's median wherever that group clearly differs from the current prediction."""
     out = trips
-    guess = None
-    fallback = F.lit(None).cast("double")
+    guess = F.lit(None).cast("double")
     for i, (level, table) in enumerate(zip(levels, model)):
         if not level:
             # The global level is one row: bring its median over as a constant.
             row = table.first()
-            fallback = F.lit(row[f"median_{i}"] if row else None).cast("double")
+            guess = F.lit(row[f"median_{i}"] if row else None).cast("double")
             continue
         out = out.join(table, level, "left")
-        trusted = F.when(F.col(f"n_{i}") >= MIN_GROUP_TRIPS, F.col(f"median_{i}"))
-        guess = trusted if guess is None else F.coalesce(guess, trusted)
-    return out.withColumn("predicted_minutes", F.coalesce(guess, fallback))
+        median, spread, n = F.col(f"median_{i}"), F.col(f"spread_{i}"), F.col(f"n_{i}")
+        clear = (n >= MIN_GROUP_TRIPS) & (
+            F.abs(median - guess) > F.lit(NOTCH) * spread / F.sqrt(n.cast("double"))
+        )
+        guess = F.when(clear, median).otherwise(guess)
+    return out.withColumn("predicted_minutes", guess)
 
 
 def duration_predictions(trips: DataFrame, train_before: dt.datetime = TRAIN_BEFORE) -> DataFrame:

@@ -1,9 +1,9 @@
 """Graph algorithms on edge DataFrames, iterated as Spark jobs.
 
 Each round is a join plus an aggregation over the edge table; only one or two scalars per
-round come back to the driver to decide when to stop. Ranks and labels are cached each
-round and checkpointed to the shared checkpoint folder every few rounds, which cuts the
-lineage so a lost executor recomputes at most those few rounds.
+round come back to the driver to decide when to stop. Ranks and labels are checkpointed to
+the shared checkpoint folder (every block of rounds for ranks, every round for labels),
+which cuts the lineage so a lost executor recomputes at most that much.
 """
 
 from __future__ import annotations
@@ -11,17 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 8
-
-
-def _materialize(df: DataFrame, round_no: int) -> DataFrame:
-    if round_no % CHECKPOINT_EVERY == 0:
-        return df.checkpoint(eager=True)
-    df = df.cache()
-    df.count()
-    return df
-
-
 ROUNDS_PER_BLOCK = 5
 
 
@@ -124,7 +113,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     both = both.checkpoint(eager=True)
     labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
     labels = labels.checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         offers = both.join(labels, both["src"] == labels["node"]).select(
             F.col("dst").alias("node"), "label"
         )
@@ -133,7 +122,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         jumped = merged.join(parent, merged["label"] == parent["p"], "left").select(
             "node", F.least("label", F.coalesce("plabel", "label")).alias("label")
         )
-        jumped = _materialize(jumped, round_no)
+        # Each round reads the previous labels twice (offers and the jump), so an uncut
+        # lineage doubles every round; checkpointing to the shared folder cuts it and
+        # lets a lost executor recompute one round at most.
+        jumped = jumped.checkpoint(eager=True)
         changed = (
             jumped.alias("n").join(labels.alias("o"), "node")
             .where(F.col("n.label") != F.col("o.label"))
@@ -143,4 +135,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         labels = jumped
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     return labels.select("node", F.col("label").alias("component"))

@@ -2,7 +2,7 @@
 
 Both models are grouped statistics learned with Spark aggregations: the fitted model is a
 small table keyed by the features, and prediction is a join against it. They train and
-predict over any number of trips without collecting data to the driver.
+predict over any number of trips; only single rows of scores and medians reach the driver.
 """
 
 from __future__ import annotations
@@ -17,19 +17,25 @@ from spokewise.plans.trips import load_unique_trips, with_times
 
 TRAIN_BEFORE = dt.datetime(2021, 6, 17)
 QUANTILE_ACCURACY = 1_000
-# A group's median replaces the coarser prediction only when it has this many training
-# trips and differs from it by more than NOTCH * IQR / sqrt(n). The notch of McGill, Tukey
-# and Larsen (1978) uses 1.58; a wider one keeps chance differences among many groups
-# from replacing a sound coarser median.
+# The last VALIDATION_DAYS of the training span are held out to choose the feature level:
+# each level is fitted on the earlier trips and scored on the held-out ones, and the level
+# with the lowest mean absolute error is refitted on all training trips.
+VALIDATION_DAYS = 14
+# A group's median is used only when the group has this many fitting trips; smaller groups
+# take the global median.
 MIN_GROUP_TRIPS = 30
-NOTCH = 3.0
 
-# Feature groups from the least to the most specific; the empty group is the global median.
+# Candidate feature levels, from the least to the most specific; the empty level is the
+# global median and wins ties, so features are used only where they lower held-out error.
 DURATION_LEVELS: list[list[str]] = [
     [],
+    ["hour"],
+    ["weekday"],
+    ["hour", "weekday"],
     ["origin"],
     ["dest"],
     ["origin", "dest"],
+    ["origin", "hour"],
     ["origin", "dest", "hour"],
     ["origin", "dest", "hour", "weekday"],
 ]
@@ -49,51 +55,62 @@ def duration_features(trips: DataFrame) -> DataFrame:
     )
 
 
-def fit_duration_model(train: DataFrame, levels: list[list[str]] = DURATION_LEVELS) -> list[DataFrame]:
-    """One table per feature level: (features..., median_i, spread_i, n_i)."""
-    tables = []
+def _median(col: str = "minutes") -> F.Column:
+    return F.percentile_approx(col, 0.5, QUANTILE_ACCURACY).cast("double")
+
+
+def _level_predictor(train: DataFrame, rows: DataFrame, level: list[str], i: int, overall: F.Column) -> tuple[DataFrame, F.Column]:
+    """Join ``rows`` to the level's group medians; the prediction column falls back to
+    ``overall`` for groups with too few training trips or none."""
+    if not level:
+        return rows, overall
+    stats = train.groupBy(*level).agg(
+        _median().alias(f"__median_{i}"), F.count(F.lit(1)).alias(f"__n_{i}")
+    )
+    joined = rows.join(stats, level, "left")
+    trusted = F.col(f"__n_{i}") >= MIN_GROUP_TRIPS
+    return joined, F.when(trusted, F.col(f"__median_{i}")).otherwise(overall)
+
+
+def choose_duration_level(
+    train: DataFrame, cutoff: dt.datetime, levels: list[list[str]] = DURATION_LEVELS,
+    validation_days: int = VALIDATION_DAYS,
+) -> list[str]:
+    """The feature level with the lowest held-out mean absolute error.
+
+    One Spark job scores every level at once; only one row of scores reaches the driver.
+    """
+    split = cutoff - dt.timedelta(days=validation_days)
+    split_ts = F.lit(split.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
+    fit = train.where(F.col("start") < split_ts)
+    held = train.where(F.col("start") >= split_ts)
+    overall = F.lit(fit.agg(_median()).first()[0]).cast("double")
+    scored = held
+    errors = []
     for i, level in enumerate(levels):
-        q = F.percentile_approx("minutes", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
-        stats = train.groupBy(*level).agg(q.alias("q"), F.count(F.lit(1)).alias(f"n_{i}"))
-        tables.append(
-            stats.select(
-                *level,
-                F.col("q")[1].cast("double").alias(f"median_{i}"),
-                (F.col("q")[2] - F.col("q")[0]).cast("double").alias(f"spread_{i}"),
-                f"n_{i}",
-            )
-        )
-    return tables
-
-
-def predict_duration(
-    trips: DataFrame, model: list[DataFrame], levels: list[list[str]] = DURATION_LEVELS
+        scored, guess = _level_predictor(fit, scored, level, i, overall)
+        errors.append(F.avg(F.abs(guess - F.col("minutes"))).alias(f"mae_{i}"))
+    scores = scored.agg(*errors).first()
+    best = 0
+    for i in range(len(levels)):
+        if scores[i] is not None and (scores[best] is None or scores[i] < scores[best]):
+            best = i
+    return levels[best]
+
+
+def duration_predictions(
+    trips: DataFrame, train_before: dt.datetime = TRAIN_BEFORE, level: list[str] | None = None
 ) -> DataFrame:
-    """Predicted minutes: start from the global median and move to a more specific
-    group's median wherever that group clearly differs from the current prediction."""
-    out = trips
-    guess = F.lit(None).cast("double")
-    for i, (level, table) in enumerate(zip(levels, model)):
-        if not level:
-            # The global level is one row: bring its median over as a constant.
-            row = table.first()
-            guess = F.lit(row[f"median_{i}"] if row else None).cast("double")
-            continue
-        out = out.join(table, level, "left")
-        median, spread, n = F.col(f"median_{i}"), F.col(f"spread_{i}"), F.col(f"n_{i}")
-        clear = (n >= MIN_GROUP_TRIPS) & (
-            F.abs(median - guess) > F.lit(NOTCH) * spread / F.sqrt(n.cast("double"))
-        )
-        guess = F.when(clear, median).otherwise(guess)
-    return out.withColumn("predicted_minutes", guess)
-
-
-def duration_predictions(trips: DataFrame, train_before: dt.datetime = TRAIN_BEFORE) -> DataFrame:
+    """Every timed trip with ``predicted_minutes``: the median minutes of the training
+    trips sharing the chosen features, or of all training trips."""
     features = duration_features(trips)
-    cutoff = F.to_timestamp(F.lit(train_before.strftime("%Y-%m-%d %H:%M:%S")))
+    cutoff = F.lit(train_before.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
     train = features.where(F.col("start") < cutoff)
-    model = fit_duration_model(train)
-    return predict_duration(features, model).select("bid", "uid", "start_t", "predicted_minutes")
+    if level is None:
+        level = choose_duration_level(train, train_before)
+    overall = F.lit(train.agg(_median()).first()[0]).cast("double")
+    predicted, guess = _level_predictor(train, features, level, 0, overall)
+    return predicted.select("bid", "uid", "start_t", guess.alias("predicted_minutes"))
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:

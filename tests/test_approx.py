@@ -64,17 +64,22 @@ def test_sample_is_reproducible_and_sized(spark, sf001):
     assert len({(r["bid"], r["uid"], r["start_t"]) for r in rows}) == len(rows)
 
 
-def test_duration_model_beats_median(spark, sf001):
+def _duration_truth(con):
     from spokewise.plans.trips import TIMED_TRIPS_SQL
 
-    con = duck(sf001)
-    truth = {
+    return {
         (b, u, s): (m, late)
         for b, u, s, m, late in con.execute(
             f"SELECT bid, uid, start_t, date_sub('minute', st, et), st >= TIMESTAMP '2021-06-17' "
             f"FROM ({TIMED_TRIPS_SQL}) WHERE st IS NOT NULL AND et IS NOT NULL"
         ).fetchall()
     }
+
+
+def test_duration_model_no_worse_than_median(spark, sf001):
+    # In the stored tables trip minutes carry no signal from origin, dest, hour or
+    # weekday, so the model must at least fall back to the training median.
+    truth = _duration_truth(duck(sf001))
     train = sorted(m for m, late in truth.values() if not late)
     median = train[len(train) // 2]
     got = {(r[0], r[1], r[2]): r[3] for r in forecasting.trip_duration_model(spark, sf001).collect()}
@@ -82,6 +87,40 @@ def test_duration_model_beats_median(spark, sf001):
     test = [(got[k], m) for k, (m, late) in truth.items() if late]
     model_mae = sum(abs(p - m) for p, m in test) / len(test)
     base_mae = sum(abs(median - m) for _, m in test) / len(test)
+    assert model_mae <= base_mae + 1e-9
+
+
+def test_duration_model_beats_median_when_features_matter(spark):
+    # Made-up trips where the route decides the duration: 'A'->'B' takes about 5
+    # minutes, 'C'->'D' about 40, with a few very long outliers.
+    import datetime as dt
+    import random
+
+    rnd = random.Random(7)
+    rows = []
+    day0 = dt.datetime(2021, 5, 1, 6, 0, 0)
+    for i in range(4000):
+        o, d, base = ("A", "B", 5) if i % 2 else ("C", "D", 40)
+        start = day0 + dt.timedelta(minutes=23 * i)
+        minutes = base + rnd.randint(-3, 3) + (200 if rnd.random() < 0.03 else 0)
+        end = start + dt.timedelta(minutes=minutes, seconds=10)
+        fmt = "%Y/%m/%d-%H:%M:%S"
+        rows.append((f"b{i % 50}", f"u{i}", o, start.strftime(fmt), d, end.strftime(fmt)))
+    trips = spark.createDataFrame(rows, "bid string, uid string, origin string, start_t string, dest string, end_t string")
+    cutoff = dt.datetime(2021, 6, 17)
+    got = {r["uid"]: r["predicted_minutes"] for r in forecasting.duration_predictions(trips).collect()}
+    truth = {f"u{i}": (r, day0 + dt.timedelta(minutes=23 * i) >= cutoff) for i, r in enumerate(rows)}
+    minutes = {}
+    for uid, (r, _) in truth.items():
+        s = dt.datetime.strptime(r[3], "%Y/%m/%d-%H:%M:%S")
+        e = dt.datetime.strptime(r[5], "%Y/%m/%d-%H:%M:%S")
+        minutes[uid] = int((e - s).total_seconds() // 60)
+    train = sorted(minutes[u] for u, (_, late) in truth.items() if not late)
+    median = train[len(train) // 2]
+    test = [u for u, (_, late) in truth.items() if late]
+    assert test
+    model_mae = sum(abs(got[u] - minutes[u]) for u in test) / len(test)
+    base_mae = sum(abs(median - minutes[u]) for u in test) / len(test)
     assert model_mae < base_mae
 
 

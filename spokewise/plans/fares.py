@@ -112,8 +112,9 @@ def refare_rentals(rent: DataFrame) -> DataFrame:
     Stored charges are replaced. Times keep their type and are never shifted.
     """
     minutes = elapsed_minutes("start_time", "end_time").cast("long")
+    kept = [c for c in rent.columns if c not in ("uid", "start_time", "end_time", "charge")]
     return rent.select(
-        "uid", "start_time", "end_time", minutes.alias("minutes")
+        "uid", "start_time", "end_time", minutes.alias("minutes"), *kept
     ).withColumn("charge", tier_charge("minutes"))
 
 
@@ -124,7 +125,37 @@ def rental_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableStore.fresh(spark, "rental-fares").write("rent", fares)
 
 
+def fare_drift(rent: DataFrame) -> DataFrame:
+    """Per rider: how the fares billed under the older price list compare with the
+    current tariff.
+
+    ``rentals`` counts every rent row (repeats included), ``billed`` those with a stored
+    charge, ``changed`` the billed ones whose recomputed charge differs. ``billed_total``
+    and ``refared_total`` sum the stored and the recomputed charges over billed rentals
+    (0 when none is billed), and ``drift`` is their difference: what the rider would owe
+    more (or less, when negative) under the current tariff.
+    """
+    refared = refare_rentals(rent.withColumnRenamed("charge", "billed_charge"))
+    billed = F.col("billed_charge").isNotNull()
+    per_uid = refared.groupBy("uid").agg(
+        F.count(F.lit(1)).alias("rentals"),
+        F.count("billed_charge").alias("billed"),
+        F.count_if(billed & (F.col("billed_charge") != F.col("charge"))).alias("changed"),
+        F.coalesce(F.sum("billed_charge"), F.lit(0)).cast("long").alias("billed_total"),
+        F.coalesce(F.sum(F.when(billed, F.col("charge"))), F.lit(0)).cast("long").alias("refared_total"),
+    )
+    return per_uid.withColumn("drift", F.col("refared_total") - F.col("billed_total"))
+
+
+def billed_fare_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rider, billed rental fares against the current tariff."""
+    use_utc(spark)
+    rent = read_table(spark, data_dir, "rent").select("uid", "start_time", "end_time", "charge")
+    return fare_drift(rent)
+
+
 __all__ = [
+    "billed_fare_drift",
     "charge_trips",
     "daily_trip_counts",
     "fare_tier_counts",
@@ -174,3 +205,15 @@ RENTAL_FARES_SQL = f"""
 SELECT uid, start_time, end_time, minutes, {tier_sql('minutes')} AS charge
 FROM (SELECT *, date_sub('minute', start_time, end_time) AS minutes FROM rent)
 """
+
+BILLED_FARE_DRIFT_SQL = f"""
+SELECT uid, rentals, billed, changed, billed_total, refared_total,
+       refared_total - billed_total AS drift
+FROM (
+  SELECT uid, count(*) AS rentals, count(charge) AS billed,
+         count(*) FILTER (WHERE charge IS NOT NULL AND charge <> new_charge) AS changed,
+         CAST(coalesce(sum(charge), 0) AS BIGINT) AS billed_total,
+         CAST(coalesce(sum(new_charge) FILTER (WHERE charge IS NOT NULL), 0) AS BIGINT) AS refared_total
+  FROM (SELECT uid, charge, {tier_sql("date_sub('minute', start_time, end_time)")} AS new_charge FROM rent)
+  GROUP BY uid)
+"""

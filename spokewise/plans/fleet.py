@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.times import elapsed_minutes, packed_minutes
 from spokewise.operators.intervals import overlapping_pairs
-from spokewise.operators.ordered import previous_row, time_bucket
+from spokewise.operators.ordered import previous_row, running_total, time_bucket
 from spokewise.plans.fares import TRIP_FARES_PACKED_SQL
 from spokewise.plans.trips import FARED_TRIPS_SQL, TIMED_TRIPS_SQL, load_unique_trips, with_times
 from spokewise.session import use_utc
@@ -152,6 +152,43 @@ def overlapping_bike_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlapping_trips_of_bikes(load_unique_trips(spark, data_dir, ["end_t"]))
 
 
+def daily_peak_in_use(trips: DataFrame) -> DataFrame:
+    """Per day with trip starts: the most trips under way at one instant, and when.
+
+    Only trips that end after they start count, as half-open spans [start, end). Each
+    trip adds +1 at its start and -1 at its end; deltas are summed per instant, and a
+    zero delta at each day's midnight makes the count carried over from the day before
+    part of that day. The running count over instants is an ordered scan split by hour
+    bucket, so no single task sorts the whole timeline. ``peak_at`` is the earliest
+    instant of the day at which the peak is reached.
+    """
+    timed = with_times(trips).where(F.col("end") > F.col("start"))
+    days = timed.groupBy(F.to_date("start").alias("day")).agg(
+        F.count(F.lit(1)).alias("trips_started")
+    )
+    events = (
+        timed.select(F.col("start").alias("t"), F.lit(1).alias("d"))
+        .unionByName(timed.select(F.col("end").alias("t"), F.lit(-1).alias("d")))
+        .unionByName(days.select(F.to_timestamp("day").alias("t"), F.lit(0).alias("d")))
+    )
+    instants = events.groupBy("t").agg(F.sum("d").alias("d"))
+    counted = running_total(instants, [], ["t"], time_bucket("t"), "d", "in_use")
+    peaks = counted.groupBy(F.to_date("t").alias("day")).agg(
+        F.max(F.struct(F.col("in_use"), (-F.unix_micros("t")).alias("neg_t"))).alias("peak")
+    )
+    return days.join(peaks, "day").select(
+        "day",
+        "trips_started",
+        F.col("peak.in_use").cast("long").alias("peak_in_use"),
+        F.timestamp_micros(-F.col("peak.neg_t")).alias("peak_at"),
+    )
+
+
+def daily_peak_trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet sizing: per day, the most trips under way at once."""
+    return daily_peak_in_use(load_unique_trips(spark, data_dir, ["end_t"]))
+
+
 # -- Reference SQL (DuckDB) -------------------------------------------------------------
 
 REPAIR_REPORT_SQL = f"""
@@ -223,3 +260,16 @@ SELECT a.bid, a.uid AS uid_a, a.start_t AS start_a, b.uid AS uid_b, b.start_t AS
 FROM t a JOIN t b ON a.bid = b.bid AND a.st < b.et AND b.st < a.et
  AND (a.st, a.uid, a.start_t) < (b.st, b.uid, b.start_t)
 """
+
+DAILY_PEAK_TRIPS_IN_PROGRESS_SQL = f"""
+WITH t AS (SELECT st, et FROM ({TIMED_TRIPS_SQL}) WHERE et > st),
+days AS (SELECT CAST(st AS DATE) AS day, count(*) AS trips_started FROM t GROUP BY 1),
+ev AS (SELECT st AS ts, 1 AS d FROM t UNION ALL SELECT et, -1 FROM t
+       UNION ALL SELECT CAST(day AS TIMESTAMP), 0 FROM days),
+inst AS (SELECT ts, sum(d) AS d FROM ev GROUP BY ts),
+run AS (SELECT ts, sum(d) OVER (ORDER BY ts ROWS UNBOUNDED PRECEDING) AS in_use FROM inst),
+peak AS (SELECT CAST(ts AS DATE) AS day, max(in_use) AS top FROM run GROUP BY 1)
+SELECT days.day, days.trips_started, CAST(peak.top AS BIGINT) AS peak_in_use,
+       (SELECT min(r.ts) FROM run r WHERE CAST(r.ts AS DATE) = days.day AND r.in_use = peak.top) AS peak_at
+FROM days JOIN peak ON days.day = peak.day
+"""

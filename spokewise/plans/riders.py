@@ -191,6 +191,33 @@ def overlapping_rider_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlapping_trips_of_riders(load_unique_trips(spark, data_dir, ["end_t"]))
 
 
+def active_riders_by_month(trips: DataFrame) -> DataFrame:
+    """Per calendar month of the read start: riders active, new and returning, and trips.
+
+    A rider is new in the month of their first readable trip start and returning in any
+    later month they ride. Trips are first reduced to one row per (uid, month), so the
+    per-rider step reads a handful of rows per rider however busy the account is.
+    """
+    starts = with_times(trips, end=False).where(F.col("start").isNotNull())
+    per_month = starts.groupBy("uid", F.trunc(F.to_date("start"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("trips")
+    )
+    first = per_month.groupBy("uid").agg(F.min("month").alias("first_month"))
+    flagged = per_month.join(first, "uid").withColumn(
+        "is_new", (F.col("month") == F.col("first_month")).cast("long")
+    )
+    return flagged.groupBy("month").agg(
+        F.count(F.lit(1)).alias("active_riders"),
+        F.sum("is_new").alias("new_riders"),
+        (F.count(F.lit(1)) - F.sum("is_new")).alias("returning_riders"),
+        F.sum("trips").alias("trips"),
+    )
+
+
+def monthly_active_riders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return active_riders_by_month(load_unique_trips(spark, data_dir, []))
+
+
 # -- Reference SQL (DuckDB) -------------------------------------------------------------
 
 MONEY_SQL = (
@@ -247,3 +274,14 @@ peak AS (SELECT uid, max(active) AS max_concurrent FROM run GROUP BY uid)
 SELECT pairs.uid, pairs.pairs, CAST(peak.max_concurrent AS BIGINT) AS max_concurrent
 FROM pairs JOIN peak ON pairs.uid = peak.uid
 """
+
+MONTHLY_ACTIVE_RIDERS_SQL = f"""
+WITH m AS (SELECT uid, CAST(date_trunc('month', st) AS DATE) AS month, count(*) AS trips
+           FROM ({TIMED_TRIPS_SQL}) WHERE st IS NOT NULL GROUP BY 1, 2),
+f AS (SELECT uid, min(month) AS first_month FROM m GROUP BY uid)
+SELECT month, count(*) AS active_riders,
+       CAST(count(*) FILTER (WHERE month = first_month) AS BIGINT) AS new_riders,
+       CAST(count(*) FILTER (WHERE month > first_month) AS BIGINT) AS returning_riders,
+       CAST(sum(trips) AS BIGINT) AS trips
+FROM m JOIN f USING (uid) GROUP BY month
+"""

@@ -14,10 +14,12 @@ CASES = [
     (fares.monthly_fares, fares.MONTHLY_FARES_SQL),
     (fares.daily_trip_counts, fares.DAILY_TRIP_COUNTS_SQL),
     (fares.rental_fares, fares.RENTAL_FARES_SQL),
+    (fares.billed_fare_drift, fares.BILLED_FARE_DRIFT_SQL),
     (riders.evening_destination_counts, riders.EVENING_DESTINATION_COUNTS_SQL),
     (riders.home_location, riders.HOME_LOCATION_SQL),
     (riders.home_location_with_fee, riders.HOME_LOCATION_WITH_FEE_SQL),
     (riders.rider_trip_summary, riders.RIDER_TRIP_SUMMARY_SQL),
+    (riders.monthly_active_riders, riders.MONTHLY_ACTIVE_RIDERS_SQL),
     (riders.unknown_rider_trips, riders.UNKNOWN_RIDER_TRIPS_SQL),
     (riders.unreadable_balances, riders.UNREADABLE_BALANCES_SQL),
     (riders.overlapping_rider_trips, riders.OVERLAPPING_RIDER_TRIPS_SQL),
@@ -31,6 +33,7 @@ CASES = [
     (fleet.bike_relocations, fleet.BIKE_RELOCATIONS_SQL),
     (fleet.bike_dwell_times, fleet.BIKE_DWELL_TIMES_SQL),
     (fleet.overlapping_bike_trips, fleet.OVERLAPPING_BIKE_TRIPS_SQL),
+    (fleet.daily_peak_trips_in_progress, fleet.DAILY_PEAK_TRIPS_IN_PROGRESS_SQL),
     (stations.station_hourly_departures, stations.STATION_HOURLY_DEPARTURES_SQL),
     (stations.peak_hour_per_station, stations.PEAK_HOUR_PER_STATION_SQL),
     (stations.od_matrix, stations.OD_MATRIX_SQL),

@@ -3,7 +3,9 @@
 ``Window.partitionBy(key).orderBy(t)`` sorts every row of a key in a single task; one hot
 key (a depot account holding a tenth of all trips) then becomes one huge task. These
 operators partition the scan by (key, time bucket) instead and stitch the buckets together
-through a small per-bucket summary table, which has one row per (key, bucket).
+through a small per-bucket summary table, which has one row per (key, bucket). The
+windowed rows are checkpointed to the shared checkpoint folder before they are read a
+second time, so the input is computed once and a lost executor does not redo it.
 """
 
 from __future__ import annotations
@@ -45,7 +47,9 @@ def previous_row(
     w = Window.partitionBy(*key, b).orderBy(*order)
     for c in carry:
         rows = rows.withColumn(prefix + c, F.lag(c).over(w))
-    rows = rows.withColumn("__pos", F.row_number().over(w))
+    # Read three times below (later rows, first rows, bucket summary): checkpoint once
+    # so the input's lineage (often a deduplicating shuffle) runs once.
+    rows = rows.withColumn("__pos", F.row_number().over(w)).checkpoint(eager=True)
 
     last = rows.groupBy(*key, b).agg(F.max(F.struct(*order, *carry)).alias("__last"))
     wb = Window.partitionBy(*key).orderBy(b)
@@ -77,7 +81,9 @@ def running_total(
     b = "__bucket"
     rows = df.withColumn(b, bucket)
     w = Window.partitionBy(*key, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("__local", F.sum(value).over(w))
+    # Read twice below (bucket totals, local sums): checkpoint once so the input's
+    # lineage runs once.
+    rows = rows.withColumn("__local", F.sum(value).over(w)).checkpoint(eager=True)
     totals = rows.groupBy(*key, b).agg(F.sum(value).alias("__bucket_total"))
     wb = Window.partitionBy(*key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.plans.fares import charge_trips
-from spokewise.plans.fleet import repair_table
+from spokewise.plans.fleet import REPAIR_REPORT_SQL, repair_table
 from spokewise.plans.riders import UPDATE_FEE, set_home_locations
 from spokewise.plans.trips import load_unique_trips
 from spokewise.session import use_utc
@@ -69,3 +69,9 @@ def run_bike_share(
 def bike_share_main(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job into a fresh store below the checkpoint folder; the repair table."""
     return run_bike_share(spark, data_dir, TableStore.fresh(spark, "bike-share"))
+
+
+# -- Reference SQL (DuckDB) -------------------------------------------------------------
+
+# The main job returns the repair table, which is the repair report over the unique trips.
+BIKE_SHARE_MAIN_SQL = REPAIR_REPORT_SQL

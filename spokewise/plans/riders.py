@@ -1,14 +1,14 @@
 """Riders: home locations, per-rider summaries and rider data checks.
 
 A rider's home location is the destination they most often reach in the evening. Counts
-are aggregated per (uid, dest) first; the winner per rider is then found with a second
-aggregation and a join on (uid, count), so no task has to rank all of a busy rider's
-destinations by itself.
+are aggregated per (uid, dest) first, combining map-side, so a busy account shrinks to
+one row per destination before any ranking; the winner per rider is then picked by a
+window over those few rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.money import read_money
@@ -43,13 +43,19 @@ def top_destination(counts: DataFrame) -> DataFrame:
     """Per uid, the dest with the highest ``num``; ties go to the smallest dest.
 
     Returns (uid, location, evening_trips) where evening_trips is the rider's total.
+    ``counts`` holds one row per (uid, dest), so a rider's window has at most one row per
+    station however many trips the rider took, and the counts are computed only once.
     """
-    per_uid = counts.groupBy("uid").agg(
-        F.max("num").alias("top"), F.sum("num").alias("evening_trips")
+    ranked = Window.partitionBy("uid").orderBy(F.desc("num"), F.asc("dest"))
+    whole = Window.partitionBy("uid")
+    best = counts.select(
+        "uid", "dest",
+        F.row_number().over(ranked).alias("__pos"),
+        F.sum("num").over(whole).alias("evening_trips"),
+    )
+    return best.where(F.col("__pos") == 1).select(
+        "uid", F.col("dest").alias("location"), "evening_trips"
     )
-    tied = counts.join(per_uid, "uid").where(F.col("num") == F.col("top"))
-    best = tied.groupBy("uid").agg(F.min("dest").alias("location"))
-    return best.join(per_uid.select("uid", "evening_trips"), "uid")
 
 
 def riders_with_money(user_info: DataFrame) -> DataFrame:

@@ -108,7 +108,3 @@ FARED_TRIPS_SQL = f"""
 SELECT *, {tier_sql('minutes')} AS charge FROM (
   SELECT *, date_sub('minute', st, et) AS minutes FROM ({TIMED_TRIPS_SQL}))
 """
-
-STREAM_UNIQUE_TRIPS_SQL = UNIQUE_TRIPS_SQL
-
-STREAM_FARES_SQL = f"SELECT bid, uid, start_t, minutes, charge FROM ({FARED_TRIPS_SQL})"

@@ -9,12 +9,46 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.text import cut, field, split_fields, strip_one_cr
 
 
+def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Read UTF-8 text files as the line table ``(src_file, line_no, line)``.
+
+    ``line_no`` counts from 1 in file order, exactly, even when a large file is split
+    across many tasks. Lines end at ``\n`` only, so a ``\r`` before it stays in the line
+    (:func:`bind_fields` drops it) and blank lines are kept as rows.
+
+    Each split of a file is read in order by one task, so a row id that increases within
+    a task orders the split's lines. A small table of one row per split (its start offset,
+    first id and line count) gives each split's number of earlier lines in its file; no
+    step sorts the lines of a file.
+    """
+    raw = spark.read.option("lineSep", "\n").text(paths if isinstance(paths, str) else list(paths))
+    rows = raw.select(
+        F.col("_metadata.file_path").alias("src_file"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        F.monotonically_increasing_id().alias("__id"),
+        F.col("value").alias("line"),
+    ).checkpoint(eager=True)
+    splits = rows.groupBy("src_file", "__block").agg(
+        F.min("__id").alias("__first_id"), F.count(F.lit(1)).alias("__lines")
+    )
+    earlier = Window.partitionBy("src_file").orderBy("__block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = splits.select(
+        "src_file", "__block", "__first_id",
+        F.coalesce(F.sum("__lines").over(earlier), F.lit(0)).alias("__before"),
+    )
+    numbered = rows.join(offsets, ["src_file", "__block"], "inner")
+    line_no = F.col("__before") + (F.col("__id") - F.col("__first_id")) + 1
+    return numbered.select("src_file", line_no.cast("long").alias("line_no"), "line")
+
+
 def bind_fields(lines: DataFrame, names: Sequence[str], sep: str = ";") -> DataFrame:
     """Parse lines into named text fields the way a bulk load does.
 

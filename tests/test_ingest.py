@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.text import split_fields
 from spokewise.plans.campus import checked_phone_lines, phone_rows
 from spokewise.plans.ingest import merge_rider_lines, merge_trip_lines
-from spokewise.sources.lines import bind_fields
+from spokewise.sources.lines import bind_fields, read_text_lines
 from spokewise.sources.tables import RIDER_FIELDS
 from spokewise.sources.workbooks import row_lines, rows_by_column
 
@@ -105,3 +105,33 @@ def test_workbook_rows_and_lines(spark):
         "sheet", "department", "sid", "sname").collect())
     assert rows == [(0, "CS", "", "Ann Lee"), (1, "EE", "", "")]
     assert df.where(F.col("row_no") == 0).count() == 4
+
+
+def test_text_files_read_with_exact_line_numbers(spark, tmp_path):
+    # Made-up trip files: one large enough to be read as many splits, a CRLF file, a
+    # file with blank and space-only lines, and an empty file.
+    files = {
+        "big.txt": "".join(f"B{i:05d};u{i % 7};Ash;2021/04/01-08:00:00;Elm;2021/04/01-08:10:00\n" for i in range(3000)),
+        "crlf.txt": "bid;uid\r\nB1;u1\r\n\r\nB2;u2\r\n",
+        "gaps.txt": "\n   \nlast line without newline",
+        "empty.txt": "",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_text_lines(spark, str(tmp_path))
+        rows = {(r["src_file"].rsplit("/", 1)[-1], r["line_no"]): r["line"] for r in got.collect()}
+        splits = spark.read.text(str(tmp_path)).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = {}
+    for name, text in files.items():
+        lines = text.split("\n")
+        if lines and lines[-1] == "":
+            lines = lines[:-1]
+        for i, line in enumerate(lines, start=1):
+            want[(name, i)] = line
+    assert rows == want
+    assert splits > 10

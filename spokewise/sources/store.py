@@ -36,6 +36,29 @@ class TableExists(RuntimeError):
     """A committed table is in the way of a create-only write."""
 
 
+class RowsRejected(ValueError):
+    """Rows break a column rule; the whole batch is refused."""
+
+
+def check_rows(df: DataFrame, not_null: Sequence[str] = (), max_length: int | None = None) -> None:
+    """Raise :class:`RowsRejected` if any row has a null in ``not_null`` or a string value
+    longer than ``max_length``. One aggregation pass; only the violation counts come back.
+    """
+    checks = [F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in not_null]
+    if max_length is not None:
+        checks += [
+            F.count_if(F.length(f.name) > max_length).alias(f"length:{f.name}")
+            for f in df.schema.fields
+            if f.dataType.simpleString() == "string"
+        ]
+    if not checks:
+        return
+    counts = df.agg(*checks).first().asDict()
+    bad = {rule: n for rule, n in counts.items() if n}
+    if bad:
+        raise RowsRejected(f"rows refused, nothing written: {bad}")
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -128,11 +151,20 @@ class TableStore:
         self._commit(name, df, key, verify_key)
         return self.read(name)
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
+    def append(
+        self,
+        name: str,
+        df: DataFrame,
+        not_null: Sequence[str] = (),
+        max_length: int | None = None,
+    ) -> DataFrame:
         """Add rows to a table: the committed rows plus ``df`` become the new version.
 
-        The table's key, if any, is checked over the combined rows.
+        All or nothing: a null in a ``not_null`` column, a text value over ``max_length``
+        or a repeated key (checked over the combined rows) refuses the whole batch, and
+        the committed version stays as it was.
         """
+        check_rows(df, not_null, max_length)
         if not self.exists(name):
             return self.write(name, df)
         current = self.read(name)

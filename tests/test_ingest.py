@@ -135,3 +135,25 @@ def test_text_files_read_with_exact_line_numbers(spark, tmp_path):
             want[(name, i)] = line
     assert rows == want
     assert splits > 10
+
+
+def test_append_is_all_or_nothing(spark):
+    from spokewise.sources.store import KeyViolation, RowsRejected, TableStore
+
+    store = TableStore.fresh(spark, "append-test")
+    schema = "uid string, uname string"
+    store.create("riders", schema, ["uid"])
+    store.append("riders", spark.createDataFrame([("1", "Ann"), ("2", "Bo")], schema), not_null=["uid"], max_length=5)
+    for bad, error in [
+        ([("3", "Cy"), (None, "Di")], RowsRejected),
+        ([("4", "Ed"), ("5", "Fionnuala")], RowsRejected),
+        ([("6", "Gus"), ("1", "Ann again")], (KeyViolation, RowsRejected)),
+        ([("7", "Hal"), ("7", "Hal")], KeyViolation),
+    ]:
+        try:
+            store.append("riders", spark.createDataFrame(bad, schema), not_null=["uid"], max_length=5)
+        except error:
+            pass
+        else:
+            raise AssertionError(f"{bad} was accepted")
+    assert sorted(tuple(r) for r in store.read("riders").collect()) == [("1", "Ann"), ("2", "Bo")]

@@ -87,3 +87,32 @@ def test_repair_report(trips, duration, used):
         ("b1", "H", used["b1"]), ("b2", "C", used["b2"]), ("b3", "D", used["b3"]),
         ("b3", "F", used["b3"]), ("b4", "A", used["b4"]),
     ])
+
+
+def test_collated_home_location_groups_case_accents_and_trailing_spaces(spark):
+    from spokewise.plans.riders import set_home_locations_collated
+
+    # Made-up trips: the first two lines share a key once case and trailing spaces are
+    # ignored, so the second is dropped; 'Ash Loop', 'ash loop ' and 'Ásh Loop' are one
+    # destination and tie with 'Elm' at three evening trips each.
+    lines = [
+        ("b1", "U1 ", "A", "2021/04/01-19:00:00", "Ash Loop", "2021/04/01-19:10:00"),
+        ("B1", "u1", "A", "2021/04/01-19:00:00", "Xyz", "2021/04/01-19:20:00"),
+        ("b2", "u1", "A", "2021/04/02-19:00:00", "ash loop ", "2021/04/02-19:30:00"),
+        ("b3", "u1", "A", "2021/04/03-19:00:00", "Ásh Loop", "2021/04/03-19:30:00"),
+        ("b4", "u1", "A", "2021/04/04-19:00:00", "Elm", "2021/04/04-19:30:00"),
+        ("b5", "u1", "A", "2021/04/05-19:00:00", "Elm", "2021/04/05-19:30:00"),
+        ("b6", "u1", "A", "2021/04/06-19:00:00", "ELM", "2021/04/06-19:30:00"),
+        ("b7", "u1", "A", "2021/04/07-09:00:00", "Xyz", "2021/04/07-09:30:00"),
+    ]
+    record = spark.createDataFrame(
+        [line + ("f.txt", i) for i, line in enumerate(lines, 1)],
+        "bid string, uid string, origin string, start_t string, dest string, end_t string, "
+        "src_file string, line_no bigint",
+    )
+    users = spark.createDataFrame([("u1", "Ann", "1", " 7 "), ("u2", "Bo", "2", "N/A")],
+                                  "uid string, uname string, phone string, balance string")
+    got = {r["uid"]: (r["location"], r["balance"]) for r in set_home_locations_collated(users, record).collect()}
+    assert got["u1"][0] in {"Ash Loop", "ash loop ", "Ásh Loop"}
+    assert got["u1"][1] == Decimal("7.00")
+    assert got["u2"] == (None, None)

@@ -8,6 +8,7 @@ predict over any number of trips; only single rows of scores and medians reach t
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ VALIDATION_DAYS = 14
 # A group's median is used only when the group has this many fitting trips; smaller groups
 # take the global median.
 MIN_GROUP_TRIPS = 30
+# Standard errors by which a level's held-out gain over the global median must exceed zero.
+SIGNIFICANCE = 2.0
 
 # Candidate feature levels, from the least to the most specific; the empty level is the
 # global median and wins ties, so features are used only where they lower held-out error.
@@ -76,26 +79,41 @@ def choose_duration_level(
     train: DataFrame, cutoff: dt.datetime, levels: list[list[str]] = DURATION_LEVELS,
     validation_days: int = VALIDATION_DAYS,
 ) -> list[str]:
-    """The feature level with the lowest held-out mean absolute error.
-
-    One Spark job scores every level at once; only one row of scores reaches the driver.
+    """The feature level that clearly lowers held-out absolute error, or the global level.
+
+    Each level is fitted on the training trips before the held-out slice and scored on
+    the slice. A level qualifies only if its mean error is below the global median's by
+    more than ``SIGNIFICANCE`` standard errors of the paired per-trip differences, so a
+    level whose groups mostly fall back to the global median cannot win on noise. Among
+    qualifying levels the lowest mean error wins. One Spark job scores every level; only
+    one row of statistics reaches the driver.
     """
     split = cutoff - dt.timedelta(days=validation_days)
     split_ts = F.lit(split.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
     fit = train.where(F.col("start") < split_ts)
     held = train.where(F.col("start") >= split_ts)
     overall = F.lit(fit.agg(_median()).first()[0]).cast("double")
+    base_error = F.abs(overall - F.col("minutes"))
     scored = held
-    errors = []
+    stats = []
     for i, level in enumerate(levels):
+        if not level:
+            continue
         scored, guess = _level_predictor(fit, scored, level, i, overall)
-        errors.append(F.avg(F.abs(guess - F.col("minutes"))).alias(f"mae_{i}"))
-    scores = scored.agg(*errors).first()
-    best = 0
-    for i in range(len(levels)):
-        if scores[i] is not None and (scores[best] is None or scores[i] < scores[best]):
-            best = i
-    return levels[best]
+        gain = base_error - F.abs(guess - F.col("minutes"))
+        stats += [F.avg(gain).alias(f"gain_{i}"), F.stddev_samp(gain).alias(f"sd_{i}")]
+    row = scored.agg(F.count(F.lit(1)).alias("n"), *stats).first()
+    n = row["n"] or 0
+    best, best_gain = [], 0.0
+    for i, level in enumerate(levels):
+        if not level or n < 2:
+            continue
+        g, sd = row[f"gain_{i}"], row[f"sd_{i}"]
+        if g is None or sd is None:
+            continue
+        if g > SIGNIFICANCE * sd / math.sqrt(n) and g > best_gain:
+            best, best_gain = level, g
+    return best
 
 
 def duration_predictions(
@@ -103,7 +121,9 @@ def duration_predictions(
 ) -> DataFrame:
     """Every timed trip with ``predicted_minutes``: the median minutes of the training
     trips sharing the chosen features, or of all training trips."""
-    features = duration_features(trips)
+    # Scored for every candidate level, fitted and predicted from: compute the narrow
+    # feature table once and cut its lineage.
+    features = duration_features(trips).checkpoint(eager=True)
     cutoff = F.lit(train_before.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
     train = features.where(F.col("start") < cutoff)
     if level is None:

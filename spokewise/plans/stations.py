@@ -99,6 +99,30 @@ def station_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return net_flow(load_unique_trips(spark, data_dir, ["origin", "dest", "end_t"]))
 
 
+def rebalancing_needs(flows: DataFrame) -> DataFrame:
+    """Per station, from its daily net flow: active days, days losing and gaining bikes,
+    the total net, and the worst day (most bikes lost; ties to the earliest day).
+
+    Stations that lose bikes on most days are where trucks must bring bikes back. One
+    aggregation over the (station, day) rows, which combine map-side.
+    """
+    per_station = flows.groupBy("station").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count_if(F.col("net") < 0).alias("losing_days"),
+        F.count_if(F.col("net") > 0).alias("gaining_days"),
+        F.sum("net").cast("long").alias("total_net"),
+        F.min(F.struct("net", "day")).alias("__worst"),
+    )
+    return per_station.select(
+        "station", "days", "losing_days", "gaining_days", "total_net",
+        F.col("__worst.net").alias("worst_net"), F.col("__worst.day").alias("worst_day"),
+    )
+
+
+def station_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rebalancing_needs(net_flow(load_unique_trips(spark, data_dir, ["origin", "dest", "end_t"])))
+
+
 # -- Reference SQL (DuckDB) -------------------------------------------------------------
 
 STATION_HOURLY_DEPARTURES_SQL = f"""
@@ -134,3 +158,12 @@ SELECT coalesce(d.station, a.station) AS station, coalesce(d.day, a.day) AS day,
        coalesce(a.n, 0) - coalesce(d.n, 0) AS net
 FROM d FULL OUTER JOIN a ON d.station = a.station AND d.day = a.day
 """
+
+STATION_REBALANCING_SQL = f"""
+WITH f AS ({STATION_NET_FLOW_SQL}),
+m AS (SELECT station, min(net) AS worst FROM f GROUP BY station)
+SELECT f.station, count(*) AS days, count(*) FILTER (WHERE f.net < 0) AS losing_days,
+       count(*) FILTER (WHERE f.net > 0) AS gaining_days, CAST(sum(f.net) AS BIGINT) AS total_net,
+       m.worst AS worst_net, min(f.day) FILTER (WHERE f.net = m.worst) AS worst_day
+FROM f JOIN m ON f.station = m.station GROUP BY f.station, m.worst
+"""

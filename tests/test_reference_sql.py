@@ -39,6 +39,7 @@ CASES = [
     (stations.od_matrix, stations.OD_MATRIX_SQL),
     (stations.top_routes, stations.TOP_ROUTES_SQL),
     (stations.station_net_flow, stations.STATION_NET_FLOW_SQL),
+    (stations.station_rebalancing, stations.STATION_REBALANCING_SQL),
     (wallets.settle_balances, wallets.SETTLE_BALANCES_SQL),
     (wallets.rent_settlement, wallets.RENT_SETTLEMENT_SQL),
     (wallets.overdrawn_wallets, wallets.OVERDRAWN_WALLETS_SQL),

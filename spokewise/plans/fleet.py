@@ -17,24 +17,39 @@ from spokewise.sources.tables import TRIP_FIELDS, read_table
 TOP_BIKES = 100
 
 
-def _latest_per_bike(timed: DataFrame) -> DataFrame:
-    """Trips ending at their bike's latest read end time, ties all kept."""
-    latest = timed.groupBy("bid").agg(F.max("end").alias("__latest"))
+def _latest_per_bike(timed: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    """Trips ending at their bike's latest read end time, ties all kept.
+
+    ``latest`` may give (bid, __latest) when the caller has it already; ``timed`` is read
+    twice (the per-bike maximum and the rows at it), so callers pass a materialized one.
+    """
+    if latest is None:
+        latest = timed.groupBy("bid").agg(F.max("end").alias("__latest"))
     return timed.join(latest, "bid").where(F.col("end") == F.col("__latest")).drop("__latest")
 
 
-def repair_table(trips: DataFrame, duration: str = "elapsed") -> DataFrame:
+def repair_table(trips: DataFrame, duration: str = "elapsed", materialize: bool = True) -> DataFrame:
     """Per ridden bike: each distinct destination of its latest trips and its total minutes.
 
     A bike whose trips tie on the latest end time gives one row per distinct destination;
     a bike with no readable end time gives none. There is no wear threshold.
+
+    One aggregation per bike gives both the latest end and the minutes; the trips are then
+    read again for the destinations at the latest end. With ``materialize`` the narrow
+    timed trips are checkpointed first, so an input that is itself a computation (such as
+    the deduplicated trips) runs once; pass False when ``trips`` is a stored table.
     """
     timed = with_times(trips)
     minutes = elapsed_minutes("start", "end") if duration == "elapsed" else packed_minutes("start", "end")
-    timed = timed.withColumn("minutes", minutes.cast("long"))
-    used = timed.groupBy("bid").agg(F.sum("minutes").alias("usedTime"))
-    last = _latest_per_bike(timed).select("bid", F.col("dest").alias("lastLocation")).distinct()
-    return last.join(used, "bid").select("bid", "lastLocation", "usedTime")
+    timed = timed.select("bid", "dest", "end", minutes.cast("long").alias("minutes"))
+    if materialize:
+        timed = timed.checkpoint(eager=True)
+    per_bike = timed.groupBy("bid").agg(
+        F.max("end").alias("__latest"), F.sum("minutes").alias("usedTime")
+    )
+    last = _latest_per_bike(timed, per_bike.select("bid", "__latest"))
+    last = last.select("bid", F.col("dest").alias("lastLocation")).distinct()
+    return last.join(per_bike.select("bid", "usedTime"), "bid").select("bid", "lastLocation", "usedTime")
 
 
 def create_repair_table(store: TableStore, repair: DataFrame) -> DataFrame:
@@ -53,7 +68,8 @@ def repair_report_packed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_trip_per_bike(spark: SparkSession, data_dir: str) -> DataFrame:
-    timed = with_times(load_unique_trips(spark, data_dir), start=False)
+    # Read twice (per-bike maximum, rows at it): checkpoint the deduplicated trips once.
+    timed = with_times(load_unique_trips(spark, data_dir), start=False).checkpoint(eager=True)
     return _latest_per_bike(timed).select(*TRIP_FIELDS)
 
 

@@ -2,8 +2,9 @@
 
 A load keeps what is stored and adds each new key once, from its first line by
 (src_file, line_no): the stored row wins over any new line, and among new lines the
-earliest wins. Loading the same lines again changes nothing. The key check is a
-left-anti join against the stored keys, so the stored table is never rewritten row by row.
+earliest wins. Loading the same lines again changes nothing. Stored rows and new lines
+are decided in one aggregation per key, with stored rows ranked first, so each input is
+read once and no key's rows are sorted in one task.
 """
 
 from __future__ import annotations
@@ -34,11 +35,33 @@ def new_keyed_rows(
     return firsts
 
 
+def merge_keyed(
+    stored: DataFrame, lines: DataFrame, names: Sequence[str], key: Sequence[str]
+) -> DataFrame:
+    """Stored rows plus parsed new lines, one row per key, with ``__new`` marking the rows
+    the load adds.
+
+    One aggregation over the union decides every key: stored rows rank before new lines
+    (``__new`` false before true), then rows go by (src_file, line_no). It combines
+    map-side, so repeated lines and hot keys shrink before the shuffle, and neither table
+    is read twice.
+    """
+    names, key = list(names), list(key)
+    order = ["__new", *LINE_ORDER]
+    old = stored.select(
+        *names, F.lit(False).alias("__new"),
+        *[F.col(c) if c in stored.columns else F.lit(None).cast(t).alias(c)
+          for c, t in (("src_file", "string"), ("line_no", "bigint"))],
+    )
+    new = bind_fields(lines, names).select(*names, F.lit(True).alias("__new"), *LINE_ORDER)
+    merged = first_per_key(old.unionByName(new), key, order, [n for n in names if n not in key])
+    return merged.select(*names, "__new")
+
+
 def merge_trip_lines(trip_record: DataFrame, trip_lines: DataFrame) -> DataFrame:
     """The trip table after loading new lines: one row per key, stored or new."""
-    stored = unique_trips(cut_fields(trip_record, TRIP_FIELDS)).select(*TRIP_FIELDS)
-    added = new_keyed_rows(trip_lines, TRIP_FIELDS, TRIP_KEY, stored).select(*TRIP_FIELDS)
-    return stored.unionByName(added)
+    stored = cut_fields(trip_record, TRIP_FIELDS)
+    return merge_keyed(stored, trip_lines, TRIP_FIELDS, TRIP_KEY).select(*TRIP_FIELDS)
 
 
 TRIP_TABLE_SCHEMA = ", ".join(f"{c} string" for c in TRIP_FIELDS)
@@ -65,9 +88,7 @@ def load_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_rider_lines(user_info: DataFrame, rider_lines: DataFrame) -> DataFrame:
     """The rider table after loading new lines: stored riders win, then first lines."""
     stored = cut_fields(user_info.select(*RIDER_FIELDS), RIDER_FIELDS)
-    stored = first_per_key(stored, ["uid"], [], RIDER_FIELDS[1:]).select(*RIDER_FIELDS)
-    added = new_keyed_rows(rider_lines, RIDER_FIELDS, ["uid"], stored).select(*RIDER_FIELDS)
-    return stored.unionByName(added)
+    return merge_keyed(stored, rider_lines, RIDER_FIELDS, ["uid"]).select(*RIDER_FIELDS)
 
 
 def load_rider_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +102,8 @@ def load_rider_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def added_trips_with_fares(trip_record: DataFrame, trip_lines: DataFrame) -> DataFrame:
     """Trips a load adds (keys not yet stored, first line each), charged a fare."""
-    stored_keys = trip_record.select(*TRIP_KEY)
-    added = new_keyed_rows(trip_lines, TRIP_FIELDS, TRIP_KEY, stored_keys)
-    return charge_trips(added.select(*TRIP_FIELDS))
+    merged = merge_keyed(cut_fields(trip_record, TRIP_FIELDS), trip_lines, TRIP_FIELDS, TRIP_KEY)
+    return charge_trips(merged.where(F.col("__new")).select(*TRIP_FIELDS))
 
 
 def load_and_fare_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,12 +167,14 @@ def load_trip_files_resumable(
         write_batch(firsts, staging, next_id)
         rounds += 1
     staged = read_batches(spark, staging, STAGED_SCHEMA)
-    stored = unique_trips(cut_fields(trip_record, TRIP_FIELDS)).select(*TRIP_FIELDS)
-    merged = stored
+    # As in merge_keyed: one aggregation, stored rows first, then staged first lines.
+    rows = cut_fields(trip_record, TRIP_FIELDS).select(
+        *TRIP_FIELDS, F.lit(False).alias("__new"), *LINE_ORDER
+    )
     if staged is not None:
-        added = first_per_key(staged, TRIP_KEY, LINE_ORDER, ["origin", "dest", "end_t"])
-        added = added.join(stored.select(*TRIP_KEY), TRIP_KEY, "left_anti").select(*TRIP_FIELDS)
-        merged = stored.unionByName(added)
+        rows = rows.unionByName(staged.select(*TRIP_FIELDS, F.lit(True).alias("__new"), *LINE_ORDER))
+    others = [c for c in TRIP_FIELDS if c not in TRIP_KEY]
+    merged = first_per_key(rows, TRIP_KEY, ["__new", *LINE_ORDER], others).select(*TRIP_FIELDS)
     store.create("record", TRIP_TABLE_SCHEMA, TRIP_KEY)
     store.write("record", merged, key=TRIP_KEY, verify_key=False)
     return True

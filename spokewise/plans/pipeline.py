@@ -30,7 +30,8 @@ REPAIR = "repair"
 def write_fared_trips(store: TableStore, spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique trips with the ``charge`` column added and set from elapsed minutes."""
     fared = charge_trips(load_unique_trips(spark, data_dir))
-    return store.write(TRIPS, fared, key=TRIP_KEY)
+    # One row per key by construction (first line per key), so skip the key scan.
+    return store.write(TRIPS, fared, key=TRIP_KEY, verify_key=False)
 
 
 def write_riders(store: TableStore, spark: SparkSession, data_dir: str, trips: DataFrame) -> DataFrame:
@@ -41,7 +42,9 @@ def write_riders(store: TableStore, spark: SparkSession, data_dir: str, trips: D
 
 def write_repair(store: TableStore, trips: DataFrame, if_exists: str = "fail") -> DataFrame:
     """The repair table; by default refuses to replace an existing one."""
-    return store.write(REPAIR, repair_table(trips), key=["bid", "lastLocation"], if_exists=if_exists)
+    # ``trips`` is the committed trip table, cheap to read twice: no checkpoint needed.
+    repair = repair_table(trips, materialize=False)
+    return store.write(REPAIR, repair, key=["bid", "lastLocation"], if_exists=if_exists)
 
 
 def run_bike_share(

@@ -128,12 +128,12 @@ def set_home_locations_collated(
         .groupBy("kuid", k("dest").alias("kdest"))
         .agg(F.count(F.lit(1)).alias("num"), F.min(F.col("dest")).alias("member"))
     )
-    top = counts.groupBy("kuid").agg(F.max("num").alias("top"))
+    # member compares bytewise (no collation), so ties go to the least smallest member.
+    ranked = Window.partitionBy("kuid").orderBy(F.desc("num"), F.asc("member"))
     homes = (
-        counts.join(top, "kuid")
-        .where(F.col("num") == F.col("top"))
-        .groupBy("kuid")
-        .agg(F.min("member").alias("location"))
+        counts.withColumn("__pos", F.row_number().over(ranked))
+        .where(F.col("__pos") == 1)
+        .select("kuid", F.col("member").alias("location"))
     )
     riders = riders_with_money(user_info).withColumn("kuid", k("uid"))
     return riders.join(homes, "kuid", "left").select(*RIDER_FIELDS, "location")
@@ -202,16 +202,14 @@ def active_riders_by_month(trips: DataFrame) -> DataFrame:
 
     A rider is new in the month of their first readable trip start and returning in any
     later month they ride. Trips are first reduced to one row per (uid, month), so the
-    per-rider step reads a handful of rows per rider however busy the account is.
+    per-rider window reads a handful of rows per rider however busy the account is.
     """
     starts = with_times(trips, end=False).where(F.col("start").isNotNull())
     per_month = starts.groupBy("uid", F.trunc(F.to_date("start"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("trips")
     )
-    first = per_month.groupBy("uid").agg(F.min("month").alias("first_month"))
-    flagged = per_month.join(first, "uid").withColumn(
-        "is_new", (F.col("month") == F.col("first_month")).cast("long")
-    )
+    first_month = F.min("month").over(Window.partitionBy("uid"))
+    flagged = per_month.withColumn("is_new", (F.col("month") == first_month).cast("long"))
     return flagged.groupBy("month").agg(
         F.count(F.lit(1)).alias("active_riders"),
         F.sum("is_new").alias("new_riders"),

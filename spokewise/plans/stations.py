@@ -79,17 +79,20 @@ def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def net_flow(trips: DataFrame) -> DataFrame:
-    """Per station and day: departures (by start date), arrivals (by end date), net."""
+    """Per station and day: departures (by start date), arrivals (by end date), net.
+
+    Each trip becomes its departure and its arrival in one pass (an array of the two,
+    exploded), so the trips are read once; a side whose time does not read is dropped.
+    """
     timed = with_times(trips)
-    deps = timed.where(F.col("start").isNotNull()).select(
-        F.col("origin").alias("station"), F.to_date("start").alias("day"),
-        F.lit(1).alias("dep"), F.lit(0).alias("arr"),
-    )
-    arrs = timed.where(F.col("end").isNotNull()).select(
-        F.col("dest").alias("station"), F.to_date("end").alias("day"),
-        F.lit(0).alias("dep"), F.lit(1).alias("arr"),
+    sides = F.array(
+        F.struct(F.col("origin").alias("station"), F.to_date("start").alias("day"),
+                 F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+        F.struct(F.col("dest").alias("station"), F.to_date("end").alias("day"),
+                 F.lit(0).alias("dep"), F.lit(1).alias("arr")),
     )
-    flows = deps.unionByName(arrs).groupBy("station", "day").agg(
+    events = timed.select(F.explode(sides).alias("e")).select("e.*").where(F.col("day").isNotNull())
+    flows = events.groupBy("station", "day").agg(
         F.sum("dep").cast("long").alias("departures"), F.sum("arr").cast("long").alias("arrivals")
     )
     return flows.withColumn("net", F.col("arrivals") - F.col("departures"))

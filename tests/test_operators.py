@@ -117,3 +117,15 @@ def test_components_match_union_find(spark):
     nodes = spark.createDataFrame([(n,) for n in names], "node string")
     got = connected_components(nodes, spark.createDataFrame(edges, "src string, dst string"))
     assert {r["node"]: r["component"] for r in got.collect()} == want
+
+
+def test_first_per_key_limits_each_key_before_the_shuffle(spark):
+    # A key repeated by many copies must shrink in every map task before it moves.
+    df = spark.range(0, 2000).select(
+        F.substring(F.concat(F.lit("hot"), F.col("id").cast("string")), 1, 3).alias("k"),
+        (F.col("id") % 3).alias("line"), F.col("id").alias("v")
+    )
+    plan = first_per_key(df, ["k"], ["line"], ["v"])._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    row = first_per_key(df.repartition(9), ["k"], ["line"], ["v"]).collect()
+    assert [tuple(r) for r in row] == [("hot", 0, 0)]

@@ -91,7 +91,8 @@ def validate_trips(trip_record: DataFrame) -> DataFrame:
     Reasons, in order: bad_start, bad_end, too_long (a text field over 255 characters),
     superseded (an earlier line has the same key).
     """
-    lines = distinct_lines(trip_record)
+    # Read twice (first line per key, then every line against it): checkpoint once.
+    lines = distinct_lines(trip_record).checkpoint(eager=True)
     firsts = first_per_key(lines, TRIP_KEY, LINE_ORDER, []).select(
         *TRIP_KEY, F.struct(*LINE_ORDER).alias("__first")
     )

@@ -31,7 +31,8 @@ def workbook_row_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flattened_assignments(cells: DataFrame) -> DataFrame:
-    """Assignment rows read the way the original import did, for comparison.
+    """Assignment rows read as a space-split of each row's joined text, for comparison
+    with the column-bound import.
 
     Each workbook becomes text lines (non-empty cells joined by single spaces), its
     sheets in order; blank lines are dropped, the workbook's first line is skipped as the

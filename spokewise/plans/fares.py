@@ -27,7 +27,8 @@ def charge_trips(trips: DataFrame, duration: str = "elapsed") -> DataFrame:
     """Each trip with ``minutes`` and ``charge``; a narrow projection, no shuffle.
 
     ``duration='elapsed'`` uses true elapsed minutes; ``'packed'`` subtracts packed
-    yyyyMMddHHmmss digits and reads the minute field, as the original SQL does.
+    yyyyMMddHHmmss digits and reads the minute field, which is what ``minute(end - start)``
+    over datetimes computes in databases that subtract them as numbers.
     """
     timed = with_times(trips)
     if duration == "elapsed":

@@ -22,8 +22,8 @@ from spokewise.session import use_utc
 from spokewise.sources.store import TableStore
 from spokewise.sources.tables import LINE_ORDER, RIDER_FIELDS, read_table
 
-# Evening hours, inclusive, by the hour a trip ends. The original bound of 24 never
-# matches an hour, so a trip ending at midnight is not an evening trip.
+# Evening hours, inclusive, by the hour a trip ends: 18 to 23. Hours run 0-23, so a
+# trip ending at midnight is not an evening trip.
 EVENING_HOURS = (18, 23)
 UPDATE_FEE = 3
 COLLATION = "UNICODE_CI_AI_RTRIM"

@@ -222,6 +222,38 @@ def monthly_active_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     return active_riders_by_month(load_unique_trips(spark, data_dir, []))
 
 
+CHURN_DAYS = 30
+
+
+def lapsed_riders(trips: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
+    """Riders whose last readable trip start lies at least ``days`` days before the last
+    trip start in the data, with that day, their trips and the days since.
+
+    One aggregation per rider; the data's last start is a single value from one more
+    aggregation, so no rider's trips are ranked or collected.
+    """
+    starts = with_times(trips, end=False).where(F.col("start").isNotNull())
+    per_rider = starts.groupBy("uid").agg(
+        F.max("start").alias("last_start"), F.count(F.lit(1)).alias("trips")
+    )
+    data_end = starts.agg(F.max("start")).first()[0]
+    if data_end is None:
+        return per_rider.select(
+            "uid", F.to_date("last_start").alias("last_day"), "trips",
+            F.lit(None).cast("int").alias("days_since"),
+        )
+    end_day = F.to_date(F.lit(data_end.strftime("%Y-%m-%d")))
+    since = F.datediff(end_day, F.to_date("last_start"))
+    return per_rider.where(since >= days).select(
+        "uid", F.to_date("last_start").alias("last_day"), "trips", since.alias("days_since")
+    )
+
+
+def rider_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Riders gone quiet for a month or more, for win-back offers."""
+    return lapsed_riders(load_unique_trips(spark, data_dir, []))
+
+
 # -- Reference SQL (DuckDB) -------------------------------------------------------------
 
 MONEY_SQL = (
@@ -289,3 +321,11 @@ SELECT month, count(*) AS active_riders,
        CAST(sum(trips) AS BIGINT) AS trips
 FROM m JOIN f USING (uid) GROUP BY month
 """
+
+RIDER_CHURN_SQL = f"""
+WITH t AS (SELECT uid, st FROM ({TIMED_TRIPS_SQL}) WHERE st IS NOT NULL),
+e AS (SELECT CAST(max(st) AS DATE) AS end_day FROM t),
+r AS (SELECT uid, CAST(max(st) AS DATE) AS last_day, count(*) AS trips FROM t GROUP BY uid)
+SELECT r.uid, r.last_day, r.trips, CAST(date_diff('day', r.last_day, e.end_day) AS INTEGER) AS days_since
+FROM r, e WHERE date_diff('day', r.last_day, e.end_day) >= 30
+"""

@@ -13,9 +13,10 @@ DAMPING = 0.85
 
 def station_ranks(trips: DataFrame, damping: float = DAMPING) -> DataFrame:
     """PageRank of stations in the directed graph weighted by trip counts."""
+    # Nodes and edges both come from the weighted edge table: compute it once.
     edges = trips.groupBy(F.col("origin").alias("src"), F.col("dest").alias("dst")).agg(
         F.count(F.lit(1)).alias("weight")
-    )
+    ).checkpoint(eager=True)
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
     ranks = pagerank(nodes, edges, damping=damping)
     return ranks.select(F.col("node").alias("station"), "rank")
@@ -27,11 +28,13 @@ def station_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_clusters(trips: DataFrame) -> DataFrame:
     """Stations grouped by trips in either direction; empty station texts left out."""
-    named = trips.where((F.col("origin") != "") & (F.col("dest") != ""))
-    edges = named.select(F.col("origin").alias("src"), F.col("dest").alias("dst")).distinct()
+    # Nodes and edges both come from the distinct station pairs: compute them once.
+    pairs = trips.select("origin", "dest").distinct().checkpoint(eager=True)
+    named = pairs.where((F.col("origin") != "") & (F.col("dest") != ""))
+    edges = named.select(F.col("origin").alias("src"), F.col("dest").alias("dst"))
     nodes = (
-        trips.select(F.col("origin").alias("node"))
-        .unionByName(trips.select(F.col("dest").alias("node")))
+        pairs.select(F.col("origin").alias("node"))
+        .unionByName(pairs.select(F.col("dest").alias("node")))
         .where(F.col("node") != "")
     )
     comps = connected_components(nodes, edges)
@@ -48,7 +51,8 @@ def station_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def rider_bike_groups(trips: DataFrame) -> DataFrame:
     """Riders linked through shared bikes. Rider and bike ids live in separate name
     spaces (prefixed ``u:`` and ``b:``), so a rider and a bike with equal text differ."""
-    pairs = trips.select("uid", "bid").distinct()
+    # Nodes and edges both come from the distinct (rider, bike) pairs: compute them once.
+    pairs = trips.select("uid", "bid").distinct().checkpoint(eager=True)
     edges = pairs.select(
         F.concat(F.lit("u:"), "uid").alias("src"), F.concat(F.lit("b:"), "bid").alias("dst")
     )

@@ -162,3 +162,27 @@ def test_demand_forecast_covers_next_week(spark, sf001):
     assert rows and all(r["expected_departures"] > 0 for r in rows)
     hours = sorted({r["forecast_hour"] for r in rows})
     assert (hours[-1] - hours[0]).days < 7
+
+
+def test_station_pagerank_matches_exact_solve(spark, sf001):
+    import numpy as np
+
+    con = duck(sf001)
+    counts = con.execute(f"SELECT origin, dest, count(*) FROM ({UNIQUE}) GROUP BY 1, 2").fetchall()
+    nodes = sorted({o for o, _, _ in counts} | {d for _, d, _ in counts})
+    index = {s: i for i, s in enumerate(nodes)}
+    n = len(nodes)
+    w = np.zeros((n, n))
+    for o, d, c in counts:
+        w[index[o], index[d]] += c
+    out = w.sum(axis=1)
+    # r = 0.15/N + 0.85 * (P^T r + dangling mass / N), with sum(r) = 1.
+    p = np.divide(w, out[:, None], out=np.zeros_like(w), where=out[:, None] > 0)
+    dangling = (out == 0).astype(float)
+    a = np.eye(n) - 0.85 * (p.T + np.outer(np.ones(n), dangling) / n)
+    exact = np.linalg.solve(a, np.full(n, 0.15 / n))
+    exact /= exact.sum()
+    got = {r["station"]: r["rank"] for r in graphs.station_pagerank(spark, sf001).collect()}
+    assert set(got) == set(nodes)
+    worst = max(abs(got[s] - exact[index[s]]) / exact[index[s]] for s in nodes)
+    assert worst < 1e-6

@@ -157,3 +157,46 @@ def test_append_is_all_or_nothing(spark):
         else:
             raise AssertionError(f"{bad} was accepted")
     assert sorted(tuple(r) for r in store.read("riders").collect()) == [("1", "Ann"), ("2", "Bo")]
+
+
+def test_flattened_import_matches_a_plain_python_reading(spark):
+    from spokewise.plans.campus import flattened_assignments
+
+    # Made-up workbook cells: two files, two sheets, a header row per sheet, an empty cell
+    # that shifts later cells left, a cell with a space that spills into the next column,
+    # a ragged row and an all-empty row.
+    header = ["department", "sid", "sname", "ssex", "campus", "dormitory", "price_standard"]
+    sheets = {
+        ("a.xls", 0): [header, ["Math", "s1", "Ann Lee", "F", "East", "D1", "1200"],
+                       ["Art", "s2", "", "M", "West", "D2", "1,500"], ["", "", "", "", "", "", ""]],
+        ("a.xls", 1): [header, ["CS", "s3", "Bo", "男", "North Gate", "D3"]],
+        ("b.xls", 0): [header, ["Law", "s4", "Cy", "F", "East", "D9", "1200.0"]],
+    }
+    cells = [
+        (f, sh, r, c, text)
+        for (f, sh), rows in sheets.items()
+        for r, row in enumerate(rows)
+        for c, text in enumerate(row)
+    ]
+    df = spark.createDataFrame(cells, "src_file string, sheet int, row_no int, col_no int, cell string")
+
+    want = {}
+    for f in sorted({f for f, _ in sheets}):
+        lines = []
+        for (g, sh), rows in sorted(sheets.items()):
+            if g != f:
+                continue
+            for r, row in enumerate(rows):
+                line = "".join(t + " " for t in row if t != "")
+                if line:
+                    lines.append((sh, r, line))
+        for sh, r, line in lines[1:]:
+            parts = line.split(" ")
+            while parts and parts[-1] == "":
+                parts.pop()
+            want[(f, sh, r)] = tuple((parts + [""] * 7)[:7]) + (len(parts),)
+    got = {
+        (row["src_file"], row["sheet"], row["row_no"]): tuple(row[c] for c in header) + (row["fields"],)
+        for row in flattened_assignments(df).collect()
+    }
+    assert got == want

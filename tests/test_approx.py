@@ -186,3 +186,41 @@ def test_station_pagerank_matches_exact_solve(spark, sf001):
     assert set(got) == set(nodes)
     worst = max(abs(got[s] - exact[index[s]]) / exact[index[s]] for s in nodes)
     assert worst < 1e-6
+
+
+def test_demand_forecast_beats_a_flat_rate_on_the_next_week(spark, sf001):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from spokewise.plans.trips import unique_trips, with_times
+    from spokewise.sources.tables import read_table
+
+    cutoff = dt.datetime(2021, 6, 10)
+    trips = with_times(unique_trips(read_table(spark, sf001, "trip_record"), ["origin"]), end=False)
+    past = trips.where(F.col("start") < F.lit(cutoff))
+    forecast = {
+        (r["origin"], r["forecast_hour"]): r["expected_departures"]
+        for r in forecasting.demand_forecast(past.drop("start")).collect()
+    }
+    horizon = cutoff + dt.timedelta(days=7)
+    actual = {}
+    for r in trips.where((F.col("start") >= F.lit(cutoff)) & (F.col("start") < F.lit(horizon))).select(
+        "origin", F.date_trunc("hour", "start").alias("h")
+    ).groupBy("origin", "h").count().collect():
+        actual[(r["origin"], r["h"])] = r["count"]
+    # Flat baseline: each station's mean departures per hour over the same four weeks.
+    start4 = cutoff - dt.timedelta(days=28)
+    flat = {
+        r["origin"]: r["count"] / (28 * 24)
+        for r in past.where(F.col("start") >= F.lit(start4)).groupBy("origin").count().collect()
+    }
+    hours = [cutoff + dt.timedelta(hours=i) for i in range(7 * 24)]
+    stations = set(flat) | {o for o, _ in actual}
+    model_err = base_err = 0.0
+    for o in stations:
+        for h in hours:
+            y = actual.get((o, h), 0)
+            model_err += abs(forecast.get((o, h), 0.0) - y)
+            base_err += abs(flat.get(o, 0.0) - y)
+    assert forecast and model_err < base_err

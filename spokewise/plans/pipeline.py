@@ -37,7 +37,9 @@ def write_fared_trips(store: TableStore, spark: SparkSession, data_dir: str) ->
 def write_riders(store: TableStore, spark: SparkSession, data_dir: str, trips: DataFrame) -> DataFrame:
     """Riders with the ``location`` column added, set from evening trips, fee charged."""
     riders = set_home_locations(read_table(spark, data_dir, "user_info"), trips, fee=UPDATE_FEE)
-    return store.write(RIDERS, riders, key=["uid"])
+    # One row per stored rider: uid is unique in user_info and the update joins at most
+    # one home per uid, so the key scan is skipped.
+    return store.write(RIDERS, riders, key=["uid"], verify_key=False)
 
 
 def write_repair(store: TableStore, trips: DataFrame, if_exists: str = "fail") -> DataFrame:

@@ -200,3 +200,33 @@ def test_flattened_import_matches_a_plain_python_reading(spark):
         for row in flattened_assignments(df).collect()
     }
     assert got == want
+
+
+def test_trip_files_load_end_to_end_from_text(spark, tmp_path):
+    # Made-up trip files: a CRLF file with a header line (loaded as data), a blank line,
+    # a key repeated in a later file, a key already stored, and a \N field.
+    (tmp_path / "record_20210401.txt").write_bytes(
+        "bid;uid;origin;startT;dest;endT\r\n"
+        "B1;u1;Ash;2021/04/01-08:00:00;Elm;2021/04/01-08:10:00\r\n"
+        "\r\n"
+        "B2;u2;Elm;2021/04/01-09:00:00;\\N;2021/04/01-09:30:00\r\n".encode("utf-8")
+    )
+    (tmp_path / "record_20210402.txt").write_text(
+        "B1;u1;Ash;2021/04/01-08:00:00;Oak;2021/04/01-08:20:00\n"
+        "B3;u3;Oak;2021/04/02-07:00:00;Ash;2021/04/02-07:05:00\n",
+        encoding="utf-8",
+    )
+    stored = spark.createDataFrame(
+        [("B3", "u3", "Oak", "2021/04/02-07:00:00", "Stored", "2021/04/02-07:06:00", "old.txt", 1)],
+        "bid string, uid string, origin string, start_t string, dest string, end_t string, "
+        "src_file string, line_no bigint",
+    )
+    lines = read_text_lines(spark, str(tmp_path))
+    merged = {(r["bid"], r["uid"], r["start_t"]): (r["origin"], r["dest"], r["end_t"])
+              for r in merge_trip_lines(stored, lines).collect()}
+    assert merged == {
+        ("bid", "uid", "startT"): ("origin", "dest", "endT"),
+        ("B1", "u1", "2021/04/01-08:00:00"): ("Ash", "Elm", "2021/04/01-08:10:00"),
+        ("B2", "u2", "2021/04/01-09:00:00"): ("Elm", "", "2021/04/01-09:30:00"),
+        ("B3", "u3", "2021/04/02-07:00:00"): ("Oak", "Stored", "2021/04/02-07:06:00"),
+    }

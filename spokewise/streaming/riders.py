@@ -29,13 +29,20 @@ def rider_batch_writer(stored: DataFrame, out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = bind_fields(batch, RIDER_FIELDS)
-        firsts = first_per_key(parsed, ["uid"], LINE_ORDER, RIDER_FIELDS[1:])
-        fresh = firsts.join(stored_uids, "uid", "left_anti")
-        loaded = read_batches(spark, out_dir, LOADED_SCHEMA)
-        if loaded is not None:
-            earlier = loaded.where(F.col("batch_id") < batch_id).select("uid")
-            fresh = fresh.join(earlier, "uid", "left_anti")
-        write_batch(fresh, out_dir, batch_id)
+        firsts = first_per_key(parsed, ["uid"], LINE_ORDER, RIDER_FIELDS[1:]).persist()
+        try:
+            # Known uids are looked up with the batch's own uids (a semi-join whose small
+            # side adaptive execution broadcasts), so the stored riders are scanned, not
+            # shuffled, for every micro-batch.
+            batch_uids = firsts.select("uid")
+            known = stored_uids.join(batch_uids, "uid", "left_semi")
+            loaded = read_batches(spark, out_dir, LOADED_SCHEMA)
+            if loaded is not None:
+                earlier = loaded.where(F.col("batch_id") < batch_id).select("uid")
+                known = known.unionByName(earlier.join(batch_uids, "uid", "left_semi"))
+            write_batch(firsts.join(known, "uid", "left_anti"), out_dir, batch_id)
+        finally:
+            firsts.unpersist()
 
     return write
 

@@ -41,10 +41,10 @@ def merge_keyed(
     """Stored rows plus parsed new lines, one row per key, with ``__new`` marking the rows
     the load adds.
 
-    One aggregation over the union decides every key: stored rows rank before new lines
-    (``__new`` false before true), then rows go by (src_file, line_no). It combines
-    map-side, so repeated lines and hot keys shrink before the shuffle, and neither table
-    is read twice.
+    One first-row-per-key pass over the union decides every key: stored rows rank before
+    new lines (``__new`` false before true), then rows go by (src_file, line_no). Each map
+    task keeps one row per key before the shuffle, so repeated lines and hot keys shrink
+    before they move, and neither table is read twice.
     """
     names, key = list(names), list(key)
     order = ["__new", *LINE_ORDER]

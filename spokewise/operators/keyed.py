@@ -41,6 +41,12 @@ def first_per_key(
     carried = [c for c in keep if c not in key and c not in order]
     if not order and not carried:
         return df.select(*key).distinct()
+    if not _group_limit_enabled(df):
+        # Without the per-task group limit a window would bring every copy of a hot key
+        # to one task; an aggregation combines map-side instead.
+        agg = F.max if last else F.min
+        picked = df.groupBy(*key).agg(agg(F.struct(*order, *carried)).alias(_PICK))
+        return picked.select(*key, *[F.col(f"{_PICK}.{c}").alias(c) for c in order + carried])
     direction = F.desc if last else F.asc
     ranking = Window.partitionBy(*key).orderBy(*[direction(c) for c in order + carried])
     rows = df.select(*key, *order, *carried)
@@ -48,6 +54,15 @@ def first_per_key(
     return picked.select(*key, *order, *carried)
 
 
+def _group_limit_enabled(df: DataFrame) -> bool:
+    """Whether the optimizer inserts the per-task group limit under ``row_number() == 1``."""
+    value = df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000")
+    try:
+        return int(value) >= 1
+    except ValueError:
+        return True
+
+
 def key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys that occur on more than one row, with their row counts."""
     return df.groupBy(*key).count().where(F.col("count") > 1)

@@ -129,3 +129,21 @@ def test_first_per_key_limits_each_key_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
     row = first_per_key(df.repartition(9), ["k"], ["line"], ["v"]).collect()
     assert [tuple(r) for r in row] == [("hot", 0, 0)]
+
+
+def test_first_per_key_combines_map_side_when_group_limits_are_off(spark):
+    df = spark.range(0, 2000).select(
+        F.substring(F.concat(F.lit("hot"), F.col("id").cast("string")), 1, 3).alias("k"),
+        (F.col("id") % 3).alias("line"), F.col("id").alias("v")
+    )
+    key = "spark.sql.optimizer.windowGroupLimitThreshold"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        got = first_per_key(df.repartition(9), ["k"], ["line"], ["v"])
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        rows = [tuple(r) for r in got.collect()]
+    finally:
+        spark.conf.set(key, old)
+    assert "Window" not in plan and "Aggregate" in plan
+    assert rows == [("hot", 0, 0)]

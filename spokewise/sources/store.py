@@ -6,6 +6,8 @@ Parquet has no keys and no transactions, so the store supplies the parts the job
 * a write goes to a fresh attempt folder and becomes the table only when a ``_COMMITTED``
   marker naming that attempt is written, so readers never see a half-written table and a
   stopped job leaves the last committed version in place;
+* an append writes only its rows, to another folder that the next marker lists beside
+  the existing ones, so appending never rewrites the table;
 * ``create`` makes an empty table only if none exists, and ``write(..., if_exists='fail')``
   refuses to replace a committed table.
 
@@ -108,14 +110,15 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.meta(name) is not None
 
-    def location(self, name: str) -> str:
+    def locations(self, name: str) -> list[str]:
+        """The folders of the committed version: the last full write plus later appends."""
         meta = self.meta(name)
         if meta is None:
             raise FileNotFoundError(f"table {name} has no committed version in {self.root}")
-        return f"{self.root}/{name}/{meta['attempt']}"
+        return [f"{self.root}/{name}/{part}" for part in meta["parts"]]
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.location(name))
+        return self.spark.read.parquet(*self.locations(name))
 
     def key(self, name: str) -> list[str]:
         meta = self.meta(name)
@@ -158,17 +161,43 @@ class TableStore:
         not_null: Sequence[str] = (),
         max_length: int | None = None,
     ) -> DataFrame:
-        """Add rows to a table: the committed rows plus ``df`` become the new version.
-
-        All or nothing: a null in a ``not_null`` column, a text value over ``max_length``
-        or a repeated key (checked over the combined rows) refuses the whole batch, and
-        the committed version stays as it was.
+        """Add rows to a table without rewriting it; returns the table as committed.
+
+        The rows are written to a new folder that the next committed version lists next
+        to the existing ones, so an append costs the new rows, not the table. All or
+        nothing: a null in a ``not_null`` column, a text value over ``max_length``, a
+        column the table lacks, or a key that repeats within the rows or already exists
+        (checked against the table's key columns only) refuses the whole batch, and the
+        committed version stays as it was. Table columns missing from ``df`` get nulls.
         """
         check_rows(df, not_null, max_length)
-        if not self.exists(name):
+        meta = self.meta(name)
+        if meta is None:
             return self.write(name, df)
         current = self.read(name)
-        return self.write(name, current.unionByName(df, allowMissingColumns=True))
+        extra = [c for c in df.columns if c not in current.columns]
+        if extra:
+            raise RowsRejected(f"table {name} has no columns {extra}; add them first")
+        rows = df.select(*[
+            F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in current.schema.fields
+        ])
+        key = list(meta.get("key") or [])
+        attempt = f"v-{uuid.uuid4().hex}"
+        path = f"{self.root}/{name}/{attempt}"
+        rows.write.mode("errorifexists").parquet(path)
+        if key:
+            written = self.spark.read.parquet(path).select(*key)
+            clash = written.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
+            if not clash:
+                clash = current.select(*key).join(written, key, "left_semi").limit(1).collect()
+            if clash:
+                raise KeyViolation(f"table {name}: key {key} repeats, e.g. {clash[0].asDict()}")
+        self._write_marker(name, [*meta["parts"], attempt], key)
+        return self.read(name)
+
+    def _write_marker(self, name: str, parts: list[str], key: list[str]) -> None:
+        self._write_text(json.dumps({"parts": parts, "key": key}), name, MARKER)
 
     def _commit(self, name: str, df: DataFrame, key: list[str], verify_key: bool = True) -> None:
         attempt = f"v-{uuid.uuid4().hex}"
@@ -179,4 +208,4 @@ class TableStore:
             clash = written.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
             if clash:
                 raise KeyViolation(f"table {name}: key {key} repeats, e.g. {clash[0].asDict()}")
-        self._write_text(json.dumps({"attempt": attempt, "key": key}), name, MARKER)
+        self._write_marker(name, [attempt], key)

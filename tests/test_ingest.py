@@ -149,6 +149,7 @@ def test_append_is_all_or_nothing(spark):
         ([("4", "Ed"), ("5", "Fionnuala")], RowsRejected),
         ([("6", "Gus"), ("1", "Ann again")], (KeyViolation, RowsRejected)),
         ([("7", "Hal"), ("7", "Hal")], KeyViolation),
+        ([("8", "Ivy"), ("2", "Zed")], KeyViolation),
     ]:
         try:
             store.append("riders", spark.createDataFrame(bad, schema), not_null=["uid"], max_length=5)
@@ -158,6 +159,13 @@ def test_append_is_all_or_nothing(spark):
             raise AssertionError(f"{bad} was accepted")
     assert sorted(tuple(r) for r in store.read("riders").collect()) == [("1", "Ann"), ("2", "Bo")]
 
+    # A good append adds a folder beside the committed ones; nothing is rewritten.
+    before = store.meta("riders")["parts"]
+    store.append("riders", spark.createDataFrame([("9", "Jo")], schema), not_null=["uid"], max_length=5)
+    after = store.meta("riders")["parts"]
+    assert after[:-1] == before and len(after) == len(before) + 1
+    assert sorted(tuple(r) for r in store.read("riders").collect()) == [("1", "Ann"), ("2", "Bo"), ("9", "Jo")]
+
 
 def test_flattened_import_matches_a_plain_python_reading(spark):
     from spokewise.plans.campus import flattened_assignments

@@ -101,7 +101,10 @@ def load_rider_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def added_trips_with_fares(trip_record: DataFrame, trip_lines: DataFrame) -> DataFrame:
-    """Trips a load adds (keys not yet stored, first line each), charged a fare."""
+    """Trips a load adds (keys not yet stored, first line each), charged a fare.
+
+    ``trip_record`` is the stored trips, raw or already one row per key.
+    """
     merged = merge_keyed(cut_fields(trip_record, TRIP_FIELDS), trip_lines, TRIP_FIELDS, TRIP_KEY)
     return charge_trips(merged.where(F.col("__new")).select(*TRIP_FIELDS))
 
@@ -111,10 +114,11 @@ def load_and_fare_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     store = TableStore.fresh(spark, "trip-load-fares")
     trip_record = read_table(spark, data_dir, "trip_record")
-    store.write("record", charge_trips(unique_trips(trip_record)), key=TRIP_KEY, verify_key=False)
-    added = store.write(
-        "record_added", added_trips_with_fares(trip_record, read_table(spark, data_dir, "trip_lines"))
-    )
+    stored = store.write("record", charge_trips(unique_trips(trip_record)), key=TRIP_KEY, verify_key=False)
+    # The committed trip table already holds one row per key: load against it rather
+    # than deduplicating the raw trip rows a second time.
+    lines = read_table(spark, data_dir, "trip_lines")
+    added = store.write("record_added", added_trips_with_fares(stored.select(*TRIP_FIELDS), lines))
     store.append("record", added)
     return added
 

@@ -64,6 +64,7 @@ JOBS: dict[str, Job] = {
     "rider_trip_summary": riders.rider_trip_summary,
     "monthly_active_riders": riders.monthly_active_riders,
     "rider_churn": riders.rider_churn,
+    "work_location": riders.work_location,
     "overlapping_rider_trips": riders.overlapping_rider_trips,
     "evening_destination_counts": riders.evening_destination_counts,
     "latest_trip_per_bike": fleet.latest_trip_per_bike,

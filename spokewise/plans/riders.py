@@ -30,7 +30,8 @@ COLLATION = "UNICODE_CI_AI_RTRIM"
 
 
 def evening_counts(trips: DataFrame, hours: tuple[int, int] = EVENING_HOURS) -> DataFrame:
-    """Evening trips per (dest, uid) as ``num``, by the read end time's hour."""
+    """Trips per (dest, uid) as ``num`` whose read end time falls in ``hours`` (inclusive;
+    the evening by default)."""
     end = parse_trip_time("end_t")
     return (
         trips.where(F.hour(end).between(*hours))
@@ -222,6 +223,25 @@ def monthly_active_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     return active_riders_by_month(load_unique_trips(spark, data_dir, []))
 
 
+# Morning hours, inclusive, by the hour a trip ends: 7 to 10.
+MORNING_HOURS = (7, 10)
+
+
+def work_locations(trips: DataFrame, hours: tuple[int, int] = MORNING_HOURS) -> DataFrame:
+    """Per rider with morning trips: the destination they most often reach in the
+    morning (ties to the smallest), and how many morning trips they took.
+
+    The same counting and ranking as home locations, over trips ending in ``hours``.
+    """
+    top = top_destination(evening_counts(trips, hours))
+    return top.select("uid", F.col("location").alias("work_location"), F.col("evening_trips").alias("morning_trips"))
+
+
+def work_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where riders commute to: their most frequent morning destination."""
+    return work_locations(load_unique_trips(spark, data_dir, ["dest", "end_t"]))
+
+
 CHURN_DAYS = 30
 
 
@@ -329,3 +349,11 @@ r AS (SELECT uid, CAST(max(st) AS DATE) AS last_day, count(*) AS trips FROM t GR
 SELECT r.uid, r.last_day, r.trips, CAST(date_diff('day', r.last_day, e.end_day) AS INTEGER) AS days_since
 FROM r, e WHERE date_diff('day', r.last_day, e.end_day) >= 30
 """
+
+WORK_LOCATION_SQL = f"""
+WITH c AS (SELECT dest, uid, count(*) AS num FROM ({TIMED_TRIPS_SQL})
+           WHERE hour(et) BETWEEN 7 AND 10 GROUP BY dest, uid),
+m AS (SELECT uid, max(num) AS top, CAST(sum(num) AS BIGINT) AS morning_trips FROM c GROUP BY uid)
+SELECT m.uid, min(c.dest) AS work_location, m.morning_trips
+FROM c JOIN m ON c.uid = m.uid AND c.num = m.top GROUP BY m.uid, m.morning_trips
+"""

@@ -21,6 +21,7 @@ CASES = [
     (riders.rider_trip_summary, riders.RIDER_TRIP_SUMMARY_SQL),
     (riders.monthly_active_riders, riders.MONTHLY_ACTIVE_RIDERS_SQL),
     (riders.rider_churn, riders.RIDER_CHURN_SQL),
+    (riders.work_location, riders.WORK_LOCATION_SQL),
     (riders.unknown_rider_trips, riders.UNKNOWN_RIDER_TRIPS_SQL),
     (riders.unreadable_balances, riders.UNREADABLE_BALANCES_SQL),
     (riders.overlapping_rider_trips, riders.OVERLAPPING_RIDER_TRIPS_SQL),

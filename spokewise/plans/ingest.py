@@ -27,11 +27,18 @@ from spokewise.streaming.sinks import read_batches, write_batch
 def new_keyed_rows(
     lines: DataFrame, names: Sequence[str], key: Sequence[str], stored_keys: DataFrame | None
 ) -> DataFrame:
-    """Parsed lines reduced to their first line per key, minus keys already stored."""
+    """Parsed lines reduced to their first line per key, minus keys already stored.
+
+    Stored keys are first narrowed to those the lines carry (a semi-join whose small side,
+    the new keys, adaptive execution broadcasts), so a small load against a large table
+    scans the stored key columns without shuffling them.
+    """
+    key = list(key)
     parsed = bind_fields(lines, names)
     firsts = first_per_key(parsed, key, LINE_ORDER, [n for n in names if n not in key])
     if stored_keys is not None:
-        firsts = firsts.join(stored_keys.select(*key), list(key), "left_anti")
+        known = stored_keys.select(*key).join(firsts.select(*key), key, "left_semi")
+        firsts = firsts.join(known, key, "left_anti")
     return firsts
 
 
@@ -105,8 +112,8 @@ def added_trips_with_fares(trip_record: DataFrame, trip_lines: DataFrame) -> Dat
 
     ``trip_record`` is the stored trips, raw or already one row per key.
     """
-    merged = merge_keyed(cut_fields(trip_record, TRIP_FIELDS), trip_lines, TRIP_FIELDS, TRIP_KEY)
-    return charge_trips(merged.where(F.col("__new")).select(*TRIP_FIELDS))
+    added = new_keyed_rows(trip_lines, TRIP_FIELDS, TRIP_KEY, cut_key(trip_record, TRIP_KEY))
+    return charge_trips(added.select(*TRIP_FIELDS))
 
 
 def load_and_fare_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -238,3 +238,24 @@ def test_trip_files_load_end_to_end_from_text(spark, tmp_path):
         ("B2", "u2", "2021/04/01-09:00:00"): ("Elm", "", "2021/04/01-09:30:00"),
         ("B3", "u3", "2021/04/02-07:00:00"): ("Oak", "Stored", "2021/04/02-07:06:00"),
     }
+
+
+def test_compressed_text_files_keep_line_numbers(spark, tmp_path):
+    import gzip
+
+    # Made-up gzip trip files: read whole by one task each, numbered from 1 per file.
+    texts = {
+        "record_20210401.txt.gz": "".join(f"B{i};u{i};A;2021/04/01-08:00:00;B;x\n" for i in range(500)),
+        "record_20210402.txt.gz": "h;e;a;d;e;r\r\n\r\nB9;u9;C;2021/04/02-09:00:00;D;y",
+    }
+    for name, text in texts.items():
+        with gzip.open(tmp_path / name, "wt", encoding="utf-8") as f:
+            f.write(text)
+    got = {(r["src_file"].rsplit("/", 1)[-1], r["line_no"]): r["line"] for r in read_text_lines(spark, str(tmp_path)).collect()}
+    want = {}
+    for name, text in texts.items():
+        lines = text.split("\n")
+        if lines[-1] == "":
+            lines = lines[:-1]
+        want.update({(name, i): line for i, line in enumerate(lines, start=1)})
+    assert got == want

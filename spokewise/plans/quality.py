@@ -35,8 +35,13 @@ def _line_issues(
     parsed = parsed.select("*", *key_cols)
     keys = list(key_positions)
 
-    stored = stored_keys.select(*keys).distinct().withColumn("__stored", F.lit(True))
     loaded = parsed.where(~empty)
+    # Only stored keys that some line carries matter: narrow them with a semi-join on the
+    # lines' keys (the small side, which adaptive execution broadcasts) before deduplicating.
+    stored = (
+        stored_keys.select(*keys).join(loaded.select(*keys), keys, "left_semi")
+        .distinct().withColumn("__stored", F.lit(True))
+    )
     firsts = first_per_key(loaded, keys, LINE_ORDER, []).select(
         *keys, F.struct(*LINE_ORDER).alias("__first")
     )

@@ -104,8 +104,10 @@ def bike_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unridden_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fleet bikes no trip row names (every trip row counts)."""
-    trips = read_table(spark, data_dir, "trip_record").select("bid")
-    return read_table(spark, data_dir, "bike").select("bid").join(trips, "bid", "left_anti")
+    # Distinct ridden bikes first: combined map-side, so the join sees about one row per
+    # bike instead of every trip row.
+    ridden = read_table(spark, data_dir, "trip_record").select("bid").distinct()
+    return read_table(spark, data_dir, "bike").select("bid").join(ridden, "bid", "left_anti")
 
 
 def unregistered_bikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.llm.rows import most_frequent
 from spokewise.llm.words import hash_words
 from spokewise.session import checkpoint_dir
 
@@ -89,20 +90,8 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def common_words(counts: DataFrame, most: int = TABLE, symbols: int = SYMBOLS) -> WordTable:
-    """The words above the lowest count that at most `most` words reach; END always has a symbol."""
-    sizes = counts.groupBy("n").count()
-    ladder = sizes.orderBy(F.desc("n")).limit(most).collect()
-    reached, least = 0, None
-    for row in ladder:
-        reached += row["count"]
-        if reached > most:
-            break
-        least = row.n
-    rows = counts.where(F.col("n") >= F.lit(least)) if least is not None else counts.limit(0)
-    table = rows.toArrow()
-    words, n = (table.column(name).to_numpy().astype(np.int64) for name in ("word", "n"))
-    order = np.argsort(words)
-    words, n = words[order], n[order]
+    """The most frequent words and which of them have symbols; END always has one."""
+    words, n = most_frequent(counts, most)
     place = np.zeros(len(words), dtype=np.uint16)
     top = np.lexsort((words, -n))[:symbols]
     place[top] = np.arange(len(top)) + 2

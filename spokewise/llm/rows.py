@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,3 +29,20 @@ def annotate(
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return packed.mapInArrow(run, schema)
+
+
+def most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words and counts, by ascending word, above the lowest count that at most `most` reach.
+
+    `counts` has a hash `word` and its count `n`. No more than `most` rows reach the driver.
+    """
+    reached, least = 0, None
+    for row in counts.groupBy("n").count().orderBy(F.desc("n")).limit(most).collect():
+        reached += row["count"]
+        if reached > most:
+            break
+        least = row.n
+    table = (counts.limit(0) if least is None else counts.where(F.col("n") >= F.lit(least))).toArrow()
+    words, n = (table.column(name).to_numpy().astype(np.int64) for name in ("word", "n"))
+    order = np.argsort(words)
+    return words[order], n[order]

@@ -11,14 +11,14 @@ alike, each on its own; columns beyond the two named ones are never read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from spokewise.llm.rows import annotate
 from spokewise.llm.words import SPACES, Words, hash_words, text_bytes, windows
 
 #: (bytes from, lowest ratio, highest ratio): short texts barely compress, as each must
@@ -76,38 +76,38 @@ def _duplicate_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measure() -> Callable[[pa.Array], list[pa.Array]]:
     compressor = zstandard.ZstdCompressor(level=LEVEL)
-    for batch in batches:
-        texts = batch.column(1)
+
+    def judge(text: str, block: np.ndarray, n_words: int, n_repeats: int) -> tuple:
+        ratio, bad = judge_compression(compressor, block.tobytes())
+        failed = n_words < MIN_WORDS or 100 * n_repeats > MAX_REPEAT_PERCENT * n_words
+        kept = not failed and in_band(len(block), ratio) and bad <= BAD_CHUNK_SHARE
+        word_chars = int(np.count_nonzero(((block & 0xC0) != 0x80) & ~SPACES[block]))
+        symbols = int(np.count_nonzero(SYMBOLS[block]))
+        return n_words, word_chars, symbols, _duplicate_lines(text), n_repeats, failed, kept, ratio, bad
+
+    def measure(texts: pa.Array) -> list[pa.Array]:
         data, offsets = text_bytes(texts)
         words = hash_words(texts)
         repeats = repeated_words(words)
-        rows = []
-        for i, text in enumerate(texts):
-            block = data[offsets[i] : offsets[i + 1]]
-            ratio, bad = judge_compression(compressor, block.tobytes())
-            n_words, n_repeats = int(words.counts[i]), int(repeats[i])
-            failed = n_words < MIN_WORDS or 100 * n_repeats > MAX_REPEAT_PERCENT * n_words
-            kept = not failed and in_band(len(block), ratio) and bad <= BAD_CHUNK_SHARE
-            starts_point = (block & 0xC0) != 0x80
-            word_chars = int(np.count_nonzero(starts_point & ~SPACES[block]))
-            symbols = int(np.count_nonzero(SYMBOLS[block]))
-            lines = _duplicate_lines(text.as_py() or "")
-            rows.append((n_words, word_chars, symbols, lines, n_repeats, failed, kept, ratio, bad))
-        columns = list(zip(*rows, strict=True)) or [[]] * 9
+        rows = [
+            judge(text.as_py() or "", data[offsets[i] : offsets[i + 1]], int(words.counts[i]), int(repeats[i]))
+            for i, text in enumerate(texts)
+        ]
         kinds = [pa.int64()] * 5 + [pa.bool_()] * 2 + [pa.float64()] * 2
-        arrays = [pa.array(c, type=k) for c, k in zip(columns, kinds, strict=True)]
-        names = [field.split()[0] for field in RULE_SCHEMA.split(", ")]
-        yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=["doc_id", *names])
+        columns = list(zip(*rows, strict=True)) or [[]] * len(kinds)
+        return [pa.array(column, type=kind) for column, kind in zip(columns, kinds, strict=True)]
+
+    return measure
 
 
-def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: its counts, compression figures and whether it is kept."""
-    columns = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return columns.mapInArrow(_measure, f"doc_id long, {RULE_SCHEMA}")
+def judge_quality(docs: DataFrame, text: str = "text", keep: str = "*") -> DataFrame:
+    """Rows as the struct `row`, with their counts, compression figures and whether to keep them."""
+    return annotate(docs, _measure, RULE_SCHEMA, text, keep)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality rules over every document."""
-    return judge_quality(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    judged = judge_quality(spark.read.parquet(f"{data_dir}/documents.parquet"), keep="doc_id")
+    return judged.select("row.doc_id", *judged.columns[1:])

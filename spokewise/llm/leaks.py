@@ -38,6 +38,10 @@ PIECE = 1 << 17
 
 LEAKS = "array<struct<item_id:long,similarity:double,begin:long>>"
 
+_LEAKS = pa.list_(
+    pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()), ("begin", pa.int64())])
+)
+
 
 class Item(NamedTuple):
     item_id: int
@@ -182,12 +186,9 @@ def mark_leaks(
             finder = LeakFinder(shared.value)
 
             def measure(texts: pa.Array) -> list[pa.Array]:
-                rows = [
-                    [{"item_id": i, "similarity": s, "begin": b} for s, i, b in sorted(x.values(), key=lambda v: (str(v[1]), v[2]))]
-                    for x in finder.find(texts)
-                ]
-                kind = pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()), ("begin", pa.int64())]))
-                return [pa.array(rows, type=kind)]
+                found = (sorted(x.values(), key=lambda v: (str(v[1]), v[2])) for x in finder.find(texts))
+                rows = [[{"item_id": i, "similarity": s, "begin": b} for s, i, b in x] for x in found]
+                return [pa.array(rows, type=_LEAKS)]
 
             return measure
 

@@ -12,14 +12,19 @@ from pyspark.sql.types import StructType
 
 
 def annotate(
-    docs: DataFrame, make: Callable[[], Callable[[pa.Array], list[pa.Array]]], fields: str, text: str = "text"
+    docs: DataFrame,
+    make: Callable[[], Callable[[pa.Array], list[pa.Array]]],
+    fields: str,
+    text: str = "text",
+    keep: str = "*",
 ) -> DataFrame:
     """Rows as the struct `row` next to new columns computed from their texts.
 
     `make` runs once for each partition and returns what maps a batch of texts to the arrays of
-    the columns that `fields` declares. The rows stay in a struct, so no name can clash.
+    the columns that `fields` declares. The rows, or their column `keep` alone, stay in a struct,
+    so no name can clash.
     """
-    packed = docs.select(F.struct("*").alias("row"), F.col(text).cast("string").alias("text"))
+    packed = docs.select(F.struct(keep).alias("row"), F.col(text).cast("string").alias("text"))
     schema = StructType([packed.schema["row"], *StructType.fromDDL(fields)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

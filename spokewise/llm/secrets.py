@@ -14,7 +14,7 @@ from __future__ import annotations
 import importlib
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 from itertools import product
 from typing import NamedTuple
 
@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.llm.rows import annotate
 from spokewise.llm.words import text_bytes
 
 _parser = importlib.import_module("re._parser" if sys.version_info >= (3, 11) else "sre_parse")
@@ -176,43 +177,72 @@ def match_rule(rule: Rule, compiled: re.Pattern, text: str) -> list[tuple[int, i
     ]
 
 
-def _scanner(rules: tuple[Rule, ...]):
-    compiled = [re.compile(rule.pattern, rule.flags) for rule in rules]
-    queries = [trigram_query(rule.pattern) for rule in rules]
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = TrigramIndex(queries)
-        for batch in batches:
-            texts = batch.column(1)
-            index.fill(*text_bytes(texts))
-            found: list[list[tuple[int, int, int]]] = [[] for _ in range(len(texts))]
-            for place, (rule, pattern, query) in enumerate(zip(rules, compiled, queries, strict=True)):
-                for i in index.candidates(query).tolist():
-                    text = texts[i].as_py() or ""
-                    found[i] += [(a, place, b) for a, b in match_rule(rule, pattern, text)]
-            spans = [
-                [{"kind": rules[k].kind, "begin": a, "finish": b} for a, k, b in sorted(x)]
-                for x in found
-            ]
-            kind = pa.list_(
-                pa.struct([("kind", pa.string()), ("begin", pa.int64()), ("finish", pa.int64())])
-            )
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), texts, pa.array(spans, type=kind)], names=["doc_id", "text", "spans"]
-            )
+SPAN_SCHEMA = "array<struct<kind:string,begin:long,finish:long>>"
+_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("begin", pa.int64()), ("finish", pa.int64())]))
 
-    return scan
 
+class Scanner:
+    """Finds the matches of a set of rules in batches of texts."""
 
-SPAN_SCHEMA = "array<struct<kind:string,begin:long,finish:long>>"
+    def __init__(self, rules: tuple[Rule, ...]) -> None:
+        self.rules = rules
+        self.compiled = [re.compile(rule.pattern, rule.flags) for rule in rules]
+        self.queries = [trigram_query(rule.pattern) for rule in rules]
+        self.index = TrigramIndex(self.queries)
+
+    def scan(self, texts: pa.Array) -> list[list[tuple[int, int, int]]]:
+        """Per text its matches as (begin, place of the rule, end), in order."""
+        self.index.fill(*text_bytes(texts))
+        found: list[list[tuple[int, int, int]]] = [[] for _ in range(len(texts))]
+        for place, rule in enumerate(self.rules):
+            for i in self.index.candidates(self.queries[place]).tolist():
+                spans = match_rule(rule, self.compiled[place], texts[i].as_py() or "")
+                found[i] += [(begin, place, end) for begin, end in spans]
+        return [sorted(spans) for spans in found]
 
 
 def find_secrets(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", rules: tuple[Rule, ...] = RULES
+    docs: DataFrame, text: str = "text", keep: str = "*", rules: tuple[Rule, ...] = RULES
 ) -> DataFrame:
-    """Per document its text and secrets: kind and span in code points, by begin, then kind."""
-    columns = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return columns.mapInArrow(_scanner(rules), f"doc_id long, text string, spans {SPAN_SCHEMA}")
+    """Rows as the struct `row`, with the `spans` of their secrets by begin, then kind."""
+
+    def make() -> Callable[[pa.Array], list[pa.Array]]:
+        scanner = Scanner(rules)
+
+        def measure(texts: pa.Array) -> list[pa.Array]:
+            spans = [
+                [{"kind": rules[k].kind, "begin": a, "finish": b} for a, k, b in found]
+                for found in scanner.scan(texts)
+            ]
+            return [pa.array(spans, type=_SPANS)]
+
+        return measure
+
+    return annotate(docs, make, f"spans {SPAN_SCHEMA}", text, keep)
+
+
+def mask_secrets(docs: DataFrame, mask: str = "[secret]", text: str = "text") -> DataFrame:
+    """The rows with each secret in their texts, and whatever overlaps it, replaced by `mask`."""
+
+    def make() -> Callable[[pa.Array], list[pa.Array]]:
+        scanner = Scanner(RULES)
+
+        def cover(value: str | None, spans: list[tuple[int, int, int]]) -> str | None:
+            parts, place = [], 0
+            for begin, _, end in spans:
+                if begin >= place:
+                    parts += [value[place:begin], mask]
+                place = max(place, end)
+            return "".join([*parts, value[place:]]) if spans else value
+
+        def measure(texts: pa.Array) -> list[pa.Array]:
+            masked = [cover(t.as_py(), s) for t, s in zip(texts, scanner.scan(texts), strict=True)]
+            return [pa.array(masked, pa.string())]
+
+        return measure
+
+    masked = annotate(docs, make, "masked string", text)
+    return masked.select(F.col("row").withField(text, F.col("masked")).alias("row")).select("row.*")
 
 
 def _joined(spans: str) -> Column:
@@ -227,7 +257,8 @@ def _count(kind: str) -> Column:
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets: counts by kind, a digest of the base kinds, and all spans."""
-    found = find_secrets(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("text")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    found = find_secrets(docs, keep="doc_id").select("row.doc_id", "spans")
     kinds = [rule.kind for rule in BASE_RULES]
     base = found.withColumn("base", F.filter("spans", lambda s: s.kind.isin(*kinds)))
     counts = [_count(kind).alias(f"n_{kind}") for kind in kinds]

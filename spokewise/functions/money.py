@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 MONEY_TYPE = "decimal(18,2)"
 
-# Optional spaces, sign, digits, optional point and digits, optional exponent, spaces.
-MONEY_SHAPE = r"^ *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *$"
+# Optional spaces, sign, digits, optional point and digits, optional exponent, spaces; no line break after.
+MONEY_SHAPE = r"^ *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z"
 
 
 def money_pattern_ok(text: Column | str) -> Column:

@@ -19,7 +19,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     rel_tol: float = 1e-7,
-    max_rounds: int = 600,
 ) -> DataFrame:
     """PageRank of a directed, weighted graph.
 
@@ -53,10 +52,9 @@ def pagerank(
     x = nodes.select("node", F.lit(v).alias("x")).repartition(parts, "node").checkpoint(eager=True)
     shrink = damping**ROUNDS_PER_BLOCK
     tol = rel_tol * v * (1.0 - shrink) / shrink
-    rounds = 0
     deltas: list[float] = []
     extrapolated = False
-    while rounds < max_rounds:
+    while True:
         block = x
         for _ in range(ROUNDS_PER_BLOCK):
             block = (
@@ -64,13 +62,14 @@ def pagerank(
                 .groupBy(F.col("dst").alias("node"))
                 .agg((F.lit(v) + F.lit(damping) * F.sum(F.col("x") * F.col("p"))).alias("x"))
             )
-        rounds += ROUNDS_PER_BLOCK
         block = block.checkpoint(eager=True)
         pair = block.alias("b").join(x.alias("a"), "node")
         delta = pair.agg(F.sum(F.abs(F.col("b.x") - F.col("a.x")))).first()[0] or 0.0
         if delta < tol:
             x = block
             break
+        if deltas and delta >= deltas[-1]:
+            raise RuntimeError("ranks stopped converging; rel_tol is below rounding error")
         deltas.append(delta)
         ratio = _steady_ratio(deltas)
         if ratio is not None and not extrapolated:
@@ -99,7 +98,7 @@ def _steady_ratio(deltas: list[float]) -> float | None:
     return None
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph by min-label propagation.
 
     Each round gives every node the smallest label among itself and its neighbours, then
@@ -113,7 +112,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     both = both.checkpoint(eager=True)
     labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels, both["src"] == labels["node"]).select(
             F.col("dst").alias("node"), "label"
         )
@@ -135,6 +134,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     return labels.select("node", F.col("label").alias("component"))

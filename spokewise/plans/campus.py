@@ -12,7 +12,7 @@ from spokewise.sources.workbooks import row_lines, rows_by_column
 
 # A standard price counts when it is a plain decimal number: digits, optional point and
 # digits. Text such as '1,500' is left out of fee totals.
-PRICE_SHAPE = r"^[0-9]+(\.[0-9]+)?$"
+PRICE_SHAPE = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def assignments(cells: DataFrame) -> DataFrame:

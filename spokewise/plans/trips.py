@@ -26,7 +26,7 @@ def unique_trips(trip_record: DataFrame, columns: Sequence[str] | None = None) -
     ``columns`` limits the non-key text fields carried through the shuffle (default all
     six fields); the key is always kept.
     """
-    carried = [c for c in (columns or TRIP_FIELDS) if c not in TRIP_KEY]
+    carried = [c for c in (TRIP_FIELDS if columns is None else columns) if c not in TRIP_KEY]
     firsts = first_per_key(trip_record, TRIP_KEY, LINE_ORDER, carried)
     return firsts.select(*TRIP_KEY, *carried)
 
@@ -64,7 +64,7 @@ def load_unique_trips(
 
 def distinct_lines(trip_record: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per (src_file, line_no): lines landed twice are identical, so keep one."""
-    carried = [c for c in (columns or TRIP_FIELDS) if c not in LINE_ORDER]
+    carried = [c for c in (TRIP_FIELDS if columns is None else columns) if c not in LINE_ORDER]
     return first_per_key(trip_record, LINE_ORDER, [], carried)
 
 

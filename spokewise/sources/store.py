@@ -94,18 +94,23 @@ class TableStore:
         finally:
             stream.close()
 
-    def _write_text(self, text: str, *parts: str) -> None:
+    def _markers(self, name: str) -> list[str]:
+        """Names of a table's commit markers, the latest first."""
         fs, _ = self._fs()
-        out = fs.create(self._path(*parts), True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
+        folder = self._path(name)
+        found = fs.listStatus(folder) if fs.exists(folder) else []
+        names = [status.getPath().getName() for status in found]
+        return sorted((n for n in names if n.startswith(MARKER)), reverse=True)
 
     # -- tables --------------------------------------------------------------------
     def meta(self, name: str) -> dict | None:
-        text = self._read_text(name, MARKER)
-        return json.loads(text) if text else None
+        """The latest complete commit; a marker that a stop cut short never took effect."""
+        for marker in self._markers(name):
+            try:
+                return json.loads(self._read_text(name, marker) or "")
+            except json.JSONDecodeError:
+                continue
+        return None
 
     def exists(self, name: str) -> bool:
         return self.meta(name) is not None
@@ -197,7 +202,14 @@ class TableStore:
         return self.read(name)
 
     def _write_marker(self, name: str, parts: list[str], key: list[str]) -> None:
-        self._write_text(json.dumps({"parts": parts, "key": key}), name, MARKER)
+        """Commits a version under a new number, so that no earlier commit is ever touched."""
+        last = next(iter(self._markers(name)), f"{MARKER}-0").rpartition("-")[2]
+        fs, _ = self._fs()
+        out = fs.create(self._path(name, f"{MARKER}-{int(last) + 1:012d}"), False)
+        try:
+            out.write(bytearray(json.dumps({"parts": parts, "key": key}).encode("utf-8")))
+        finally:
+            out.close()
 
     def _commit(self, name: str, df: DataFrame, key: list[str], verify_key: bool = True) -> None:
         attempt = f"v-{uuid.uuid4().hex}"

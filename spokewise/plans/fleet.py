@@ -17,15 +17,13 @@ from spokewise.sources.tables import TRIP_FIELDS, read_table
 TOP_BIKES = 100
 
 
-def _latest_per_bike(timed: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+def _latest_per_bike(timed: DataFrame) -> DataFrame:
     """Trips ending at their bike's latest read end time, ties all kept.
 
-    ``latest`` may give (bid, __latest) when the caller has it already; ``timed`` is read
-    twice (the per-bike maximum and the rows at it), so callers pass a materialized one.
+    The rank limit applies before the shuffle, so each task sends on a bike's latest trips only.
     """
-    if latest is None:
-        latest = timed.groupBy("bid").agg(F.max("end").alias("__latest"))
-    return timed.join(latest, "bid").where(F.col("end") == F.col("__latest")).drop("__latest")
+    place = F.rank().over(Window.partitionBy("bid").orderBy(F.desc("end")))
+    return timed.where(F.col("end").isNotNull()).withColumn("__place", place).where("__place = 1").drop("__place")
 
 
 def repair_table(trips: DataFrame, duration: str = "elapsed", materialize: bool = True) -> DataFrame:
@@ -34,8 +32,7 @@ def repair_table(trips: DataFrame, duration: str = "elapsed", materialize: bool
     A bike whose trips tie on the latest end time gives one row per distinct destination;
     a bike with no readable end time gives none. There is no wear threshold.
 
-    One aggregation per bike gives both the latest end and the minutes; the trips are then
-    read again for the destinations at the latest end. With ``materialize`` the narrow
+    Both the minutes per bike and its latest trips shrink before they are joined. With ``materialize`` the narrow
     timed trips are checkpointed first, so an input that is itself a computation (such as
     the deduplicated trips) runs once; pass False when ``trips`` is a stored table.
     """
@@ -44,12 +41,9 @@ def repair_table(trips: DataFrame, duration: str = "elapsed", materialize: bool
     timed = timed.select("bid", "dest", "end", minutes.cast("long").alias("minutes"))
     if materialize:
         timed = timed.checkpoint(eager=True)
-    per_bike = timed.groupBy("bid").agg(
-        F.max("end").alias("__latest"), F.sum("minutes").alias("usedTime")
-    )
-    last = _latest_per_bike(timed, per_bike.select("bid", "__latest"))
-    last = last.select("bid", F.col("dest").alias("lastLocation")).distinct()
-    return last.join(per_bike.select("bid", "usedTime"), "bid").select("bid", "lastLocation", "usedTime")
+    per_bike = timed.groupBy("bid").agg(F.sum("minutes").alias("usedTime"))
+    last = _latest_per_bike(timed).select("bid", F.col("dest").alias("lastLocation")).distinct()
+    return last.join(per_bike, "bid").select("bid", "lastLocation", "usedTime")
 
 
 def create_repair_table(store: TableStore, repair: DataFrame) -> DataFrame:
@@ -209,32 +203,26 @@ def daily_peak_trips_in_progress(spark: SparkSession, data_dir: str) -> DataFram
 
 # -- Reference SQL (DuckDB) -------------------------------------------------------------
 
-REPAIR_REPORT_SQL = f"""
-WITH t AS ({FARED_TRIPS_SQL})
-SELECT t1.bid, t2.lastLocation, t1.usedTime
-FROM (SELECT bid, CAST(sum(minutes) AS BIGINT) AS usedTime FROM t GROUP BY bid) t1,
-     (SELECT bid, dest AS lastLocation FROM t r1
-      WHERE et = (SELECT max(et) FROM t r2 WHERE r1.bid = r2.bid)
-      GROUP BY bid, dest) t2
-WHERE t1.bid = t2.bid
+_LAST_DESTINATIONS = """
+SELECT DISTINCT bid, dest AS lastLocation, usedTime
+FROM (SELECT bid, dest, et, rank() OVER (PARTITION BY bid ORDER BY et DESC NULLS LAST) AS place,
+             CAST(sum(minutes) OVER (PARTITION BY bid) AS BIGINT) AS usedTime
+      FROM timed)
+WHERE place = 1 AND et IS NOT NULL
 """
 
+REPAIR_REPORT_SQL = f"WITH timed AS ({FARED_TRIPS_SQL}) {_LAST_DESTINATIONS}"
+
 REPAIR_REPORT_PACKED_SQL = f"""
-WITH t AS (SELECT bid, dest, et, minutes FROM ({TRIP_FARES_PACKED_SQL}) p
-           JOIN (SELECT bid AS b, start_t AS s, uid AS u, et FROM ({TIMED_TRIPS_SQL})) q
-             ON p.bid = q.b AND p.uid = q.u AND p.start_t = q.s)
-SELECT t1.bid, t2.lastLocation, t1.usedTime
-FROM (SELECT bid, CAST(sum(minutes) AS BIGINT) AS usedTime FROM t GROUP BY bid) t1,
-     (SELECT bid, dest AS lastLocation FROM t r1
-      WHERE et = (SELECT max(et) FROM t r2 WHERE r1.bid = r2.bid)
-      GROUP BY bid, dest) t2
-WHERE t1.bid = t2.bid
+WITH ends AS ({TIMED_TRIPS_SQL}),
+     timed AS (SELECT fares.bid, fares.dest, ends.et, fares.minutes
+               FROM ({TRIP_FARES_PACKED_SQL}) fares JOIN ends USING (bid, uid, start_t))
+{_LAST_DESTINATIONS}
 """
 
 LATEST_TRIP_PER_BIKE_SQL = f"""
-WITH t AS ({TIMED_TRIPS_SQL})
-SELECT bid, uid, origin, start_t, dest, end_t FROM t r1
-WHERE et = (SELECT max(et) FROM t r2 WHERE r1.bid = r2.bid)
+SELECT bid, uid, origin, start_t, dest, end_t FROM ({TIMED_TRIPS_SQL}) WHERE et IS NOT NULL
+QUALIFY rank() OVER (PARTITION BY bid ORDER BY et DESC) = 1
 """
 
 TOP_USED_BIKES_SQL = f"""

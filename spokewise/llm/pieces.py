@@ -25,6 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from ahocorasick import STORE_LENGTH, Automaton
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
@@ -37,10 +38,13 @@ CACHE_SIZE = 400_000
 class Lexicon(NamedTuple):
     """What a model file holds for the transducers; scores rank a BPE model's merges.
 
-    `arcs` has the id of each piece, and -1 for strings that only begin one.
+    `longest` has the longest piece in the beginning of a piece, the whole included, and `shorter`
+    the next shorter one.
     """
 
     arcs: dict[str, int]
+    longest: dict[str, str]
+    shorter: dict[str, str]
     scores: dict[str, float]
     byte_ids: list[int]
     texts: list[bytes]
@@ -66,8 +70,17 @@ def read_lexicon(path: str) -> Lexicon:
     ]
     for value, i in enumerate(byte_ids):
         texts[i] = bytes([value])
-    arcs = {piece[:end]: -1 for piece in normal for end in range(1, len(piece))} | normal
-    return Lexicon(arcs, scores, byte_ids, texts)
+    longest, shorter = {}, {}
+    for piece in normal:
+        last = None
+        for end in range(1, len(piece) + 1):
+            begin = piece[:end]
+            if begin in normal:
+                if last:
+                    shorter[begin] = last
+                last = begin
+            longest[begin] = last or piece[0]
+    return Lexicon(normal, longest, shorter, scores, byte_ids, texts)
 
 
 class PairWeights(dict):
@@ -104,49 +117,41 @@ class Transducer(dict):
         super().__init__()
         self.lexicon = lexicon
         self.fits = PairWeights(lexicon)
-
-    def _arcs(self, word: str, begin: int) -> list[str]:
-        """Pieces that can start at a position, the longest last; else its character."""
-        lexicon, arcs = self.lexicon.arcs, []
-        for end in range(begin + 1, len(word) + 1):
-            piece = word[begin:end]
-            found = lexicon.get(piece)
-            if found is None:
-                break
-            if found >= 0:
-                arcs.append(piece)
-        return arcs or [word[begin]]
+        self.most = max(map(len, lexicon.arcs))
+        self.trie = Automaton(STORE_LENGTH)
+        for piece in lexicon.arcs:
+            self.trie.add_word(piece)
 
     def shortest_path(self, word: str) -> tuple[int, ...]:
         """Composes a word with the lexicon and finds the path of finite weight, depth first.
 
+        Each position tries its longest piece first, or its character if no piece starts there.
         No position is reached twice: the pieces before it are the encoding of what they spell,
         and that is unique.
         """
-        fits = self.fits
+        arcs, longest, shorter, fits = self.lexicon.arcs, self.lexicon.longest, self.lexicon.shorter, self.fits
+        known = self.trie.longest_prefix
         path: list[str] = []
-        open_arcs = [self._arcs(word, 0)]
-        begin = 0
-        while begin < len(word):
-            arcs = open_arcs[-1]
-            while arcs:
-                piece = arcs.pop()
-                if not path or fits[path[-1], piece]:
-                    path.append(piece)
-                    begin += len(piece)
-                    if begin < len(word):
-                        open_arcs.append(self._arcs(word, begin))
-                    break
-            else:
-                open_arcs.pop()
-                begin -= len(path.pop())
-        lexicon, byte_ids = self.lexicon.arcs, self.lexicon.byte_ids
-        ids: list[int] = []
-        for piece in path:
-            found = lexicon.get(piece, -1)
-            ids += [found] if found >= 0 else [byte_ids[b] for b in piece.encode()]
+        begin, size, most = 0, len(word), self.most
+        while begin < size:
+            rest = word[begin : begin + most]
+            piece = longest.get(rest[: known(rest)]) or word[begin]
+            while piece is None or (path and not fits[path[-1], piece]):
+                if piece is None:
+                    piece = path.pop()
+                    begin -= len(piece)
+                piece = shorter.get(piece)
+            path.append(piece)
+            begin += len(piece)
+        ids = [arcs.get(piece, -1) for piece in path]
+        if min(ids) < 0:
+            spelled = [[i] if i >= 0 else self._bytes(piece) for i, piece in zip(ids, path, strict=True)]
+            return tuple(chain.from_iterable(spelled))
         return tuple(ids)
 
+    def _bytes(self, character: str) -> list[int]:
+        return [self.lexicon.byte_ids[value] for value in character.encode()]
+
     def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= CACHE_SIZE:
             self.clear()

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.times import elapsed_minutes
-from spokewise.plans.trips import load_unique_trips, with_times
+from spokewise.plans.trips import load_unique_trips, trip_days, with_times
+from spokewise.sources.tables import read_table
 
 TRAIN_BEFORE = dt.datetime(2021, 6, 17)
 QUANTILE_ACCURACY = 1_000
@@ -22,9 +23,8 @@ QUANTILE_ACCURACY = 1_000
 # each level is fitted on the earlier trips and scored on the held-out ones, and the level
 # with the lowest mean absolute error is refitted on all training trips.
 VALIDATION_DAYS = 14
-# A group's median is used only when the group has this many fitting trips; smaller groups
-# take the global median.
-MIN_GROUP_TRIPS = 30
+# The global median counts as much as this many trips of a group, so small groups stay near it.
+GLOBAL_WEIGHT = 30
 # Standard errors by which a level's held-out gain over the global median must exceed zero.
 SIGNIFICANCE = 2.0
 
@@ -44,7 +44,9 @@ DURATION_LEVELS: list[list[str]] = [
 ]
 
 FORECAST_DAYS = 7
-HISTORY_WEEKS = 4
+# After this many weeks a past departure counts half.
+HALF_LIFE_WEEKS = 4.0
+WEEK_HOURS = 7 * 24
 
 
 def duration_features(trips: DataFrame) -> DataFrame:
@@ -63,16 +65,17 @@ def _median(col: str = "minutes") -> F.Column:
 
 
 def _level_predictor(train: DataFrame, rows: DataFrame, level: list[str], i: int, overall: F.Column) -> tuple[DataFrame, F.Column]:
-    """Join ``rows`` to the level's group medians; the prediction column falls back to
-    ``overall`` for groups with too few training trips or none."""
+    """Join ``rows`` to the level's group medians; the prediction column is their mean with
+    ``overall``, weighted by the group's training trips, and ``overall`` itself without any."""
     if not level:
         return rows, overall
     stats = train.groupBy(*level).agg(
         _median().alias(f"__median_{i}"), F.count(F.lit(1)).alias(f"__n_{i}")
     )
     joined = rows.join(stats, level, "left")
-    trusted = F.col(f"__n_{i}") >= MIN_GROUP_TRIPS
-    return joined, F.when(trusted, F.col(f"__median_{i}")).otherwise(overall)
+    n = F.coalesce(f"__n_{i}", F.lit(0))
+    median = F.coalesce(f"__median_{i}", overall)
+    return joined, (n * median + GLOBAL_WEIGHT * overall) / (n + GLOBAL_WEIGHT)
 
 
 def choose_duration_level(
@@ -84,7 +87,7 @@ def choose_duration_level(
     Each level is fitted on the training trips before the held-out slice and scored on
     the slice. A level qualifies only if its mean error is below the global median's by
     more than ``SIGNIFICANCE`` standard errors of the paired per-trip differences, so a
-    level whose groups mostly fall back to the global median cannot win on noise. Among
+    level whose groups are mostly too small to matter cannot win on noise. Among
     qualifying levels the lowest mean error wins. One Spark job scores every level; only
     one row of statistics reaches the driver.
     """
@@ -120,7 +123,7 @@ def duration_predictions(
     trips: DataFrame, train_before: dt.datetime = TRAIN_BEFORE, level: list[str] | None = None
 ) -> DataFrame:
     """Every timed trip with ``predicted_minutes``: the median minutes of the training
-    trips sharing the chosen features, or of all training trips."""
+    trips sharing the chosen features, drawn towards that of all training trips."""
     # Scored for every candidate level, fitted and predicted from: compute the narrow
     # feature table once and cut its lineage.
     features = duration_features(trips).checkpoint(eager=True)
@@ -138,37 +141,45 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_forecast(
-    trips: DataFrame, days: int = FORECAST_DAYS, history_weeks: int = HISTORY_WEEKS
+    trips: DataFrame, span: tuple[dt.date, dt.date], days: int = FORECAST_DAYS
 ) -> DataFrame:
-    """Expected departures per station and hour for the ``days`` after the data ends.
+    """Expected departures per station for every hour of the ``days`` after the data ends.
 
-    The forecast for an hour is the station's mean departures in the same weekday and
-    hour over the last ``history_weeks`` weeks (weeks without departures count as zero).
-    Hours with no departures in that history are absent: their forecast is zero.
+    ``span`` is the data's first and last day; trips outside it are left out. The forecast for an
+    hour is the station's mean departures in the same hour of all past weeks, where a week counts
+    half as much as one ``HALF_LIFE_WEEKS`` later. Hours that never had departures get zero.
     """
-    starts = with_times(trips, end=False).where(F.col("start").isNotNull())
-    hourly = starts.select("origin", F.date_trunc("hour", "start").alias("slot"))
-    # The last observed day is one scalar; it fixes the history window and the horizon.
-    last = hourly.agg(F.to_date(F.max("slot")).alias("d")).first()["d"]
-    if last is None:
-        return hourly.select(
-            "origin", F.col("slot").alias("forecast_hour"), F.lit(0.0).alias("expected_departures")
-        ).limit(0)
-    first_day = last - dt.timedelta(days=7 * history_weeks - 1)
-    recent = (
-        hourly.where(F.to_date("slot") >= F.lit(first_day.isoformat()).cast("date"))
-        .groupBy("origin", F.dayofweek("slot").alias("weekday"), F.hour("slot").alias("hour"))
-        .agg((F.count(F.lit(1)) / F.lit(float(history_weeks))).alias("expected_departures"))
-        .withColumn("last_day", F.lit(last))
+    first, last = span
+    begin = F.to_timestamp(F.lit(last + dt.timedelta(days=1)))
+    past_hours = 24 * ((last - first).days + 1)
+    starts = with_times(trips, end=False)
+    ago = F.timestamp_diff("HOUR", F.date_trunc("hour", "start"), begin)
+    decay = 0.5 ** (1 / HALF_LIFE_WEEKS)
+    # An hour `ago` hours back falls on the same hour of the week as hour `slot` of the forecast.
+    slots = (
+        starts.select("origin", ago.alias("ago"))
+        .where(F.col("ago").between(1, past_hours))
+        .groupBy("origin", F.pmod(-F.col("ago"), F.lit(WEEK_HOURS)).alias("slot"))
+        .agg(F.sum(F.pow(F.lit(decay), F.floor((F.col("ago") - 1) / WEEK_HOURS))).alias("weighted"))
     )
-    # Next date after the last observed day falling on that weekday (1 = Sunday).
-    offset = F.pmod(F.col("weekday") - F.dayofweek("last_day") - 1, F.lit(7)) + 1
-    day = F.date_add("last_day", offset.cast("int"))
-    hour_ts = F.timestamp_add("HOUR", F.col("hour"), F.to_timestamp(day))
-    return recent.where(offset <= days).select(
-        "origin", hour_ts.alias("forecast_hour"), "expected_departures"
+    # At most one entry for each hour of the week.
+    stations = slots.groupBy("origin").agg(
+        F.map_from_entries(F.collect_list(F.struct("slot", "weighted"))).alias("weights")
+    )
+    hours = stations.select("origin", "weights", F.explode(F.sequence(F.lit(0), F.lit(24 * days - 1))).alias("hour"))
+    slot = F.pmod("hour", F.lit(WEEK_HOURS)).cast("long")
+    weeks = F.greatest(F.floor((slot + past_hours) / WEEK_HOURS), F.lit(1))
+    total = (1 - F.pow(F.lit(decay), weeks)) / (1 - decay)
+    expected = F.coalesce(F.try_element_at("weights", slot), F.lit(0.0)) / total
+    return hours.select(
+        "origin",
+        F.timestamp_add("HOUR", F.col("hour"), begin).alias("forecast_hour"),
+        expected.alias("expected_departures"),
     )
 
 
 def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand_forecast(load_unique_trips(spark, data_dir, ["origin"]))
+    """Departures to expect per station and hour in the coming week, to plan bikes."""
+    trips = load_unique_trips(spark, data_dir, ["origin"])
+    span = trip_days(read_table(spark, data_dir, "trip_record"))
+    return demand_forecast(trips, span or (dt.date.min, dt.date.min))

@@ -21,7 +21,7 @@ from spokewise.session import use_utc
 from spokewise.sources.lines import bind_fields, cut_fields
 from spokewise.sources.store import TableStore
 from spokewise.sources.tables import LINE_ORDER, RIDER_FIELDS, TRIP_FIELDS, TRIP_KEY, read_table
-from spokewise.streaming.sinks import read_batches, write_batch
+from spokewise.streaming.sinks import read_batches_or_empty, write_batch
 
 
 def new_keyed_rows(
@@ -142,48 +142,53 @@ STAGED_SCHEMA = (
 )
 
 
+FINISHED_SCHEMA = "src_file string, batch_id bigint"
+#: File names that one round takes; the driver holds no more of them at a time.
+FILES_PER_BATCH = 1000
+
+
 def load_trip_files_resumable(
     store: TableStore,
     trip_record: DataFrame,
     trip_lines: DataFrame,
-    files_per_batch: int = 8,
+    files_per_batch: int = FILES_PER_BATCH,
     max_batches: int | None = None,
 ) -> bool:
-    """Load trip files a few at a time so a stopped load can resume.
-
-    Each round takes up to ``files_per_batch`` not-yet-staged files (by name), reduces
-    their lines to the first line per key and commits them as one staged batch. A file
-    offered again after it was staged is skipped. Once no offered file is pending, the
-    staged lines are merged with the stored trips exactly as :func:`merge_trip_lines` does
-    and published as the trip table; until then the table is not touched. ``max_batches``
-    bounds the rounds of this call. Returns True when the table was published.
+    """Load trip files a batch at a time so a stopped load can resume.
+
+    Each round takes up to ``files_per_batch`` unfinished files (by name), stages the first
+    line per key of their lines, and then lists the files as finished, also those without any
+    line to load. Finished files offered again are skipped, and staged lines count only once
+    their file is listed, so a stop between the two steps has no effect. Once no offered file is
+    pending, the staged lines are merged with the stored trips exactly as
+    :func:`merge_trip_lines` does and published as the trip table; until then the table is not
+    touched. ``max_batches`` bounds the rounds of this call. Returns True when the table was
+    published.
     """
     spark = trip_lines.sparkSession
-    staging = f"{store.root}/_staging/trip_lines"
+    staging, listing = f"{store.root}/_staging/trip_lines", f"{store.root}/_staging/trip_files"
     offered = trip_lines.select("src_file").distinct()
     rounds = 0
     while True:
-        staged = read_batches(spark, staging, STAGED_SCHEMA)
-        pending = offered
-        if staged is not None:
-            pending = offered.join(staged.select("src_file").distinct(), "src_file", "left_anti")
+        finished = read_batches_or_empty(spark, listing, FINISHED_SCHEMA)
+        pending = offered.join(finished, "src_file", "left_anti")
         chosen = [r[0] for r in pending.orderBy("src_file").limit(files_per_batch).collect()]
         if not chosen:
             break
         if max_batches is not None and rounds >= max_batches:
             return False
-        next_id = 0 if staged is None else (staged.agg(F.max("batch_id")).first()[0] + 1)
+        last = finished.agg(F.max("batch_id")).first()[0]
+        batch_id = 0 if last is None else last + 1
         lines = trip_lines.where(F.col("src_file").isin(chosen))
-        firsts = new_keyed_rows(lines, TRIP_FIELDS, TRIP_KEY, None)
-        write_batch(firsts, staging, next_id)
+        write_batch(new_keyed_rows(lines, TRIP_FIELDS, TRIP_KEY, None), staging, batch_id)
+        write_batch(spark.createDataFrame([(name,) for name in chosen], "src_file string"), listing, batch_id)
         rounds += 1
-    staged = read_batches(spark, staging, STAGED_SCHEMA)
+    staged = read_batches_or_empty(spark, staging, STAGED_SCHEMA).join(finished, "src_file", "left_semi")
     # As in merge_keyed: one aggregation, stored rows first, then staged first lines.
     rows = cut_fields(trip_record, TRIP_FIELDS).select(
         *TRIP_FIELDS, F.lit(False).alias("__new"), *LINE_ORDER
     )
-    if staged is not None:
-        rows = rows.unionByName(staged.select(*TRIP_FIELDS, F.lit(True).alias("__new"), *LINE_ORDER))
+    rows = rows.unionByName(staged.select(*TRIP_FIELDS, F.lit(True).alias("__new"), *LINE_ORDER))
     others = [c for c in TRIP_FIELDS if c not in TRIP_KEY]
     merged = first_per_key(rows, TRIP_KEY, ["__new", *LINE_ORDER], others).select(*TRIP_FIELDS)
     store.create("record", TRIP_TABLE_SCHEMA, TRIP_KEY)

@@ -8,6 +8,8 @@ window over those few rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from spokewise.operators.intervals import overlap_summary
 from spokewise.operators.keyed import first_per_key
 from spokewise.operators.updates import add_columns, update_from
 from spokewise.plans.fares import charge_trips_narrow
-from spokewise.plans.trips import FARED_TRIPS_SQL, TIMED_TRIPS_SQL, load_unique_trips, with_times
+from spokewise.plans.trips import FARED_TRIPS_SQL, TIMED_TRIPS_SQL, load_unique_trips, trip_days, with_times
 from spokewise.session import use_utc
 from spokewise.sources.store import TableStore
 from spokewise.sources.tables import LINE_ORDER, RIDER_FIELDS, read_table
@@ -245,33 +247,25 @@ def work_location(spark: SparkSession, data_dir: str) -> DataFrame:
 CHURN_DAYS = 30
 
 
-def lapsed_riders(trips: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
-    """Riders whose last readable trip start lies at least ``days`` days before the last
-    trip start in the data, with that day, their trips and the days since.
+def lapsed_riders(trips: DataFrame, last_day: dt.date | None, days: int = CHURN_DAYS) -> DataFrame:
+    """Riders whose last readable trip start lies at least ``days`` days before ``last_day``,
+    the data's last day, with that day, their trips and the days since.
 
-    One aggregation per rider; the data's last start is a single value from one more
-    aggregation, so no rider's trips are ranked or collected.
+    Trips that start after ``last_day`` have a wrong date and are left out. One aggregation per
+    rider; no rider's trips are ranked or collected.
     """
-    starts = with_times(trips, end=False).where(F.col("start").isNotNull())
-    per_rider = starts.groupBy("uid").agg(
-        F.max("start").alias("last_start"), F.count(F.lit(1)).alias("trips")
-    )
-    data_end = starts.agg(F.max("start")).first()[0]
-    if data_end is None:
-        return per_rider.select(
-            "uid", F.to_date("last_start").alias("last_day"), "trips",
-            F.lit(None).cast("int").alias("days_since"),
-        )
-    end_day = F.to_date(F.lit(data_end.strftime("%Y-%m-%d")))
-    since = F.datediff(end_day, F.to_date("last_start"))
-    return per_rider.where(since >= days).select(
-        "uid", F.to_date("last_start").alias("last_day"), "trips", since.alias("days_since")
+    end_day = F.lit(last_day).cast("date")
+    starts = with_times(trips, end=False).select("uid", F.to_date("start").alias("day"))
+    per_rider = starts.where(F.col("day") <= end_day).groupBy("uid").agg(
+        F.max("day").alias("last_day"), F.count(F.lit(1)).alias("trips")
     )
+    return per_rider.withColumn("days_since", F.datediff(end_day, "last_day")).where(F.col("days_since") >= days)
 
 
 def rider_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Riders gone quiet for a month or more, for win-back offers."""
-    return lapsed_riders(load_unique_trips(spark, data_dir, []))
+    days = trip_days(read_table(spark, data_dir, "trip_record"))
+    return lapsed_riders(load_unique_trips(spark, data_dir, []), days and days[1])
 
 
 # -- Reference SQL (DuckDB) -------------------------------------------------------------
@@ -343,7 +337,8 @@ FROM m JOIN f USING (uid) GROUP BY month
 """
 
 RIDER_CHURN_SQL = f"""
-WITH t AS (SELECT uid, st FROM ({TIMED_TRIPS_SQL}) WHERE st IS NOT NULL),
+WITH f AS (SELECT max(regexp_extract(src_file, '([0-9]{{8}})\\.txt$', 1)) AS newest FROM trip_record),
+t AS (SELECT uid, st FROM ({TIMED_TRIPS_SQL}), f WHERE strftime(st, '%Y%m%d') <= newest),
 e AS (SELECT CAST(max(st) AS DATE) AS end_day FROM t),
 r AS (SELECT uid, CAST(max(st) AS DATE) AS last_day, count(*) AS trips FROM t GROUP BY uid)
 SELECT r.uid, r.last_day, r.trips, CAST(date_diff('day', r.last_day, e.end_day) AS INTEGER) AS days_since

@@ -8,6 +8,7 @@ once here, so every query shares one parsing of them.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ from spokewise.operators.keyed import first_per_key
 from spokewise.session import use_utc
 from spokewise.sources.tables import LINE_ORDER, TRIP_FIELDS, TRIP_KEY, read_table
 
+#: The day in a daily file's name.
+FILE_DAY = r"([0-9]{8})\.txt$"
+
 
 def unique_trips(trip_record: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per trip key: its first line by (src_file, line_no).
@@ -31,6 +35,21 @@ def unique_trips(trip_record: DataFrame, columns: Sequence[str] | None = None) -
     return firsts.select(*TRIP_KEY, *carried)
 
 
+def trip_days(trip_record: DataFrame) -> tuple[dt.date, dt.date] | None:
+    """First and last day on which trips start, or None without readable starts.
+
+    Files carry the day they were written in their names. A start later than the last of them is
+    a wrong date and does not count. Repeated lines change nothing, so none are removed.
+    """
+    written = F.try_to_timestamp(F.regexp_extract("src_file", FILE_DAY, 1), F.lit("yyyyMMdd"))
+    newest = trip_record.agg(F.to_date(F.max(written))).first()[0]
+    days = trip_record.select(F.to_date(parse_trip_time("start_t")).alias("day"))
+    if newest is not None:
+        days = days.where(F.col("day") <= F.lit(newest))
+    first, last = days.agg(F.min("day"), F.max("day")).first()
+    return None if last is None else (first, last)
+
+
 def with_times(trips: DataFrame, start: bool = True, end: bool = True) -> DataFrame:
     """Add ``start``/``end`` timestamps read from the text times (null when unreadable)."""
     if start:

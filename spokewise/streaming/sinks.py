@@ -36,7 +36,8 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
 
 
 def read_batches_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    found = read_batches(spark, path)
+    """All committed batches under ``path``; no rows before the first commit."""
+    found = read_batches(spark, path, schema)
     if found is None:
         return spark.createDataFrame([], schema)
     return found

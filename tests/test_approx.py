@@ -159,9 +159,10 @@ def test_rider_groups_are_closed(spark, sf001):
 
 def test_demand_forecast_covers_next_week(spark, sf001):
     rows = forecasting.station_demand_forecast(spark, sf001).collect()
-    assert rows and all(r["expected_departures"] > 0 for r in rows)
+    assert rows and all(r["expected_departures"] >= 0 for r in rows)
     hours = sorted({r["forecast_hour"] for r in rows})
-    assert (hours[-1] - hours[0]).days < 7
+    assert len(hours) == 7 * 24 and (hours[-1] - hours[0]).days < 7
+    assert len(rows) == len(hours) * len({r["origin"] for r in rows})
 
 
 def test_station_pagerank_matches_exact_solve(spark, sf001):
@@ -199,9 +200,10 @@ def test_demand_forecast_beats_a_flat_rate_on_the_next_week(spark, sf001):
     cutoff = dt.datetime(2021, 6, 10)
     trips = with_times(unique_trips(read_table(spark, sf001, "trip_record"), ["origin"]), end=False)
     past = trips.where(F.col("start") < F.lit(cutoff))
+    first = past.agg(F.to_date(F.min("start"))).first()[0]
     forecast = {
         (r["origin"], r["forecast_hour"]): r["expected_departures"]
-        for r in forecasting.demand_forecast(past.drop("start")).collect()
+        for r in forecasting.demand_forecast(past.drop("start"), (first, cutoff.date() - dt.timedelta(days=1))).collect()
     }
     horizon = cutoff + dt.timedelta(days=7)
     actual = {}

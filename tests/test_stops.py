@@ -5,8 +5,19 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from spokewise.functions.money import read_money
-from spokewise.plans.trips import unique_trips
+from spokewise.plans.forecasting import demand_forecast
+from spokewise.plans.ingest import load_trip_files_resumable
+from spokewise.plans.riders import lapsed_riders
+from spokewise.plans.trips import trip_days, unique_trips
 from spokewise.sources.store import MARKER, TableStore
+from spokewise.streaming.trips import (
+    TRIP_ROW_SCHEMA,
+    batch_writer,
+    bikes_view,
+    departures_view,
+    fares_view,
+    homes_view,
+)
 
 
 def test_marker_cut_short_loses_no_row(spark: SparkSession) -> None:
@@ -31,3 +42,47 @@ def test_no_extra_columns_means_the_key_alone(spark: SparkSession) -> None:
     names = "bid string, uid string, origin string, start_t string, dest string, end_t string, src_file string, line_no long"
     trips = spark.createDataFrame(rows, names)
     assert unique_trips(trips, []).columns == ["bid", "uid", "start_t"]
+
+
+def test_files_without_lines_to_load_end_the_load(spark: SparkSession) -> None:
+    trips = spark.createDataFrame([], TRIP_ROW_SCHEMA)
+    lines = [("a.txt", 1, ""), ("b.txt", 1, "b1;u1;A;2021/04/01-18:00:00;H;2021/04/01-18:20:00"), ("c.txt", 1, "\r")]
+    lines = spark.createDataFrame(lines, "src_file string, line_no long, line string")
+    store = TableStore.fresh(spark, "blank-files")
+    ends = [load_trip_files_resumable(store, trips, lines, 1, max_batches=1) for _ in range(3)]
+    assert ends == [False, False, True]
+    assert [row.bid for row in store.read("record").collect()] == ["b1"]
+
+
+def test_empty_batches_change_nothing(spark: SparkSession, tmp_path) -> None:
+    rows = [
+        ("b1", "u1", "A", "2021/04/01-18:00:00", "H", "2021/04/01-18:20:00", "f1.txt", 1),
+        ("b1", "u1", "A", "2021/04/01-18:00:00", "K", "2021/04/01-18:20:00", "f2.txt", 1),
+        ("b2", "u1", "B", "2021/04/02-09:00:00", "M", "2021/04/02-09:20:00", "f2.txt", 2),
+    ]
+    write = batch_writer(str(tmp_path))
+    for batch_id, batch in enumerate([[], rows[:1], [], rows[1:], []]):
+        write(spark.createDataFrame(batch, TRIP_ROW_SCHEMA), batch_id)
+        if batch_id == 0:
+            for view in (fares_view, homes_view, departures_view, bikes_view):
+                assert view(spark, str(tmp_path)).count() == 0
+    assert fares_view(spark, str(tmp_path)).count() == 2
+    assert [(r.uid, r.location, r.evening_trips) for r in homes_view(spark, str(tmp_path)).collect()] == [("u1", "H", 1)]
+    assert {(r.bid, r.last_dest) for r in bikes_view(spark, str(tmp_path)).collect()} == {("b1", "H"), ("b2", "M")}
+
+
+def test_a_date_far_ahead_does_not_move_the_last_day(spark: SparkSession) -> None:
+    def trip(uid: str, day: str, file_day: str) -> tuple:
+        return ("b1", uid, "A", f"{day}-08:00:00", "H", f"{day}-08:20:00", f"record_{file_day}.txt", 1)
+
+    usual = [trip("u1", "2021/04/01", "20210401"), trip("u2", "2021/05/20", "20210520")]
+    results = []
+    for rows in (usual, [*usual, trip("u3", "2099/01/01", "20210519")]):
+        record = spark.createDataFrame(rows, TRIP_ROW_SCHEMA)
+        span = trip_days(record)
+        lapsed = lapsed_riders(unique_trips(record, []), span[1]).collect()
+        forecast = demand_forecast(unique_trips(record, ["origin"]), span).orderBy("forecast_hour").collect()
+        results.append((lapsed, forecast))
+    assert results[0] == results[1]
+    assert [(r.uid, r.days_since) for r in results[0][0]] == [("u1", 49)]
+    assert len(results[0][1]) == 168

@@ -106,7 +106,8 @@ class PairWeights(dict):
     def __missing__(self, pair: tuple[str, str]) -> bool:
         if len(self) >= CACHE_SIZE:
             self.clear()
-        fits = self[pair] = self.merged(pair[0] + pair[1]) == list(pair)
+        joint = pair[0] + pair[1]
+        fits = self[pair] = joint not in self.scores and self.merged(joint) == list(pair)
         return fits
 
 

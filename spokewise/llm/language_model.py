@@ -1,9 +1,10 @@
 """Language-model scoring: a hidden Markov model over words, trained by Baum-Welch in Spark.
 
-The states stand for kinds of running text, such as a language or a register. Common words and
-the end of a text are symbols of their own; all other words share one symbol, below which a word
-is as likely as its count in the corpus says. That makes a proper distribution over all texts,
-unknown words included. Each round of training adds up the expected counts of every training
+The states stand for kinds of running text, such as a language or a register. Every word of the
+broadcast table and the end of a text are symbols of their own. Words past the table's bound share
+a symbol with those of a like ending, below which a word is as likely as its count in the corpus
+says; so each word tells something about its state. That makes a proper distribution over all
+texts, unknown words included. Each round of training adds up the expected counts of every training
 text's windows across partitions; the scaled forward recursion then runs over each whole text
 and gives its exact likelihood.
 
@@ -25,38 +26,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.llm.rows import most_frequent
-from spokewise.llm.words import hash_words
+from spokewise.llm.words import SPACES, hash_words, mix, text_bytes
 from spokewise.session import checkpoint_dir
 
 STATES = 8
 ROUNDS = 4
-#: Words with symbols of their own, at most; the end of a text and all other words add two.
-SYMBOLS = 16_000
-#: Words whose counts are broadcast, at most.
+#: Words whose counts and emissions are broadcast, at most.
 TABLE = 500_000
+#: Symbols of all other words, by their ending. Symbol 0 is the end of a text, these come next.
+ENDINGS = 1024
 #: Training sequences are windows of so many tokens; scoring takes whole texts.
 WINDOW = 512
 #: States times steps kept at once while training.
 CELLS = 1 << 18
+#: Symbols whose expected counts travel in one row.
+SPAN = 1 << 13
 SMOOTH = 0.5
 END = np.int64(0)
 
 
 class WordTable(NamedTuple):
-    """Counts of common words by ascending hash, and each one's symbol (0: the shared one)."""
+    """Counts of END and the common words by ascending hash, each one's symbol, and their number."""
 
     words: np.ndarray
     counts: np.ndarray
     symbols: np.ndarray
     size: int
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count and symbol of each hash; count 0 for words that the table lacks."""
-        place = np.minimum(np.searchsorted(self.words, hashes), max(0, len(self.words) - 1))
-        if not len(self.words):
-            return np.zeros(len(hashes), dtype=np.int64), np.zeros(len(hashes), dtype=np.uint16)
+    def find(self, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Count and symbol of each word; count 0 and the ending's symbol if the table lacks it."""
+        place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         known = self.words[place] == hashes
-        return np.where(known, self.counts[place], 0), np.where(known, self.symbols[place], 0)
+        return np.where(known, self.counts[place], 0), np.where(known, self.symbols[place], endings)
 
 
 class Hmm(NamedTuple):
@@ -67,36 +68,68 @@ class Hmm(NamedTuple):
     emits: np.ndarray
 
 
-def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of all texts, each followed by END, and where each text begins."""
+def ending_symbols(texts: pa.Array) -> np.ndarray:
+    """For every word, the symbol that it shares with words of the same last three bytes."""
+    data, offsets = text_bytes(texts)
+    inside = ~SPACES[data]
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= ~inside[:-1]
+    last[:-1] &= ~inside[1:]
+    filled = np.diff(offsets) > 0
+    heads, tails = offsets[:-1][filled], offsets[1:][filled] - 1
+    first[heads], last[tails] = inside[heads], inside[tails]
+    ends = np.flatnonzero(last)
+    lengths = ends - np.flatnonzero(first) + 1
+    codes = np.zeros(len(ends), dtype=np.uint64)
+    for k in range(3):
+        byte = data[np.maximum(ends - k, 0)].astype(np.uint64)
+        byte[(byte >= ord("A")) & (byte <= ord("Z"))] += np.uint64(32)
+        codes = codes * np.uint64(256) + np.where(k < lengths, byte, np.uint64(0))
+    return (mix(codes) % np.uint64(ENDINGS)).astype(np.int32) + 1
+
+
+def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes of all texts, each text followed by END, their endings' symbols, and where texts begin."""
     words = hash_words(texts, lower=True)
     ends = words.offsets[1:] + np.arange(len(texts))
     tokens = np.full(len(words.hashes) + len(texts), END)
+    endings = np.zeros(len(tokens), dtype=np.int32)
     rest = np.ones(len(tokens), dtype=bool)
     rest[ends] = False
     tokens[rest] = words.hashes.view(np.int64)
-    return tokens, np.append(0, ends + 1)
+    endings[rest] = ending_symbols(texts)
+    return tokens, endings, np.append(0, ends + 1)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """Count of every word hash and of END over the one column of texts."""
+    """Count and ending's symbol of every word hash and of END over the one column of texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.unique(tokens_of(batch.column(0))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["word", "n"])
+            tokens, endings, _ = tokens_of(batch.column(0))
+            words, places, n = np.unique(tokens, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (words, endings[places], n)], names=["word", "ending", "n"])
 
-    return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(count, "word long, ending int, n long")
+    return counted.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
 
 
-def common_words(counts: DataFrame, most: int = TABLE, symbols: int = SYMBOLS) -> WordTable:
-    """The most frequent words and which of them have symbols; END always has one."""
-    words, n = most_frequent(counts, most)
-    place = np.zeros(len(words), dtype=np.uint16)
-    top = np.lexsort((words, -n))[:symbols]
-    place[top] = np.arange(len(top)) + 2
-    place[words == END] = 1
-    return WordTable(words, n, place, int(place.max(initial=1)) + 1)
+def common_words(counts: DataFrame, most: int = TABLE) -> tuple[WordTable, np.ndarray]:
+    """END and the most frequent words, and each symbol's count with one more for every word.
+
+    A symbol of endings also counts one word that the corpus lacks.
+    """
+    ended = counts.where(F.col("word") == int(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    others = counts.where(F.col("word") != int(END))
+    words, n = most_frequent(others, most)
+    rest = others.where(F.col("n") < int(n.min())) if len(n) else others
+    shares = np.concatenate([[ended + 1.0], np.ones(ENDINGS), n + 1.0])
+    for row in rest.groupBy("ending").agg(F.sum(F.col("n") + 1).alias("n")).collect():
+        shares[row.ending] += row.n
+    place = np.searchsorted(words, END)
+    symbols = np.arange(len(words), dtype=np.int32) + ENDINGS + 1
+    table = WordTable(np.insert(words, place, END), np.insert(n, place, ended), np.insert(symbols, place, 0), len(shares))
+    return table, shares
 
 
 def forward(model: Hmm, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -157,25 +190,39 @@ def train_round(encoded: DataFrame, model: Hmm) -> Hmm:
         total = np.zeros((size + states + 1, states))
         for batch in batches:
             for row in batch.column(0):
-                symbols = np.frombuffer(row.as_buffer(), dtype=np.uint16)
-                texts = np.append(np.append(0, np.flatnonzero(symbols == 1) + 1), len(symbols))
+                symbols = np.frombuffer(row.as_buffer(), dtype=np.int32)
+                texts = np.append(np.append(0, np.flatnonzero(symbols == 0) + 1), len(symbols))
                 cuts = _windows(np.unique(texts))
                 for first in range(0, len(cuts) - 1, CELLS // WINDOW):
                     part = cuts[first : first + CELLS // WINDOW + 1]
-                    start, moves, emits = expected_counts(shared.value, symbols, part)
-                    total += np.vstack([emits, moves, start])
-        rows = np.flatnonzero(total.any(axis=1))
-        values = [pa.array(rows), *(pa.array(total[rows, k]) for k in range(states))]
-        yield pa.RecordBatch.from_arrays(values, names=["place", *(f"s{k}" for k in range(states))])
-
-    fields = ", ".join(f"s{k} double" for k in range(states))
-    summed = encoded.mapInArrow(gather, f"place long, {fields}").groupBy("place")
-    rows = summed.agg(*(F.sum(f"s{k}") for k in range(states))).collect()
+                    seen = np.zeros(size, dtype=bool)
+                    seen[symbols[part[0] : part[-1]]] = True
+                    used, places = np.flatnonzero(seen), np.cumsum(seen) - 1
+                    local = shared.value._replace(emits=shared.value.emits[used])
+                    start, moves, emits = expected_counts(local, places[symbols[part[0] : part[-1]]], part - part[0])
+                    total[used] += emits
+                    total[size:] += np.vstack([moves, start])
+        for first in range(0, len(total), SPAN):
+            part = total[first : first + SPAN]
+            rows = np.flatnonzero(part.any(axis=1)).astype(np.int32)
+            values = [first, rows.tobytes(), part[rows].astype(np.float32).tobytes()]
+            yield pa.RecordBatch.from_arrays([pa.array([value]) for value in values], names=["first", "places", "sums"])
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = np.zeros((SPAN, states))
+        for places, sums in zip(parts.column("places"), parts.column("sums"), strict=True):
+            total[np.frombuffer(places.as_buffer(), np.int32)] += np.frombuffer(sums.as_buffer(), np.float32).reshape(-1, states)
+        return pa.table({"first": parts.column("first")[:1], "sums": pa.array([total.tobytes()])})
+
+    gathered = encoded.mapInArrow(gather, "first long, places binary, sums binary").groupBy("first")
     total = np.zeros((size + states + 1, states))
-    for row in rows:
-        total[row.place] = row[1:]
+    for row in gathered.applyInArrow(add, "first long, sums binary").collect():
+        part = total[row[0] : row[0] + SPAN]
+        part += np.frombuffer(row.sums).reshape(-1, states)[: len(part)]
+    shared.destroy()
     share = total[:size].sum(axis=1, keepdims=True) + SMOOTH
-    emits = total[:size] + share / share.sum() * SMOOTH * size
+    unseen = (total[:size].sum(axis=0) + SMOOTH) / (total[:size].sum() + SMOOTH * states)
+    emits = total[:size] + share / share.sum() * SMOOTH * size + unseen
     moves, start = total[size:-1] + SMOOTH, total[-1] + SMOOTH
     return Hmm(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
 
@@ -189,50 +236,46 @@ def first_model(shares: np.ndarray, states: int = STATES) -> Hmm:
 
 
 def encode_symbols(texts: DataFrame, table: WordTable) -> DataFrame:
-    """The texts of each batch as one run of 16-bit symbols, in which 1 ends a text."""
+    """The texts of each batch as one run of 32-bit symbols, in which 0 ends a text."""
     shared = texts.sparkSession.sparkContext.broadcast(table)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            symbols = shared.value.find(tokens_of(batch.column(0))[0])[1].astype(np.uint16)
+            tokens, endings, _ = tokens_of(batch.column(0))
+            symbols = shared.value.find(tokens, endings)[1].astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array([symbols.tobytes()], pa.binary())], names=["symbols"])
 
     return texts.mapInArrow(encode, "symbols binary")
 
 
-def score_texts(docs: DataFrame, training: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, rounds: int = ROUNDS, most: int = TABLE) -> DataFrame:
     """Scores `docs` (doc_id, text) by a model of the texts in `training` (text).
 
-    Returns doc_id, n_tokens, n_known, train_tokens, base_score and score, in log10.
+    At most `most` words are broadcast. Returns doc_id, n_tokens, n_known, train_tokens, base_score and score, in log10.
     """
     checkpoint_dir(docs.sparkSession)
     counts = count_words(training.select(F.col("text").cast("string"))).checkpoint()
-    table = common_words(counts)
+    table, shares = common_words(counts, most)
     totals = counts.agg(F.count("*").alias("v"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
-    known = table.symbols > 0
-    others = (totals.n - int(table.counts[known].sum())) + (totals.v - int(known.sum())) + 1
-    shares = np.full(table.size, 1.0)
-    shares[table.symbols[known]] += table.counts[known]
-    shares[0] += others - 1
     model = first_model(shares / shares.sum())
     encoded = encode_symbols(training.select(F.col("text").cast("string")), table).checkpoint()
     for _ in range(rounds):
         model = train_round(encoded, model)
-    shared = docs.sparkSession.sparkContext.broadcast((table, model))
+    shared = docs.sparkSession.sparkContext.broadcast((table, model, np.log10(shares[: ENDINGS + 1])))
     fields = "n_tokens long, n_known long, base double, shared double, score double, rare array<long>"
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, hmm = shared.value
+        words, hmm, weights = shared.value
         for batch in batches:
-            tokens, offsets = tokens_of(batch.column(1))
-            n, symbols = words.find(tokens)
+            tokens, endings, offsets = tokens_of(batch.column(1))
+            n, symbols = words.find(tokens, endings)
             logs = np.log10(n + 1.0)
             rare = np.flatnonzero(n == 0)
             sums = [
                 np.diff(offsets),
                 np.add.reduceat((n > 0).astype(np.int64), offsets[:-1]),
                 np.add.reduceat(logs, offsets[:-1]),
-                np.add.reduceat(np.where(symbols == 0, logs - np.log10(others), 0.0), offsets[:-1]),
+                np.add.reduceat(np.where((symbols > 0) & (symbols <= ENDINGS), -weights[endings], 0.0), offsets[:-1]),
                 forward(hmm, symbols, offsets) / np.log(10),
             ] if len(batch) else [np.zeros(0, dtype=t) for t in (int, int, float, float, float)]
             lists = pa.ListArray.from_arrays(np.searchsorted(rare, offsets).astype(np.int32), tokens[rare])

@@ -1,7 +1,7 @@
 """Personal data: surrogates that keep an entity's type, format and identity.
 
-Emails, phone numbers, card numbers, IP addresses and names after a title are found by one
-pattern. Each distinct entity gets one surrogate, drawn from a keyed hash: digits stay digits,
+Emails, phone numbers, card and account numbers, national ids, IP addresses and names after a
+title are found by one pattern; a name found so is also found without its title in the same text. Each distinct entity gets one surrogate, drawn from a keyed hash: digits stay digits,
 vowels stay vowels, case, script and length stay, card numbers keep a valid check digit, and a
 name keeps the title that tells its gender. Entities that differ only in format, such as a phone
 number with and without spaces, share one surrogate and each keeps its own format.
@@ -23,10 +23,20 @@ from spokewise.session import checkpoint_dir
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
 CARD = r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)"
+IBAN = r"(?<!\w)[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{0,2}\d)?)(?!\w)"
+#: Of the United States, the United Kingdom, Spain and Italy; ids of 13 digits or more look like cards.
+NATIONAL_ID = (
+    r"(?<![\w-])(?:\d{3}-\d{2}-\d{4}|[A-Z]{2} ?\d{2} ?\d{2} ?\d{2} ?[A-D]|(?:\d|[XYZ])\d{7}-?[A-Z]"
+    r"|[A-Z]{6}\d{2}[A-Z]\d{2}[A-Z]\d{3}[A-Z])(?![\w-])"
+)
+#: Without separators, or in pairs of digits.
+PLAIN_PHONE = (
+    r"(?<!\w)(?:\+\d{8,15}|0\d{9,10}|(?:\+\d{1,3}[ .-]?(?:\(0\) ?)?\d{1,2}|0\d)(?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}))(?!\w)"
+)
 PHONE = r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?!\w)"
 TITLE = r"\b(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora)\b\.? "
 NAME = TITLE + r"\p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?"
-ENTITY = "|".join((EMAIL, ADDRESS, CARD, PHONE, NAME))
+ENTITY = "|".join((EMAIL, ADDRESS, IBAN, CARD, NATIONAL_ID, PLAIN_PHONE, PHONE, NAME))
 
 #: Each character is replaced by one of its own class.
 CLASSES = ("aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "0123456789", "àáâäèéêëìíîïòóôöùúûü")
@@ -36,8 +46,10 @@ def _kind(entity: Column) -> Column:
     digits = F.length(F.regexp_replace(entity, r"\D", ""))
     return (
         F.when(entity.contains("@"), "email")
-        .when(entity.rlike(f"^{TITLE}"), "name")
+        .when(entity.rlike(rf"^(?:{TITLE}|\p{{L}}+(?: \p{{L}}+)?$)"), "name")
         .when(entity.rlike(rf"^{ADDRESS}$"), "address")
+        .when(entity.rlike(f"^(?:{IBAN})$"), "iban")
+        .when(entity.rlike(f"^(?:{NATIONAL_ID})$"), "id")
         .when((digits >= 13) & ~entity.startswith("+"), "card")
         .otherwise("phone")
     )
@@ -49,7 +61,7 @@ def _identity(entity: Column, kind: Column) -> Column:
         F.when(kind == "email", F.lower(entity))
         .when(kind == "name", F.regexp_replace(entity, f"^{TITLE}", ""))
         .when(kind == "address", entity)
-        .otherwise(F.regexp_replace(entity, r"\D", ""))
+        .otherwise(F.regexp_replace(entity, r"[^0-9A-Z]", ""))
     )
 
 
@@ -79,6 +91,18 @@ def _with_check_digit(digits: Column) -> Column:
     return F.concat(F.reverse(body), ((10 - total % 10) % 10).cast("string"))
 
 
+def _with_check_number(account: Column, country: Column) -> Column:
+    """An account number of this country, with the two digits that make it valid."""
+    body = F.substr(account, F.lit(5))
+
+    def add(rest: Column, char: Column) -> Column:
+        value = F.conv(char, 36, 10).cast("int")
+        return (rest * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+    rest = F.aggregate(F.split(F.concat(body, country, F.lit("00")), ""), F.lit(0), add)
+    return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), body)
+
+
 def _draw(kind: Column, identity: Column, key: str, attempt: int) -> Column:
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, identity, F.lit(str(attempt))), 256)
     octets = [(F.conv(F.substr(digest, F.lit(k), F.lit(2)), 16, 10).cast("int") % 254 + 1) for k in (1, 3, 5, 7)]
@@ -90,6 +114,7 @@ def _draw(kind: Column, identity: Column, key: str, attempt: int) -> Column:
         F.when(kind == "email", F.concat(F.substr(longer, F.lit(1), F.lit(attempt)), _disguised(user, digest), ending))
         .when(kind == "address", F.concat_ws(".", *octets))
         .when(kind == "card", _with_check_digit(disguised))
+        .when(kind == "iban", _with_check_number(disguised, F.substr(identity, F.lit(1), F.lit(2))))
         .when(kind == "name", F.concat(disguised, longer))
         .otherwise(disguised)
     )
@@ -117,12 +142,12 @@ def _formatted(entity: Column, kind: Column, surrogate: Column) -> Column:
     """The surrogate in the format of one occurrence."""
 
     def fill(char: Column, place: Column) -> Column:
-        before = F.length(F.regexp_replace(F.substr(entity, F.lit(1), place + 1), r"\D", ""))
-        return F.when(char.rlike(r"\d"), F.substr(surrogate, before, F.lit(1))).otherwise(char)
+        before = F.length(F.regexp_replace(F.substr(entity, F.lit(1), place + 1), r"[^0-9A-Z]", ""))
+        return F.when(char.rlike(r"[0-9A-Z]"), F.substr(surrogate, before, F.lit(1))).otherwise(char)
 
     return (
         F.when(kind == "name", F.concat(F.regexp_extract(entity, f"^{TITLE}", 0), surrogate))
-        .when(kind.isin("card", "phone"), F.array_join(F.transform(F.split(entity, ""), fill), ""))
+        .when(kind.isin("card", "phone", "iban", "id"), F.array_join(F.transform(F.split(entity, ""), fill), ""))
         .otherwise(surrogate)
     )
 
@@ -133,14 +158,21 @@ def replace_private(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), F.col(text).cast("string").alias("text"))
     found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     holds = F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))
-    marked = rows.where(holds).select(F.monotonically_increasing_id().alias("id"), "row", "text").checkpoint()
-    places = marked.select("id", F.posexplode(found).alias("place", "entity"))
+    titled = F.filter(found, lambda entity: entity.rlike(f"^{TITLE}"))
+    names = F.array_distinct(F.transform(titled, lambda entity: F.regexp_replace(entity, f"^{TITLE}", "")))
+    longest = F.reverse(F.array_sort(names))
+    untitled = F.concat(F.lit(rf"{ENTITY}|(?<!\p{{L}})(?:"), F.array_join(longest, "|"), F.lit(r")(?!\p{L})"))
+    pattern = F.when(F.size(names) > 0, untitled).otherwise(ENTITY)
+    marked = rows.where(holds).select(F.monotonically_increasing_id().alias("id"), "row", "text", pattern.alias("pattern"))
+    marked = marked.checkpoint()
+    every = F.regexp_extract_all("text", F.col("pattern"), F.lit(0))
+    places = marked.select("id", F.posexplode(every).alias("place", "entity"))
     places = places.withColumn("kind", _kind(F.col("entity")))
     places = places.withColumn("identity", _identity(F.col("entity"), F.col("kind"))).checkpoint()
     given = places.join(surrogates(places, key), ["kind", "identity"])
     shown = _formatted(F.col("entity"), F.col("kind"), F.col("surrogate"))
     lists = given.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("place", shown.alias("shown")))).alias("new"))
-    between = F.split("text", ENTITY, -1)
+    between = F.split("text", F.col("pattern"), -1)
     joined = F.zip_with(between, F.col("new.shown"), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     changed = marked.join(lists, "id").select(
         "row", F.array_join(joined, "").alias("clean"), F.size("new").cast("long").alias("n_replaced")

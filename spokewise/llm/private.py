@@ -38,8 +38,22 @@ TITLE = r"\b(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora)\b\.?
 NAME = TITLE + r"\p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?"
 ENTITY = "|".join((EMAIL, ADDRESS, IBAN, CARD, NATIONAL_ID, PLAIN_PHONE, PHONE, NAME))
 
+_SMALL = (
+    "aeiou",
+    "bcdfghjklmnpqrstvwxyz",
+    "àáâäèéêëìíîïòóôöùúûü",
+    "ãåāăąæēėęěīįıōőøœūůűųýÿ",
+    "çćčďđðģğķļľłńňñņŕřśšşșťţțþźżž",
+    "аеёиоуыэюяіїє",
+    "бвгґджзйклмнпрстфхцчшщўјљњћђџ",
+    "αεηιουωάέήίόύώ",
+    "βγδζθκλμνξπρστφχψ",
+    "".join(map(chr, range(0x561, 0x587))),
+)
 #: Each character is replaced by one of its own class.
-CLASSES = ("aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "0123456789", "àáâäèéêëìíîïòóôöùúûü")
+CLASSES = (*_SMALL, *(group.replace("ı", "").upper() for group in _SMALL), "0123456789")
+#: What replaces letters of no class.
+OTHERS = ((r"\p{Lu}", "BCDFGHJKLMNPQRSTVWXYZ"), (r"\p{L}", "bcdfghjklmnpqrstvwxyz"))
 
 
 def _kind(entity: Column) -> Column:
@@ -71,6 +85,9 @@ def _disguised(identity: Column, digest: Column) -> Column:
     def swap(char: Column, place: Column) -> Column:
         value = F.conv(F.substr(digest, place % 31 * 2 + 1, F.lit(3)), 16, 10).cast("int")
         swapped = char
+        for pattern, group in reversed(OTHERS):
+            drawn = F.substr(F.lit(group), value % len(group) + 1, F.lit(1))
+            swapped = F.when(char.rlike(pattern), drawn).otherwise(swapped)
         for group in CLASSES:
             drawn = F.substr(F.lit(group), value % len(group) + 1, F.lit(1))
             swapped = F.when(F.lit(group).contains(char), drawn).otherwise(swapped)
@@ -110,12 +127,13 @@ def _draw(kind: Column, identity: Column, key: str, attempt: int) -> Column:
     user = F.substr(identity, F.lit(1), F.length(identity) - F.length(ending))
     longer = F.substr(F.translate(digest, "0123456789", "aeiouaeiou"), F.lit(1), F.lit(attempt))
     disguised = _disguised(identity, digest)
+    grown = F.concat(identity, F.repeat(F.lower(F.substr(identity, F.lit(-1))), F.lit(attempt)))
     return (
         F.when(kind == "email", F.concat(F.substr(longer, F.lit(1), F.lit(attempt)), _disguised(user, digest), ending))
         .when(kind == "address", F.concat_ws(".", *octets))
         .when(kind == "card", _with_check_digit(disguised))
         .when(kind == "iban", _with_check_number(disguised, F.substr(identity, F.lit(1), F.lit(2))))
-        .when(kind == "name", F.concat(disguised, longer))
+        .when(kind == "name", _disguised(grown, digest))
         .otherwise(disguised)
     )
 
@@ -127,6 +145,7 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
     done, attempt = None, 0
     while True:
         drawn = pending.withColumn("surrogate", _draw(F.col("kind"), F.col("identity"), key, attempt))
+        drawn = drawn.where(~F.col("surrogate").contains(F.col("identity")))
         free = drawn.join(everyone, ["kind", "surrogate"], "left_anti")
         if done is not None:
             free = free.join(done.select("kind", "surrogate"), ["kind", "surrogate"], "left_anti")

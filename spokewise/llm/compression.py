@@ -1,8 +1,9 @@
 """Quality rules: compression bands next to plain counts of words, symbols and repeats.
 
 Repetitive text compresses far better than prose of its length and random characters far
-worse. Each text is compressed whole and in fixed chunks with zstandard; ratios outside the
-band of its length reject it. A long text with one bad passage is judged by how much of it
+worse. Each text is compressed whole and in fixed chunks with zstandard, shorter texts in smaller
+chunks; ratios outside the band of its length reject it. The last chunk ends with the text, so
+every byte is judged. A long text with one bad passage is judged by how much of it
 lies in bad chunks, so padding cannot hide junk and one odd table does not cost a book.
 
 Null and empty texts have no words and fail the word minimum. Repeated rows are judged
@@ -24,7 +25,8 @@ from spokewise.llm.words import SPACES, Words, hash_words, text_bytes, windows
 #: (bytes from, lowest ratio, highest ratio): short texts barely compress, as each must
 #: spell its alphabet out, and prose of any length stays well under the upper limits.
 BANDS = ((0, 0.0, 3.0), (256, 1.1, 3.0), (1024, 1.3, 4.0), (4096, 1.4, 5.0), (32768, 1.5, 6.0))
-CHUNK_BYTES = 4096
+#: A text is cut into the largest chunks that it fills.
+CHUNK_BYTES = (4096, 1024, 256)
 #: A text goes when more than this share of its chunks lies outside their band.
 BAD_CHUNK_SHARE = 0.3
 LEVEL = 3
@@ -50,10 +52,13 @@ def in_band(size: int, ratio: float) -> bool:
 
 
 def judge_compression(compressor: zstandard.ZstdCompressor, data: bytes) -> tuple[float, float]:
-    """Ratio of the whole text and the share of its full chunks outside their band."""
-    chunks = [data[i : i + CHUNK_BYTES] for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    bad = sum(not in_band(CHUNK_BYTES, _ratio(compressor, chunk)) for chunk in chunks)
-    return _ratio(compressor, data), bad / max(1, len(chunks))
+    """Ratio of the whole text and the share of its chunks outside their band."""
+    size = next((size for size in CHUNK_BYTES if len(data) >= size), None)
+    if size is None:
+        return _ratio(compressor, data), 0.0
+    starts = [*range(0, len(data) - size, size), len(data) - size]
+    bad = sum(not in_band(size, _ratio(compressor, data[i : i + size])) for i in starts)
+    return _ratio(compressor, data), bad / len(starts)
 
 
 def repeated_words(words: Words) -> np.ndarray:

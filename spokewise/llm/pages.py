@@ -28,15 +28,17 @@ SAMPLE = 200
 EPOCHS = 8
 
 INLINE = frozenset(
-    "a abbr b bdi bdo big br cite code em font i img kbd mark q s small span strong sub sup time u var wbr".split()
+    "a abbr b bdi bdo big br cite code em font i img kbd mark q s small span strong sub sup svg time u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Tags that mark an article, and those that never belong to one.
 MARKS = frozenset(("article", "main"))
 ASIDE = frozenset("nav header footer aside form menu dialog".split())
 
+#: Elements without text of the page, to their end; an svg that closes itself has no end tag.
 _TAGS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg(?!(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>)|textarea|title|select"
+    r"|button)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )

@@ -7,7 +7,8 @@ amid an article stays in and a lone sentence amid menus stays out; the Viterbi p
 
 It learns from labelled pages: a few built in, and a bounded sample of the given pages that mark
 their article themselves. Half of those hide the marking tags from the field, so that it also
-learns what articles look like elsewhere. Every whole page is read; null pages have no text.
+learns what articles look like elsewhere. The built-in ones are also read without their class and
+id words, for layouts whose words are new. Every whole page is read; null pages have no text.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.llm.layouts import LAYOUTS
 from spokewise.llm.rows import annotate
 
 #: Pages of the corpus that the field learns from, at most, and how often it sees each.
@@ -172,12 +174,14 @@ class Field(dict):
                 behind = [x / sum(behind) for x in behind]
 
 
-def train(pages: list[str]) -> Field:
+def train(pages: list[str], labelled: tuple[str, ...] = (*LABELLED, *LAYOUTS)) -> Field:
     """Learns from the built-in pages and from those of `pages` that mark their article."""
     lessons = []
-    for page in LABELLED:
+    for page in labelled:
         blocks = read_blocks(page)
-        lessons += [([b.features for b in blocks], [int(b.main) for b in blocks])] * max(1, len(pages) // 20)
+        unnamed = [[f for f in b.features if not f.startswith("named:")] for b in blocks]
+        for rows in ([b.features for b in blocks], unnamed):
+            lessons += [(rows, [int(b.main) for b in blocks])] * max(1, len(pages) // 20)
     hidden = {f"{kind}:{tag}" for kind in ("in", "tag") for tag in MARKS}
     for i, page in enumerate(pages):
         blocks = read_blocks(page)

@@ -1,16 +1,13 @@
-"""SentencePiece encoding and decoding by a weighted finite-state transducer.
+"""SentencePiece encoding and decoding by a search for the one path of pieces that merging gives.
 
-The model compiles into three transducers: the normaliser writes white space as a visible mark
-and puts one before the text; the lexicon reads characters and writes pieces; where no piece
-covers a character, byte arcs write its UTF-8 bytes. Composing them with a text gives an acyclic
-lattice of pieces over the text's positions, whose shortest path in the tropical semiring is
-the encoding.
+White space becomes a visible mark, one more mark goes before the text, and characters that no
+piece covers become their UTF-8 bytes.
 
-A BPE model prefers early merges instead of summing scores. Its weights therefore sit on pairs:
-a pair of adjacent pieces costs nothing if merging its joint text gives back that very pair, and
-infinity if not. A sequence is a text's BPE encoding exactly if all its neighbours fit, so one
-path has finite weight, and each position keeps one best arc. Pieces hold the mark only at their
-start, so the lattice falls apart at each mark and paths are remembered word by word.
+A BPE model prefers early merges instead of summing scores, so what counts is which pieces may be
+neighbours: those whose joint text, when merged, gives back that very pair. A sequence is a text's
+BPE encoding exactly if all its neighbours fit, and only one sequence does. Each position tries its
+longest piece first and goes back where none fits. Pieces hold the mark only at their start, so the
+text falls apart at each mark and paths are remembered word by word.
 
 Null texts encode like empty ones, to no pieces. Repeated rows are encoded each on its own.
 """
@@ -36,7 +33,7 @@ CACHE_SIZE = 400_000
 
 
 class Lexicon(NamedTuple):
-    """What a model file holds for the transducers; scores rank a BPE model's merges.
+    """What a model file holds for the search; scores rank a BPE model's merges.
 
     `longest` has the longest piece in the beginning of a piece, the whole included, and `shorter`
     the next shorter one.
@@ -124,7 +121,7 @@ class Transducer(dict):
             self.trie.add_word(piece)
 
     def shortest_path(self, word: str) -> tuple[int, ...]:
-        """Composes a word with the lexicon and finds the path of finite weight, depth first.
+        """Finds the one path of pieces whose neighbours all fit, depth first.
 
         Each position tries its longest piece first, or its character if no piece starts there.
         No position is reached twice: the pieces before it are the encoding of what they spell,

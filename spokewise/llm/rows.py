@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,3 +51,19 @@ def most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]
     words, n = (table.column(name).to_numpy().astype(np.int64) for name in ("word", "n"))
     order = np.argsort(words)
     return words[order], n[order]
+
+
+def number_rows(rows: DataFrame, name: str) -> DataFrame:
+    """Adds each row's place, from 0, in the table's own order.
+
+    `rows` must keep its partitions and their order when read again, as a checkpoint does. Only one
+    row for each partition is ever brought together.
+    """
+    marked = rows.withColumn("_row", F.monotonically_increasing_id())
+    part = F.shiftright("_row", 33)
+    sizes = marked.groupBy(part.alias("_part")).count()
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
+    placed = marked.join(F.broadcast(starts), part == F.col("_part"))
+    place = F.col("_start") + F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.withColumn(name, place).drop("_row", "_part", "_start")

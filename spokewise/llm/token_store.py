@@ -28,6 +28,7 @@ import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from spokewise.llm.memory import Remembered
 from spokewise.llm.words import text_bytes
 from spokewise.session import fresh_work_dir
 
@@ -48,7 +50,7 @@ SAMPLE_DOCUMENTS = 1000
 SAMPLE_BYTES = 8192
 DICTIONARY_BYTES = 65_536
 LEVEL = 3
-#: Words that a worker remembers before it starts afresh.
+#: Words in each generation of a worker's memory.
 CACHE_SIZE = 500_000
 #: Characters below this one look the same to every version of Unicode.
 SETTLED = "ɐ"
@@ -66,8 +68,8 @@ def _byte_letters() -> dict[int, str]:
     return {**{v: chr(v) for v in plain}, **{v: chr(256 + i) for i, v in enumerate(others)}}
 
 
-class WordEncoder(dict):
-    """Serialised ids of words, by the word's bytes; filled as words are met, bounded like a cache.
+class WordEncoder(Remembered):
+    """Serialised ids of words, by the word's bytes.
 
     For a vocabulary that drops white space, a text's ids are those of its words in a row. The
     library merges each word. Words of common letters are lower-cased and split here, which takes
@@ -75,32 +77,39 @@ class WordEncoder(dict):
     """
 
     def __init__(self, model: str, kind: str) -> None:
-        super().__init__()
-        self.kind = kind
+        super().__init__(CACHE_SIZE)
         self.tokenizer = Tokenizer.from_str(model)
         self.merge = self.tokenizer.model.tokenize
         split = json.loads(model)["pre_tokenizer"]["pretokenizers"][0]
         self.parts = regex.compile(split["pattern"]["Regex"]).findall
         self.letters = _byte_letters()
-        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def ids(self, word: str) -> list[int]:
-        if max(word) >= SETTLED or any(token in word for token in self.added):
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        spelled = (part.encode().decode("latin-1").translate(self.letters) for part in self.parts(word.lower()))
-        return [token.id for part in spelled for token in self.merge(part)]
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= CACHE_SIZE:
-            self.clear()
-        packed = self[word] = np.array(self.ids(word.decode()), dtype=self.kind).tobytes()
-        return packed
+        added = [regex.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.unusual = regex.compile("|".join([f"[{SETTLED}-\U0010ffff]", *added])).search
+        most = max(self.tokenizer.get_vocab(with_added_tokens=True).values())
+        self.packed = [np.array([i], dtype=kind).tobytes() for i in range(most + 1)]
+
+    def make(self, key: bytes) -> bytes:
+        word = key.decode()
+        if self.unusual(word):
+            return b"".join([self.packed[i] for i in self.tokenizer.encode(word, add_special_tokens=False).ids])
+        plain = word.lower()
+        parts = [plain] if plain.isalpha() else self.parts(plain)
+        if parts != [word]:
+            return b"".join([self[part.encode()] for part in parts])
+        spelled = word if word.isalpha() and word.isascii() else key.decode("latin-1").translate(self.letters)
+        return b"".join([self.packed[token.id] for token in self.merge(spelled)])
 
     def encode(self, text: bytes) -> bytes:
         """Serialised ids of a text, without the end."""
         return b"".join(map(self.__getitem__, text.split()))
 
 
+@lru_cache(maxsize=1)
+def word_encoder(model: str, kind: str) -> WordEncoder:
+    """The encoder that all tasks of a worker share, with the words that it has met."""
+    return WordEncoder(model, kind)
+
+
 def id_kind(model: str) -> str:
     """Unsigned little-endian integers wide enough for all ids, for a vocabulary of words.
 
@@ -140,7 +149,7 @@ def train_dictionary(docs: DataFrame, model: str, kind: str) -> bytes:
         return b""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordEncoder(model, kind)
+        words = word_encoder(model, kind)
         for batch in batches:
             samples = [words.encode(text)[:SAMPLE_BYTES] for text in _texts(batch.column(0))]
             yield pa.RecordBatch.from_arrays([pa.array(samples, type=pa.binary())], names=["ids"])
@@ -171,7 +180,7 @@ def write_store(docs: DataFrame, model: str, folder: str, doc_id: str = "doc_id"
     width = len(end)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordEncoder(model, kind)
+        words = word_encoder(model, kind)
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=shared)
         shard = TaskContext.get().partitionId()

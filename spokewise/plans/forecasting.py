@@ -1,47 +1,37 @@
-"""Learned estimates from past trips: trip durations and station demand.
+"""Learned estimates from past trips: trip durations, destinations and station demand.
 
-Both models are grouped statistics learned with Spark aggregations: the fitted model is a
-small table keyed by the features, and prediction is a join against it. They train and
-predict over any number of trips; only single rows of scores and medians reach the driver.
+The models are grouped statistics learned with Spark aggregations: a fitted model is small tables
+keyed by the features, and prediction is a join against them. They train and predict over any
+number of trips; only single medians and names reach the driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.times import elapsed_minutes
-from spokewise.plans.trips import load_unique_trips, trip_days, with_times
+from spokewise.plans.trips import load_unique_trips, trip_days, unique_trips, with_times
+from spokewise.session import use_utc
 from spokewise.sources.tables import read_table
 
 TRAIN_BEFORE = dt.datetime(2021, 6, 17)
 QUANTILE_ACCURACY = 1_000
-# The last VALIDATION_DAYS of the training span are held out to choose the feature level:
-# each level is fitted on the earlier trips and scored on the held-out ones, and the level
-# with the lowest mean absolute error is refitted on all training trips.
-VALIDATION_DAYS = 14
-# The global median counts as much as this many trips of a group, so small groups stay near it.
-GLOBAL_WEIGHT = 30
-# Standard errors by which a level's held-out gain over the global median must exceed zero.
-SIGNIFICANCE = 2.0
-
-# Candidate feature levels, from the least to the most specific; the empty level is the
-# global median and wins ties, so features are used only where they lower held-out error.
-DURATION_LEVELS: list[list[str]] = [
-    [],
-    ["hour"],
-    ["weekday"],
-    ["hour", "weekday"],
-    ["origin"],
-    ["dest"],
-    ["origin", "dest"],
-    ["origin", "hour"],
-    ["origin", "dest", "hour"],
-    ["origin", "dest", "hour", "weekday"],
-]
+#: What a trip's minutes are added up from, beside the median of all trips.
+DURATION_EFFECTS: dict[str, list[str]] = {
+    "from_origin": ["origin"],
+    "to_dest": ["dest"],
+    "at_hour": ["hour", "working_day"],
+}
+#: Times that every effect is fitted to what the others leave.
+DURATION_ROUNDS = 8
+
+#: What a destination is guessed from, the most telling context first; the last one is all trips.
+DESTINATION_CONTEXTS: list[list[str]] = [["uid", "part_of_day"], ["uid"], ["part_of_day"], []]
+#: Trips that a context needs before it counts.
+CONTEXT_TRIPS = 3
 
 FORECAST_DAYS = 7
 # After this many weeks a past departure counts half.
@@ -50,94 +40,98 @@ WEEK_HOURS = 7 * 24
 
 
 def duration_features(trips: DataFrame) -> DataFrame:
-    """Timed trips with ``minutes``, start ``hour`` and ``weekday`` (1 = Sunday)."""
+    """Timed trips with ``minutes``, start ``hour`` and whether it is a ``working_day``."""
     timed = with_times(trips).where(F.col("start").isNotNull() & F.col("end").isNotNull())
     return timed.select(
         "bid", "uid", "start_t", "origin", "dest", "start",
         F.hour("start").alias("hour"),
-        F.dayofweek("start").alias("weekday"),
+        F.dayofweek("start").between(2, 6).alias("working_day"),
         elapsed_minutes("start", "end").alias("minutes"),
     )
 
 
-def _median(col: str = "minutes") -> F.Column:
+def _median(col: F.Column | str = "minutes") -> F.Column:
     return F.percentile_approx(col, 0.5, QUANTILE_ACCURACY).cast("double")
 
 
-def _level_predictor(train: DataFrame, rows: DataFrame, level: list[str], i: int, overall: F.Column) -> tuple[DataFrame, F.Column]:
-    """Join ``rows`` to the level's group medians; the prediction column is their mean with
-    ``overall``, weighted by the group's training trips, and ``overall`` itself without any."""
-    if not level:
-        return rows, overall
-    stats = train.groupBy(*level).agg(
-        _median().alias(f"__median_{i}"), F.count(F.lit(1)).alias(f"__n_{i}")
-    )
-    joined = rows.join(stats, level, "left")
-    n = F.coalesce(f"__n_{i}", F.lit(0))
-    median = F.coalesce(f"__median_{i}", overall)
-    return joined, (n * median + GLOBAL_WEIGHT * overall) / (n + GLOBAL_WEIGHT)
-
-
-def choose_duration_level(
-    train: DataFrame, cutoff: dt.datetime, levels: list[list[str]] = DURATION_LEVELS,
-    validation_days: int = VALIDATION_DAYS,
-) -> list[str]:
-    """The feature level that clearly lowers held-out absolute error, or the global level.
-
-    Each level is fitted on the training trips before the held-out slice and scored on
-    the slice. A level qualifies only if its mean error is below the global median's by
-    more than ``SIGNIFICANCE`` standard errors of the paired per-trip differences, so a
-    level whose groups are mostly too small to matter cannot win on noise. Among
-    qualifying levels the lowest mean error wins. One Spark job scores every level; only
-    one row of statistics reaches the driver.
+def _before(day: dt.datetime) -> F.Column:
+    return F.col("start") < F.lit(day.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
+
+
+def fit_duration_effects(train: DataFrame, overall: float, rounds: int = DURATION_ROUNDS) -> dict[str, DataFrame]:
+    """Minutes that each origin, each destination and each hour adds to ``overall``.
+
+    In every round each effect becomes the median, for each of its levels, of what the other effects
+    leave of the trips' minutes. Medians keep forgotten bikes from counting. A level's table has one
+    row for each of its values.
     """
-    split = cutoff - dt.timedelta(days=validation_days)
-    split_ts = F.lit(split.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
-    fit = train.where(F.col("start") < split_ts)
-    held = train.where(F.col("start") >= split_ts)
-    overall = F.lit(fit.agg(_median()).first()[0]).cast("double")
-    base_error = F.abs(overall - F.col("minutes"))
-    scored = held
-    stats = []
-    for i, level in enumerate(levels):
-        if not level:
-            continue
-        scored, guess = _level_predictor(fit, scored, level, i, overall)
-        gain = base_error - F.abs(guess - F.col("minutes"))
-        stats += [F.avg(gain).alias(f"gain_{i}"), F.stddev_samp(gain).alias(f"sd_{i}")]
-    row = scored.agg(F.count(F.lit(1)).alias("n"), *stats).first()
-    n = row["n"] or 0
-    best, best_gain = [], 0.0
-    for i, level in enumerate(levels):
-        if not level or n < 2:
-            continue
-        g, sd = row[f"gain_{i}"], row[f"sd_{i}"]
-        if g is None or sd is None:
-            continue
-        if g > SIGNIFICANCE * sd / math.sqrt(n) and g > best_gain:
-            best, best_gain = level, g
-    return best
+    fitted = train.select("origin", "dest", "hour", "working_day", "minutes", *(F.lit(0.0).alias(e) for e in DURATION_EFFECTS))
+    for _ in range(rounds):
+        for effect, level in DURATION_EFFECTS.items():
+            others = sum((F.col(other) for other in DURATION_EFFECTS if other != effect), F.lit(overall))
+            medians = fitted.groupBy(*level).agg(_median(F.col("minutes") - others).alias(effect))
+            fitted = fitted.drop(effect).join(medians, level)
+        fitted = fitted.checkpoint()
+    return {e: fitted.groupBy(*level).agg(F.first(e).alias(e)) for e, level in DURATION_EFFECTS.items()}
 
 
-def duration_predictions(
-    trips: DataFrame, train_before: dt.datetime = TRAIN_BEFORE, level: list[str] | None = None
-) -> DataFrame:
-    """Every timed trip with ``predicted_minutes``: the median minutes of the training
-    trips sharing the chosen features, drawn towards that of all training trips."""
-    # Scored for every candidate level, fitted and predicted from: compute the narrow
-    # feature table once and cut its lineage.
-    features = duration_features(trips).checkpoint(eager=True)
-    cutoff = F.lit(train_before.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
-    train = features.where(F.col("start") < cutoff)
-    if level is None:
-        level = choose_duration_level(train, train_before)
-    overall = F.lit(train.agg(_median()).first()[0]).cast("double")
-    predicted, guess = _level_predictor(train, features, level, 0, overall)
-    return predicted.select("bid", "uid", "start_t", guess.alias("predicted_minutes"))
+def duration_predictions(trips: DataFrame, train_before: dt.datetime = TRAIN_BEFORE) -> DataFrame:
+    """Every timed trip with ``predicted_minutes``, learned from the trips before ``train_before``.
+
+    An origin, destination or hour that training never saw adds nothing.
+    """
+    features = duration_features(trips).checkpoint()
+    train = features.where(_before(train_before))
+    overall = train.agg(_median()).first()[0]
+    if overall is None:
+        return features.select("bid", "uid", "start_t", F.lit(None).cast("double").alias("predicted_minutes"))
+    predicted = features
+    for effect, table in fit_duration_effects(train, overall).items():
+        predicted = predicted.join(table, DURATION_EFFECTS[effect], "left")
+    minutes = sum((F.coalesce(effect, F.lit(0.0)) for effect in DURATION_EFFECTS), F.lit(overall))
+    return predicted.select("bid", "uid", "start_t", minutes.alias("predicted_minutes"))
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return duration_predictions(load_unique_trips(spark, data_dir, ["origin", "dest", "end_t"]))
+    """Predicted minutes of every timed trip between docks."""
+    use_utc(spark)
+    docked = unique_trips(read_table(spark, data_dir, "dock_trips"), ["origin", "dest", "end_t"])
+    return duration_predictions(docked)
+
+
+def destination_predictions(trips: DataFrame, train_before: dt.datetime = TRAIN_BEFORE) -> DataFrame:
+    """Every trip with a readable start and the station where it will probably end.
+
+    The guess is the most frequent destination of earlier trips in the most telling context that
+    has enough of them: the rider at that part of the day, the rider, the part of the day, or all
+    trips. Ties go to the smallest name. Trips are counted before anything is ranked, so a busy
+    rider brings one row for each destination.
+    """
+    starts = with_times(trips, end=False).where("start is not null")
+    known = starts.select(
+        "bid", "uid", "start_t", "dest", "start", F.floor(F.hour("start") / 6).alias("part_of_day")
+    ).checkpoint()
+    counts = known.where(_before(train_before)).groupBy("uid", "part_of_day", "dest").count().checkpoint()
+    guesses, predicted = [], known
+    for i, context in enumerate(DESTINATION_CONTEXTS):
+        summed = counts.groupBy(*context, "dest").agg(F.sum("count").alias("n"))
+        best = summed.groupBy(*context).agg(
+            F.min(F.struct(-F.col("n"), "dest")).alias("best"), F.sum("n").alias("total")
+        )
+        guess = f"guess_{i}"
+        if not context:
+            top = best.first()
+            guesses.append(F.lit(top.best.dest if top and top.best else None).cast("string"))
+            continue
+        table = best.where(F.col("total") >= CONTEXT_TRIPS).select(*context, F.col("best.dest").alias(guess))
+        predicted = predicted.join(table, context, "left")
+        guesses.append(F.col(guess))
+    return predicted.select("bid", "uid", "start_t", F.coalesce(*guesses).alias("predicted_dest"))
+
+
+def trip_destination_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted destination of every trip, to see where bikes will be needed."""
+    return destination_predictions(load_unique_trips(spark, data_dir, ["dest"]))
 
 
 def demand_forecast(

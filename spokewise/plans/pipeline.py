@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.plans.fares import charge_trips
 from spokewise.plans.fleet import REPAIR_REPORT_SQL, repair_table
+from spokewise.plans.ingest import RIDER_TABLE_SCHEMA, TRIP_TABLE_SCHEMA, merge_rider_lines, merge_trip_lines
 from spokewise.plans.riders import UPDATE_FEE, set_home_locations
 from spokewise.plans.trips import load_unique_trips
 from spokewise.session import use_utc
+from spokewise.sources.lines import read_text_lines
 from spokewise.sources.store import TableExists, TableStore
 from spokewise.sources.tables import TRIP_KEY, read_table
 
@@ -76,6 +78,29 @@ def bike_share_main(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_bike_share(spark, data_dir, TableStore.fresh(spark, "bike-share"))
 
 
+def run_daily(
+    store: TableStore, trip_record: DataFrame, user_info: DataFrame, trip_files: str, rider_files: str
+) -> DataFrame:
+    """The whole run from new text files to finished tables; returns the rider table.
+
+    ``trip_files`` and ``rider_files`` are folders of delimited text. Their lines join the stored
+    trips and riders, then riders get home locations and pay the fee, trips get their charge, and
+    the repair table is built, which must not exist yet.
+    """
+    spark = store.spark
+    use_utc(spark)
+    if store.exists(REPAIR):
+        raise TableExists(f"table {REPAIR} already exists in {store.root}")
+    store.create(TRIPS, TRIP_TABLE_SCHEMA, TRIP_KEY)
+    store.create(RIDERS, RIDER_TABLE_SCHEMA, ["uid"])
+    merged = merge_trip_lines(trip_record, read_text_lines(spark, trip_files))
+    trips = store.write(TRIPS, charge_trips(merged), key=TRIP_KEY, verify_key=False)
+    riders = merge_rider_lines(user_info, read_text_lines(spark, rider_files))
+    located = store.write(RIDERS, set_home_locations(riders, trips, fee=UPDATE_FEE), key=["uid"], verify_key=False)
+    write_repair(store, trips)
+    return located
+
+
 # -- Reference SQL (DuckDB) -------------------------------------------------------------
 
 # The main job returns the repair table, which is the repair report over the unique trips.

@@ -1,4 +1,4 @@
-"""Stations: departures by hour, origin-destination flows and net bike flow."""
+"""Stations: departures by hour, origin-destination flows, bike flow and stock, and standard names."""
 
 from __future__ import annotations
 
@@ -11,10 +11,15 @@ from spokewise.plans.trips import (
     TIMED_TRIPS_SQL,
     UNIQUE_TRIPS_SQL,
     load_unique_trips,
+    timed_trips,
     with_times,
 )
+from spokewise.sources.store import TableStore
+from spokewise.sources.tables import TRIP_FIELDS, TRIP_KEY
 
 TOP_ROUTES = 20
+#: Collation under which the spellings of one station are equal.
+SAME_STATION = "UNICODE_CI_AI_RTRIM"
 
 
 def hourly_departures(trips: DataFrame) -> DataFrame:
@@ -126,8 +131,92 @@ def station_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebalancing_needs(net_flow(load_unique_trips(spark, data_dir, ["origin", "dest", "end_t"])))
 
 
+def daily_stock(timed: DataFrame) -> DataFrame:
+    """Bikes standing at each station at the end of every day on which some trip ends.
+
+    A bike stands where its latest-ended trip left it, ties to the smallest station. Each move is
+    one bike more at a station from that day on and one less from the bike's next move; sums over
+    the days give the stock, and stretches without a move are filled in. Only days are sorted
+    within a bike or a station, never trips.
+    """
+    ended = timed.where("end is not null").select("bid", "dest", F.to_date("end").alias("day"), "end")
+    latest = ended.groupBy("bid", "day").agg(F.min(F.struct(-F.unix_micros("end"), "dest")).alias("last")).checkpoint()
+    days = latest.select("day").distinct()
+    # One row for each day.
+    numbered = days.select("day", F.row_number().over(Window.orderBy("day")).alias("nth")).checkpoint()
+    places = latest.join(F.broadcast(numbered), "day").select("bid", "nth", F.col("last.dest").alias("station"))
+    moves = Window.partitionBy("bid").orderBy("nth")
+    stays = places.withColumn("left", F.lead("nth").over(moves))
+    changes = stays.select(
+        F.explode(F.array(
+            F.struct("station", "nth", F.lit(1).alias("change")),
+            F.struct("station", F.col("left").alias("nth"), F.lit(-1).alias("change")),
+        )).alias("move")
+    ).select("move.*").where("nth is not null")
+    net = changes.groupBy("station", "nth").agg(F.sum("change").alias("change"))
+    by_day = Window.partitionBy("station").orderBy("nth")
+    levels = net.select(
+        "station", "nth", F.sum("change").over(by_day).alias("bikes"), F.lead("nth").over(by_day).alias("next")
+    ).where("bikes > 0")
+    until = F.coalesce(F.col("next") - 1, F.lit(numbered.count()))
+    filled = levels.select("station", "bikes", F.explode(F.sequence("nth", until)).alias("nth"))
+    return filled.join(F.broadcast(numbered), "nth").select("day", "station", F.col("bikes").cast("long").alias("bikes"))
+
+
+def station_stock_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where all bikes stand at the end of each day."""
+    return daily_stock(timed_trips(spark, data_dir, ["dest", "end_t"]))
+
+
+def standard_names(trips: DataFrame) -> DataFrame:
+    """Each spelling of a station with its standard name and its uses as origin or destination.
+
+    Spellings that differ in case, accents or trailing spaces alone name one station. Its most used
+    spelling is the standard, ties to the smallest.
+    """
+    used = trips.select(F.explode(F.array("origin", "dest")).alias("spelling")).groupBy("spelling").agg(
+        F.count(F.lit(1)).alias("uses")
+    )
+    station = Window.partitionBy(F.collate("spelling", SAME_STATION)).orderBy(F.desc("uses"), "spelling")
+    return used.select("spelling", F.first("spelling").over(station).alias("standard"), "uses")
+
+
+def rename_stations(trips: DataFrame, names: DataFrame) -> DataFrame:
+    """Trips with the standard names of both their stations."""
+    for column in ("origin", "dest"):
+        standard = names.select(F.col("spelling").alias(column), F.col("standard").alias("__standard"))
+        trips = trips.join(standard, column).withColumn(column, F.col("__standard")).drop("__standard")
+    return trips.select(*TRIP_FIELDS)
+
+
+def station_standard_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the trip table with standard station names; returns the names."""
+    store = TableStore.fresh(spark, "station-names")
+    trips = load_unique_trips(spark, data_dir).checkpoint()
+    names = store.write("station_names", standard_names(trips), key=["spelling"], verify_key=False)
+    store.write("record", rename_stations(trips, names), key=TRIP_KEY, verify_key=False)
+    return names
+
+
 # -- Reference SQL (DuckDB) -------------------------------------------------------------
 
+STATION_STOCK_DAILY_SQL = f"""
+WITH t AS (SELECT bid, dest, et FROM ({TIMED_TRIPS_SQL}) WHERE et IS NOT NULL),
+days AS (SELECT DISTINCT CAST(et AS DATE) AS day FROM t),
+l AS (SELECT day, bid, (SELECT dest FROM t WHERE t.bid = b.bid AND CAST(t.et AS DATE) <= day
+                        ORDER BY et DESC, dest LIMIT 1) AS station
+      FROM days CROSS JOIN (SELECT DISTINCT bid FROM t) b)
+SELECT day, station, count(*) AS bikes FROM l WHERE station IS NOT NULL GROUP BY 1, 2
+"""
+
+STATION_STANDARD_NAMES_SQL = f"""
+WITH u AS (SELECT spelling, count(*) AS uses, lower(strip_accents(rtrim(spelling, ' '))) AS station
+           FROM (SELECT unnest([origin, dest]) AS spelling FROM ({UNIQUE_TRIPS_SQL})) GROUP BY spelling)
+SELECT spelling, (SELECT b.spelling FROM u b WHERE b.station = a.station ORDER BY uses DESC, b.spelling LIMIT 1) AS standard,
+       uses
+FROM u a
+"""
+
 STATION_HOURLY_DEPARTURES_SQL = f"""
 SELECT origin, CAST(hour(st) AS INTEGER) AS hour, count(*) AS departures
 FROM ({TIMED_TRIPS_SQL}) WHERE st IS NOT NULL GROUP BY 1, 2

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.money import money, read_money
+from spokewise.operators.ordered import running_total, time_bucket
 from spokewise.plans.fares import RENTAL_FARES_SQL, refare_rentals
 from spokewise.plans.riders import MONEY_SQL
 from spokewise.session import use_utc
@@ -92,6 +93,30 @@ def wallet_balance_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def statement(wallets: DataFrame, rent: DataFrame) -> DataFrame:
+    """Every billed rental of every wallet with the money left after it.
+
+    Rentals that start at the same instant show the same money. Charges are first added up for each
+    instant, and the running total goes over those, split by hour, so a busy rider's rentals are
+    never sorted in one task.
+    """
+    billed = rent.where("charge is not null").select("uid", "start_time", "end_time", "charge").checkpoint()
+    instants = billed.groupBy("uid", "start_time").agg(F.sum("charge").alias("spent"))
+    hour = time_bucket(F.col("start_time").cast("timestamp"))
+    totals = running_total(instants, ["uid"], ["start_time"], hour, "spent", "total")
+    rentals = billed.join(totals.select("uid", "start_time", "total"), ["uid", "start_time"])
+    left = money(F.col("money") - F.col("total"))
+    return wallets.select("uid", "money").join(rentals, "uid").select(
+        "uid", "start_time", "end_time", "charge", left.alias("money_left")
+    )
+
+
+def wallet_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account statements of all wallets."""
+    use_utc(spark)
+    return statement(read_table(spark, data_dir, "user_money"), read_table(spark, data_dir, "rent"))
+
+
 # -- Reference SQL (DuckDB) -------------------------------------------------------------
 
 _REFARED_TOTALS = f"""
@@ -130,3 +155,9 @@ UNION ALL
 SELECT r.uid, r.balance, m.money, 'differs' FROM r JOIN user_money m ON r.uid = m.uid
 WHERE r.balance IS DISTINCT FROM m.money
 """
+
+WALLET_STATEMENT_SQL = """
+SELECT m.uid, start_time, end_time, charge,
+       CAST(money - (SELECT sum(charge) FROM rent e WHERE e.uid = r.uid AND e.start_time <= r.start_time) AS DECIMAL(18,2)) AS money_left
+FROM user_money m JOIN rent r ON m.uid = r.uid WHERE charge IS NOT NULL
+"""

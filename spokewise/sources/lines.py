@@ -16,7 +16,7 @@ from spokewise.functions.text import cut, field, split_fields, strip_one_cr
 
 
 def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read UTF-8 text files as the line table ``(src_file, line_no, line)``.
+    """Read UTF-8 text files, or all those below folders, as the line table ``(src_file, line_no, line)``.
 
     ``line_no`` counts from 1 in file order, exactly, even when a large file is split
     across many tasks. Lines end at ``\n`` only, so a ``\r`` before it stays in the line
@@ -27,7 +27,8 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     first id and line count) gives each split's number of earlier lines in its file; no
     step sorts the lines of a file.
     """
-    raw = spark.read.option("lineSep", "\n").text(paths if isinstance(paths, str) else list(paths))
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    raw = reader.text(paths if isinstance(paths, str) else list(paths))
     rows = raw.select(
         F.col("_metadata.file_path").alias("src_file"),
         F.col("_metadata.file_block_start").alias("__block"),

@@ -1,23 +1,14 @@
-"""Tables kept as Parquet folders under one root, with keys and commit markers.
+"""Keyed tables in the session's catalog.
 
-Parquet has no keys and no transactions, so the store supplies the parts the jobs need:
-
-* a table's key is recorded when it is created and checked before every write;
-* a write goes to a fresh attempt folder and becomes the table only when a ``_COMMITTED``
-  marker naming that attempt is written, so readers never see a half-written table and a
-  stopped job leaves the last committed version in place;
-* an append writes only its rows, to another folder that the next marker lists beside
-  the existing ones, so appending never rewrites the table;
-* ``create`` makes an empty table only if none exists, and ``write(..., if_exists='fail')``
-  refuses to replace a committed table.
-
-Only file metadata (small markers, folder listings) passes through the driver; rows are
-written and read by executors.
+Each store is a database of the catalog whose tables lie below one folder. Spark writes, appends
+to and replaces them. Parquet has no keys, so a table's key stands in its properties and is checked
+before rows are written: a batch that breaks it is refused whole, and the table stays as it was.
+A table enters the catalog once it is written, so a job that was stopped finds the finished ones.
 """
 
 from __future__ import annotations
 
-import json
+import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -27,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from spokewise.session import fresh_work_dir
 
-MARKER = "_COMMITTED"
+#: The table property that names the key columns.
+KEY = "spokewise.key"
 
 
 class KeyViolation(ValueError):
@@ -61,80 +53,50 @@ def check_rows(df: DataFrame, not_null: Sequence[str] = (), max_length: int | No
         raise RowsRejected(f"rows refused, nothing written: {bad}")
 
 
+def check_key(rows: DataFrame, key: Sequence[str], stored: DataFrame | None = None) -> None:
+    """Raise :class:`KeyViolation` if a key repeats in ``rows`` or is in ``stored`` already."""
+    if not key:
+        return
+    clash = rows.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
+    if not clash and stored is not None:
+        clash = stored.select(*key).join(rows, list(key), "left_semi").limit(1).collect()
+    if clash:
+        raise KeyViolation(f"key {list(key)} repeats, e.g. {clash[0].asDict()}")
+
+
 class TableStore:
+    """A database of keyed tables below ``root``, a folder that all executors share."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = f"spokewise_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}'")
 
     @classmethod
     def fresh(cls, spark: SparkSession, job: str) -> TableStore:
         """A new store below the session's checkpoint folder."""
         return cls(spark, fresh_work_dir(spark, job))
 
-    # -- file metadata -------------------------------------------------------------
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        return root.getFileSystem(conf), jvm
-
-    def _path(self, *parts: str):
-        _, jvm = self._fs()
-        return jvm.org.apache.hadoop.fs.Path("/".join([self.root, *parts]))
-
-    def _read_text(self, *parts: str) -> str | None:
-        fs, jvm = self._fs()
-        p = self._path(*parts)
-        if not fs.exists(p):
-            return None
-        stream = fs.open(p)
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return reader.readLine()
-        finally:
-            stream.close()
-
-    def _markers(self, name: str) -> list[str]:
-        """Names of a table's commit markers, the latest first."""
-        fs, _ = self._fs()
-        folder = self._path(name)
-        found = fs.listStatus(folder) if fs.exists(folder) else []
-        names = [status.getPath().getName() for status in found]
-        return sorted((n for n in names if n.startswith(MARKER)), reverse=True)
-
-    # -- tables --------------------------------------------------------------------
-    def meta(self, name: str) -> dict | None:
-        """The latest complete commit; a marker that a stop cut short never took effect."""
-        for marker in self._markers(name):
-            try:
-                return json.loads(self._read_text(name, marker) or "")
-            except json.JSONDecodeError:
-                continue
-        return None
+    def table(self, name: str) -> str:
+        """The table's full name, as SQL and ``spark.table`` take it."""
+        return f"{self.database}.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.meta(name) is not None
-
-    def locations(self, name: str) -> list[str]:
-        """The folders of the committed version: the last full write plus later appends."""
-        meta = self.meta(name)
-        if meta is None:
-            raise FileNotFoundError(f"table {name} has no committed version in {self.root}")
-        return [f"{self.root}/{name}/{part}" for part in meta["parts"]]
+        return self.spark.catalog.tableExists(self.table(name))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(*self.locations(name))
+        return self.spark.table(self.table(name))
 
     def key(self, name: str) -> list[str]:
-        meta = self.meta(name)
-        return list(meta["key"]) if meta and meta.get("key") else []
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.table(name)}").collect()
+        return next((row["value"].split(",") for row in properties if row["key"] == KEY), [])
 
     def create(self, name: str, schema: StructType | str, key: Sequence[str] = ()) -> bool:
-        """Create an empty table if none is committed; returns whether it created one."""
+        """Create an empty table if there is none; returns whether it created one."""
         if self.exists(name):
             return False
-        empty = self.spark.createDataFrame([], schema)
-        self._commit(name, empty, list(key), verify_key=False)
+        self.write(name, self.spark.createDataFrame([], schema), key, if_exists="fail", verify_key=False)
         return True
 
     def write(
@@ -144,19 +106,28 @@ class TableStore:
         key: Sequence[str] | None = None,
         if_exists: str = "replace",
         verify_key: bool = True,
+        partition_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Write ``df`` as the new committed version of ``name`` and return it, read back.
+        """Write ``df`` as the table ``name`` and return it, read back.
 
-        ``key`` defaults to the key the table was created with. The written rows are
-        checked for repeated keys before the version is committed, unless the caller's
-        plan already guarantees one row per key (``verify_key=False``), which saves a
-        shuffle of the whole table. ``if_exists='fail'`` raises :class:`TableExists` when
-        a committed version is present.
+        ``key`` defaults to the key the table was created with. Rows are checked for repeated keys
+        first, unless the caller's plan already guarantees one row per key (``verify_key=False``),
+        which saves a shuffle. ``if_exists='fail'`` raises :class:`TableExists` if there is a table.
         """
-        if if_exists == "fail" and self.exists(name):
+        present = self.exists(name)
+        if present and if_exists == "fail":
             raise TableExists(f"table {name} already exists in {self.root}")
-        key = list(key) if key is not None else self.key(name)
-        self._commit(name, df, key, verify_key)
+        key = list(key) if key is not None else self.key(name) if present else []
+        if key and verify_key:
+            df = df.checkpoint()
+            check_key(df, key)
+        # A folder of its own for each attempt: what a stopped one left is in nobody's way.
+        writer = df.write.format("parquet").option("path", f"{self.root}/{name}-{uuid.uuid4().hex}")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.mode("errorifexists" if if_exists == "fail" else "overwrite").saveAsTable(self.table(name))
+        if key:
+            self.spark.sql(f"ALTER TABLE {self.table(name)} SET TBLPROPERTIES ('{KEY}' = '{','.join(key)}')")
         return self.read(name)
 
     def append(
@@ -166,58 +137,38 @@ class TableStore:
         not_null: Sequence[str] = (),
         max_length: int | None = None,
     ) -> DataFrame:
-        """Add rows to a table without rewriting it; returns the table as committed.
-
-        The rows are written to a new folder that the next committed version lists next
-        to the existing ones, so an append costs the new rows, not the table. All or
-        nothing: a null in a ``not_null`` column, a text value over ``max_length``, a
-        column the table lacks, or a key that repeats within the rows or already exists
-        (checked against the table's key columns only) refuses the whole batch, and the
-        committed version stays as it was. Table columns missing from ``df`` get nulls.
+        """Add rows to a table, which is created if absent; returns the table.
+
+        All or nothing: a null in a ``not_null`` column, a text value over ``max_length``, a column
+        the table lacks, or a key that repeats within the rows or is stored already refuses the
+        whole batch. Table columns missing from ``df`` get nulls.
         """
-        check_rows(df, not_null, max_length)
-        meta = self.meta(name)
-        if meta is None:
+        if not self.exists(name):
+            check_rows(df, not_null, max_length)
             return self.write(name, df)
         current = self.read(name)
         extra = [c for c in df.columns if c not in current.columns]
         if extra:
             raise RowsRejected(f"table {name} has no columns {extra}; add them first")
+        key = self.key(name)
         rows = df.select(*[
             F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
             for f in current.schema.fields
         ])
-        key = list(meta.get("key") or [])
-        attempt = f"v-{uuid.uuid4().hex}"
-        path = f"{self.root}/{name}/{attempt}"
-        rows.write.mode("errorifexists").parquet(path)
-        if key:
-            written = self.spark.read.parquet(path).select(*key)
-            clash = written.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
-            if not clash:
-                clash = current.select(*key).join(written, key, "left_semi").limit(1).collect()
-            if clash:
-                raise KeyViolation(f"table {name}: key {key} repeats, e.g. {clash[0].asDict()}")
-        self._write_marker(name, [*meta["parts"], attempt], key)
+        if key or not_null or max_length is not None:
+            rows = rows.checkpoint()
+            check_rows(rows, not_null, max_length)
+            check_key(rows, key, current)
+        rows.write.insertInto(self.table(name))
         return self.read(name)
 
-    def _write_marker(self, name: str, parts: list[str], key: list[str]) -> None:
-        """Commits a version under a new number, so that no earlier commit is ever touched."""
-        last = next(iter(self._markers(name)), f"{MARKER}-0").rpartition("-")[2]
-        fs, _ = self._fs()
-        out = fs.create(self._path(name, f"{MARKER}-{int(last) + 1:012d}"), False)
+    def replace_partitions(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace only the partitions that ``df`` has rows for; the files of others stay."""
+        columns, setting = self.read(name).columns, "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, "dynamic")
         try:
-            out.write(bytearray(json.dumps({"parts": parts, "key": key}).encode("utf-8")))
+            df.select(*columns).write.insertInto(self.table(name), overwrite=True)
         finally:
-            out.close()
-
-    def _commit(self, name: str, df: DataFrame, key: list[str], verify_key: bool = True) -> None:
-        attempt = f"v-{uuid.uuid4().hex}"
-        path = f"{self.root}/{name}/{attempt}"
-        df.write.mode("errorifexists").parquet(path)
-        if key and verify_key:
-            written = self.spark.read.parquet(path)
-            clash = written.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
-            if clash:
-                raise KeyViolation(f"table {name}: key {key} repeats, e.g. {clash[0].asDict()}")
-        self._write_marker(name, [attempt], key)
+            self.spark.conf.set(setting, before)
+        return self.read(name)

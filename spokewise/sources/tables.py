@@ -15,6 +15,8 @@ LINE_ORDER = ["src_file", "line_no"]
 RIDER_FIELDS = ["uid", "uname", "phone", "balance"]
 ASSIGNMENT_FIELDS = ["department", "sid", "sname", "ssex", "campus", "dormitory", "price_standard"]
 PHONE_FIELDS = ["doname", "phone"]
+REPAIR_FIELDS = ["bid", "repaired_at", "work"]
+REPAIR_KEY = ["bid", "repaired_at"]
 
 
 def table_path(data_dir: str, name: str) -> str:

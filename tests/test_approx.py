@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import math
+import os
+import statistics
+from collections import Counter
+
+import pytest
 
 from spokewise.plans import approx, forecasting, graphs
-from tests.conftest import duck
+from spokewise.plans.trips import TIMED_TRIPS_SQL
+from tests.conftest import data_root, duck
 
 UNIQUE = """SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY bid, uid, start_t
             ORDER BY src_file, line_no) AS rn FROM trip_record) WHERE rn = 1"""
@@ -64,30 +70,42 @@ def test_sample_is_reproducible_and_sized(spark, sf001):
     assert len({(r["bid"], r["uid"], r["start_t"]) for r in rows}) == len(rows)
 
 
-def _duration_truth(con):
-    from spokewise.plans.trips import TIMED_TRIPS_SQL
-
-    return {
-        (b, u, s): (m, late)
-        for b, u, s, m, late in con.execute(
-            f"SELECT bid, uid, start_t, date_sub('minute', st, et), st >= TIMESTAMP '2021-06-17' "
-            f"FROM ({TIMED_TRIPS_SQL}) WHERE st IS NOT NULL AND et IS NOT NULL"
-        ).fetchall()
-    }
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_duration_model_beats_the_median(spark, scale):
+    folder = os.path.join(data_root(), scale)
+    timed = TIMED_TRIPS_SQL.replace("trip_record", "dock_trips")
+    late = "st >= TIMESTAMP '2021-06-17'"
+    rows = duck(folder).execute(
+        f"SELECT bid, uid, start_t, date_sub('minute', st, et), {late} FROM ({timed}) WHERE st IS NOT NULL AND et IS NOT NULL"
+    ).fetchall()
+    got = {(r[0], r[1], r[2]): r[3] for r in forecasting.trip_duration_model(spark, folder).collect()}
+    assert set(got) == {row[:3] for row in rows}
+    median = statistics.median(row[3] for row in rows if not row[4])
+    held_out = [row for row in rows if row[4]]
+    error = sum(abs(got[row[:3]] - row[3]) for row in held_out)
+    assert error <= 0.8 * sum(abs(median - row[3]) for row in held_out)
 
 
-def test_duration_model_no_worse_than_median(spark, sf001):
-    # In the stored tables trip minutes carry no signal from origin, dest, hour or
-    # weekday, so the model must at least fall back to the training median.
-    truth = _duration_truth(duck(sf001))
-    train = sorted(m for m, late in truth.values() if not late)
-    median = train[len(train) // 2]
-    got = {(r[0], r[1], r[2]): r[3] for r in forecasting.trip_duration_model(spark, sf001).collect()}
-    assert set(got) == set(truth)
-    test = [(got[k], m) for k, (m, late) in truth.items() if late]
-    model_mae = sum(abs(p - m) for p, m in test) / len(test)
-    base_mae = sum(abs(median - m) for _, m in test) / len(test)
-    assert model_mae <= base_mae + 1e-9
+def test_destination_model_beats_the_most_frequent_one(spark, sf001):
+    rows = duck(sf001).execute(
+        f"SELECT bid, uid, start_t, dest, st >= TIMESTAMP '2021-06-17' FROM ({TIMED_TRIPS_SQL}) WHERE st IS NOT NULL"
+    ).fetchall()
+    got = {(r[0], r[1], r[2]): r[3] for r in forecasting.trip_destination_model(spark, sf001).collect()}
+    assert set(got) == {row[:3] for row in rows}
+    known = Counter(row[3] for row in rows if not row[4])
+    assert set(got.values()) <= set(known)
+    held_out = [row for row in rows if row[4]]
+    top = known.most_common(1)[0][0]
+    assert sum(got[row[:3]] == row[3] for row in held_out) >= 1.3 * sum(top == row[3] for row in held_out)
+
+
+def test_models_without_past_trips(spark, sf001):
+    late = spark.createDataFrame(
+        [("b1", "u1", "A", "2021/06/20-08:00:00", "B", "2021/06/20-08:09:00")],
+        "bid string, uid string, origin string, start_t string, dest string, end_t string",
+    )
+    assert forecasting.duration_predictions(late).first()["predicted_minutes"] is None
+    assert forecasting.destination_predictions(late).first()["predicted_dest"] is None
 
 
 def test_duration_model_beats_median_when_features_matter(spark):

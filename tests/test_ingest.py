@@ -159,11 +159,10 @@ def test_append_is_all_or_nothing(spark):
             raise AssertionError(f"{bad} was accepted")
     assert sorted(tuple(r) for r in store.read("riders").collect()) == [("1", "Ann"), ("2", "Bo")]
 
-    # A good append adds a folder beside the committed ones; nothing is rewritten.
-    before = store.meta("riders")["parts"]
+    # A good append adds files beside the stored ones; nothing is rewritten.
+    before = set(store.read("riders").inputFiles())
     store.append("riders", spark.createDataFrame([("9", "Jo")], schema), not_null=["uid"], max_length=5)
-    after = store.meta("riders")["parts"]
-    assert after[:-1] == before and len(after) == len(before) + 1
+    assert before < set(store.read("riders").inputFiles())
     assert sorted(tuple(r) for r in store.read("riders").collect()) == [("1", "Ann"), ("2", "Bo"), ("9", "Jo")]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from spokewise.plans import campus, fares, fleet, ingest, quality, riders, stations, wallets
+from spokewise.plans import campus, fares, fleet, ingest, quality, repairs, riders, stations, totals, wallets
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -63,6 +63,12 @@ CASES = [
     (ingest.load_trip_files, ingest.LOAD_TRIP_FILES_SQL),
     (ingest.load_rider_files, ingest.LOAD_RIDER_FILES_SQL),
     (ingest.load_and_fare_new_trips, ingest.LOAD_AND_FARE_NEW_TRIPS_SQL),
+    (repairs.minutes_since_repair, repairs.MINUTES_SINCE_REPAIR_SQL),
+    (stations.station_stock_daily, stations.STATION_STOCK_DAILY_SQL),
+    (stations.station_standard_names, stations.STATION_STANDARD_NAMES_SQL),
+    (totals.refresh_daily_totals, totals.REFRESH_DAILY_TOTALS_SQL),
+    (totals.trip_correction_refunds, totals.TRIP_CORRECTION_REFUNDS_SQL),
+    (wallets.wallet_statement, wallets.WALLET_STATEMENT_SQL),
 ]
 
 

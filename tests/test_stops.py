@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from spokewise.functions.money import read_money
 from spokewise.plans.forecasting import demand_forecast
 from spokewise.plans.ingest import load_trip_files_resumable
 from spokewise.plans.riders import lapsed_riders
 from spokewise.plans.trips import trip_days, unique_trips
-from spokewise.sources.store import MARKER, TableStore
+from spokewise.sources.store import TableStore
 from spokewise.streaming.trips import (
     TRIP_ROW_SCHEMA,
     batch_writer,
@@ -20,15 +22,19 @@ from spokewise.streaming.trips import (
 )
 
 
-def test_marker_cut_short_loses_no_row(spark: SparkSession) -> None:
+def test_a_stopped_write_is_no_table(spark: SparkSession) -> None:
     store = TableStore.fresh(spark, "stops")
+    fails = F.raise_error(F.lit("stopped")).cast("long")
+    rows = spark.range(2).withColumnRenamed("id", "k")
+    with pytest.raises(Exception, match="stopped"):
+        store.write("t", rows.withColumn("k", F.when(F.col("k") == 1, fails).otherwise(F.col("k"))))
+    assert not store.exists("t")
     store.create("t", "k long", key=["k"])
-    store.append("t", spark.range(2).withColumnRenamed("id", "k"))
-    fs, _ = store._fs()
-    fs.create(store._path("t", f"{MARKER}-{99:012d}"), False).close()
-    assert store.read("t").count() == 2
-    added = store.append("t", spark.range(5, 6).withColumnRenamed("id", "k"))
-    assert sorted(row.k for row in added.collect()) == [0, 1, 5]
+    store.append("t", rows)
+    with pytest.raises(Exception, match="stopped"):
+        store.append("t", rows.withColumn("k", F.when(F.col("k") == 1, fails).otherwise(F.col("k") + 7)))
+    assert store.key("t") == ["k"]
+    assert sorted(row.k for row in store.append("t", spark.range(5, 6).withColumnRenamed("id", "k")).collect()) == [0, 1, 5]
 
 
 def test_money_refuses_a_line_break_after_the_number(spark: SparkSession) -> None:

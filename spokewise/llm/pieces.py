@@ -1,13 +1,16 @@
-"""SentencePiece encoding and decoding by a search for the one path of pieces that merging gives.
+"""SentencePiece encoding and decoding as shortest paths through a weighted transducer.
 
-White space becomes a visible mark, one more mark goes before the text, and characters that no
-piece covers become their UTF-8 bytes.
+The transducer is compiled from the model. Its normaliser turns each space into a visible mark and
+puts one more before the text. Its arcs read a piece's characters and write the piece, and where no
+piece has a character, they write the bytes of its UTF-8 form. An automaton over all pieces composes
+it with a word: it names every arc of the word's lattice. The shortest path in the tropical semiring
+is the encoding.
 
-A BPE model prefers early merges instead of summing scores, so what counts is which pieces may be
-neighbours: those whose joint text, when merged, gives back that very pair. A sequence is a text's
-BPE encoding exactly if all its neighbours fit, and only one sequence does. Each position tries its
-longest piece first and goes back where none fits. Pieces hold the mark only at their start, so the
-text falls apart at each mark and paths are remembered word by word.
+A BPE model prefers early merges instead of summing scores, so the weights stand between arcs: zero
+if merging the joint text of two pieces gives back that very pair, else infinite. A sequence is a
+text's BPE encoding exactly if all its neighbours fit, and only one sequence does. So at each
+position one arc of finite cost remains, and (min, +) keeps that one. Pieces hold the mark only at
+their start, so a text falls apart at each mark, and workers remember the paths of words.
 
 Null texts encode like empty ones, to no pieces. Repeated rows are encoded each on its own.
 """
@@ -17,35 +20,57 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from ahocorasick import STORE_LENGTH, Automaton
+from ahocorasick import Automaton
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
+from spokewise.llm.memory import Remembered
+
 MARK = "▁"
-#: Words, and pairs of pieces, that a worker remembers before it starts afresh.
+#: Words, and pairs of pieces, in each generation of a worker's memory.
 CACHE_SIZE = 400_000
+#: Pieces are fewer than this, so that a pair of them fits into one number.
+MOST_PIECES = 1 << 20
 
 
-class Lexicon(NamedTuple):
-    """What a model file holds for the search; scores rank a BPE model's merges.
+@dataclass
+class Lexicon:
+    """What a model file holds for the search.
 
-    `longest` has the longest piece in the beginning of a piece, the whole included, and `shorter`
-    the next shorter one.
+    `order` says when a piece is merged and `halves` from which two, both by id; characters have
+    order -1. `joins` has the piece that each mergeable pair gives.
     """
 
     arcs: dict[str, int]
-    longest: dict[str, str]
-    shorter: dict[str, str]
-    scores: dict[str, float]
+    order: list[int]
+    halves: list[tuple[int, int]]
+    joins: dict[int, int]
     byte_ids: list[int]
     texts: list[bytes]
 
+    @cached_property
+    def transducer(self) -> Transducer:
+        """The one that all tasks of a worker share, with the words that it has met."""
+        return Transducer(self)
+
+
+def _merge(text: str, ranks: dict[str, int]) -> tuple[list[str], tuple[str, str] | None]:
+    """The text's pieces after joining the earliest, leftmost neighbours to the end, and the last two joined."""
+    parts, halves = list(text), None
+    while len(parts) > 1:
+        rank, at = min((ranks.get(a + b, MOST_PIECES), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
+        if rank == MOST_PIECES:
+            break
+        halves = parts[at], parts[at + 1]
+        parts[at : at + 2] = ["".join(halves)]
+    return parts, halves
+
 
 def read_lexicon(path: str) -> Lexicon:
     """Compiles a BPE model with byte fallback and a normaliser that keeps all characters."""
@@ -60,108 +85,113 @@ def read_lexicon(path: str) -> Lexicon:
     normal = {p.piece: i for i, p in enumerate(model.pieces) if p.type == kinds.NORMAL}
     if any(MARK in piece.lstrip(MARK) for piece in normal):
         raise ValueError("a piece may hold marks only at its start")
-    scores = {piece: model.pieces[i].score for piece, i in normal.items()}
     byte_ids = [i for i, p in enumerate(model.pieces) if p.type == kinds.BYTE]
-    texts = [
-        p.piece.replace(MARK, " ").encode() if p.type == kinds.NORMAL else b"" for p in model.pieces
-    ]
+    texts = [p.piece.replace(MARK, " ").encode() if p.type == kinds.NORMAL else b"" for p in model.pieces]
     for value, i in enumerate(byte_ids):
         texts[i] = bytes([value])
-    longest, shorter = {}, {}
-    for piece in normal:
-        last = None
-        for end in range(1, len(piece) + 1):
-            begin = piece[:end]
-            if begin in normal:
-                if last:
-                    shorter[begin] = last
-                last = begin
-            longest[begin] = last or piece[0]
-    return Lexicon(normal, longest, shorter, scores, byte_ids, texts)
-
-
-class PairWeights(dict):
-    """Whether two pieces may be neighbours: merging their joint text gives back the two."""
+    # One more id, which no text holds, stands for the start.
+    texts.append(b"")
+
+    longer = sorted((p for p in normal if len(p) > 1), key=lambda piece: -model.pieces[normal[piece]].score)
+    ranks = {piece: rank for rank, piece in enumerate(longer)}
+    order, halves, joins, arcs = [-1] * len(texts), [(-1, -1)] * len(texts), {}, dict(normal)
+    for piece, rank in ranks.items():
+        parts, last = _merge(piece, ranks)
+        i = normal[piece]
+        if len(parts) > 1:
+            # Merging never gives this piece.
+            del arcs[piece]
+            continue
+        order[i], halves[i] = rank, (normal.get(last[0], -1), normal.get(last[1], -1))
+        for cut in range(1, len(piece)):
+            left, right = normal.get(piece[:cut]), normal.get(piece[cut:])
+            if left is not None and right is not None:
+                joins[left * MOST_PIECES + right] = rank
+    return Lexicon(arcs, order, halves, joins, byte_ids, texts)
+
+
+class PairWeights(Remembered):
+    """Whether two pieces may be neighbours, by left * MOST_PIECES + right.
+
+    Goes back from the finished pair, undoing the later of the merges next to the boundary. If the
+    two parts that then meet could have been merged before that one, the pair would not have come about.
+    """
 
     def __init__(self, lexicon: Lexicon) -> None:
-        super().__init__()
-        self.scores = lexicon.scores
+        super().__init__(CACHE_SIZE)
+        self.lexicon = lexicon
 
-    def merged(self, text: str) -> list[str]:
-        """The text's pieces after joining the best-scored, leftmost neighbours to the end."""
-        parts = list(text)
+    def make(self, key: int) -> bool:
+        order, halves, joins = self.lexicon.order, self.lexicon.halves, self.lexicon.joins
+        left, right = divmod(key, MOST_PIECES)
+        limit = MOST_PIECES
         while True:
-            best, at = -np.inf, -1
-            for i in range(len(parts) - 1):
-                score = self.scores.get(parts[i] + parts[i + 1], -np.inf)
-                if score > best:
-                    best, at = score, i
-            if at < 0:
-                return parts
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-
-    def __missing__(self, pair: tuple[str, str]) -> bool:
-        if len(self) >= CACHE_SIZE:
-            self.clear()
-        joint = pair[0] + pair[1]
-        fits = self[pair] = joint not in self.scores and self.merged(joint) == list(pair)
-        return fits
-
-
-class Transducer(dict):
-    """Shortest paths of words, by word: the ids of their pieces. Bounded like a cache."""
+            if joins.get(left * MOST_PIECES + right, MOST_PIECES) < limit:
+                return False
+            if order[left] > order[right]:
+                limit, left = order[left], halves[left][1]
+            elif order[right] >= 0:
+                # Of equal merges the one further left comes first, here that across the boundary.
+                limit, right = order[right] + 1, halves[right][0]
+            else:
+                return True
+
+
+class Transducer(Remembered):
+    """Shortest paths of words: the serialised ids of their pieces, by the word without its first mark."""
 
     def __init__(self, lexicon: Lexicon) -> None:
-        super().__init__()
+        super().__init__(CACHE_SIZE)
         self.lexicon = lexicon
         self.fits = PairWeights(lexicon)
-        self.most = max(map(len, lexicon.arcs))
-        self.trie = Automaton(STORE_LENGTH)
-        for piece in lexicon.arcs:
-            self.trie.add_word(piece)
-
-    def shortest_path(self, word: str) -> tuple[int, ...]:
-        """Finds the one path of pieces whose neighbours all fit, depth first.
-
-        Each position tries its longest piece first, or its character if no piece starts there.
-        No position is reached twice: the pieces before it are the encoding of what they spell,
-        and that is unique.
-        """
-        arcs, longest, shorter, fits = self.lexicon.arcs, self.lexicon.longest, self.lexicon.shorter, self.fits
-        known = self.trie.longest_prefix
-        path: list[str] = []
-        begin, size, most = 0, len(word), self.most
-        while begin < size:
-            rest = word[begin : begin + most]
-            piece = longest.get(rest[: known(rest)]) or word[begin]
-            while piece is None or (path and not fits[path[-1], piece]):
-                if piece is None:
-                    piece = path.pop()
-                    begin -= len(piece)
-                piece = shorter.get(piece)
-            path.append(piece)
-            begin += len(piece)
-        ids = [arcs.get(piece, -1) for piece in path]
-        if min(ids) < 0:
-            spelled = [[i] if i >= 0 else self._bytes(piece) for i, piece in zip(ids, path, strict=True)]
-            return tuple(chain.from_iterable(spelled))
-        return tuple(ids)
-
-    def _bytes(self, character: str) -> list[int]:
-        return [self.lexicon.byte_ids[value] for value in character.encode()]
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= CACHE_SIZE:
-            self.clear()
-        path = self[word] = self.shortest_path(word)
-        return path
-
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a text's pieces."""
+        self.start = (len(lexicon.texts) - 1) * MOST_PIECES
+        self.lattice = Automaton()
+        for piece, i in lexicon.arcs.items():
+            self.lattice.add_word(piece, (len(piece), i))
+        self.lattice.make_automaton()
+        alphabet = "".join(re.escape(piece) for piece in lexicon.arcs if len(piece) == 1)
+        self.fallback = re.compile(f"([^{alphabet}])")
+        self.packed = [np.array([i], dtype=np.int32).tobytes() for i in range(len(lexicon.texts))]
+        #: Words that do not decode to themselves.
+        self.lost: set[str] = set()
+
+    def shortest_path(self, text: str) -> list[int]:
+        """Relaxes the arcs of the text's lattice in order of their ends, and goes back along the best."""
+        fits = self.fits
+        # What stands before the text fits everything. Each position is reached, as characters are pieces.
+        best: list[int] = [self.start] * (len(text) + 1)
+        sizes = [0] * (len(text) + 1)
+        for last, (size, piece) in self.lattice.iter(text):
+            if fits[best[last + 1 - size] + piece]:
+                best[last + 1], sizes[last + 1] = piece * MOST_PIECES, size
+        path, end = [], len(text)
+        while end:
+            path.append(best[end] // MOST_PIECES)
+            end -= sizes[end]
+        return path[::-1]
+
+    def make(self, key: str) -> bytes:
+        ids: list[int] = []
+        for part, text in enumerate(self.fallback.split(MARK + key)):
+            # Every second part is a character that no piece has.
+            ids += [self.lexicon.byte_ids[value] for value in text.encode()] if part % 2 else self.shortest_path(text)
+        if b"".join([self.lexicon.texts[i] for i in ids]) != (MARK + key).replace(MARK, " ").encode():
+            self.lost.add(key)
+        return b"".join([self.packed[i] for i in ids])
+
+    def words(self, text: str) -> list[str]:
+        """Parts of a text that begin with marks, each without the first one."""
+        if "  " not in text and MARK not in text and text[0] != " ":
+            return text.split(" ")
+        return [word[1:] for word in re.findall(f"{MARK}+[^{MARK}]*", MARK + text.replace(" ", MARK))]
+
+    def encode(self, text: str) -> tuple[np.ndarray, bool]:
+        """Ids of a text's pieces, and whether they decode to the very text."""
         if not text:
-            return np.zeros(0, dtype=np.int32)
-        words = re.findall(f"{MARK}+[^{MARK}]*", MARK + text.replace(" ", MARK))
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, words)), dtype=np.int32)
+            return np.zeros(0, dtype=np.int32), True
+        words = self.words(text)
+        ids = np.frombuffer(b"".join(map(self.__getitem__, words)), dtype=np.int32)
+        return ids, MARK not in text and (not self.lost or self.lost.isdisjoint(words))
 
 
 def decode_ids(lexicon: Lexicon, ids: list[int]) -> str:
@@ -178,19 +208,24 @@ def _column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatc
 def encode_documents(
     docs: DataFrame, lexicon: Lexicon, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Per document its text and the ids of its pieces."""
+    """Per document its text, the ids of its pieces, and whether they decode to the very text.
+
+    Only a text that holds the mark itself does not come back whole, as the mark decodes to a space.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = Transducer(shared.value)
+        transducer = shared.value.transducer
         for batch in batches:
-            paths = [transducer.encode(value.as_py() or "") for value in batch.column(1)]
+            encoded = [transducer.encode(value.as_py() or "") for value in batch.column(1)]
+            paths = [ids for ids, _ in encoded]
             offsets = np.cumsum([0, *map(len, paths)], dtype=np.int32)
             values = np.concatenate([np.zeros(0, dtype=np.int32), *paths])
-            yield _column(batch, "ids", pa.ListArray.from_arrays(offsets, values))
+            whole = pa.array([whole for _, whole in encoded], type=pa.bool_())
+            yield _column(_column(batch, "ids", pa.ListArray.from_arrays(offsets, values)), "round_trip", whole)
 
     columns = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return columns.mapInArrow(encode, "doc_id long, text string, ids array<int>")
+    return columns.mapInArrow(encode, "doc_id long, text string, ids array<int>, round_trip boolean")
 
 
 def decode_documents(encoded: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -210,12 +245,8 @@ def decode_documents(encoded: DataFrame, lexicon: Lexicon) -> DataFrame:
 def piece_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every document's pieces, their number, and whether they decode to the very text.
 
-    `folder` holds the model, by default TOKENIZER_DIR. Only a text that holds the mark itself
-    does not come back whole, as the mark decodes to a space.
+    `folder` holds the model, by default TOKENIZER_DIR.
     """
     lexicon = read_lexicon(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoded = encode_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), lexicon)
-    whole = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decode_documents(encoded, lexicon).select(
-        "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", whole.alias("round_trip")
-    )
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "round_trip")

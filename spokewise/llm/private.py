@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from spokewise.session import checkpoint_dir
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+#: A domain has at most 127 labels of 63 characters. Without a bound, a long one exhausts the matcher's stack.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,125}\.[A-Za-z]{2,63}"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
-CARD = r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)"
+#: Counts as a card only with a valid check digit.
+CARD = r"(?<!\w)(?:\d{13,19}|\d{4}(?:(?: \d{4}){3}|(?:-\d{4}){3})|\d{4} \d{6} \d{5}|\d{4}-\d{6}-\d{5})(?!\w)"
 IBAN = r"(?<!\w)[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{0,2}\d)?)(?!\w)"
 #: Of the United States, the United Kingdom, Spain and Italy; ids of 13 digits or more look like cards.
 NATIONAL_ID = (
@@ -33,10 +35,19 @@ NATIONAL_ID = (
 PLAIN_PHONE = (
     r"(?<!\w)(?:\+\d{8,15}|0\d{9,10}|(?:\+\d{1,3}[ .-]?(?:\(0\) ?)?\d{1,2}|0\d)(?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}))(?!\w)"
 )
-PHONE = r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?!\w)"
+#: Large numbers in groups of three digits, and spans of years.
+PLAIN_NUMBER = r"\d{1,3}(?:[ .]\d{3}){2,}(?!\d)|(?:1\d|20)\d\d[ -](?:1\d|20)\d\d(?!\d)"
+PHONE = (
+    rf"(?<![\w-]|\d[. ])(?!{PLAIN_NUMBER})(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)|\d{{2,4}})[ .-]\d{{3,4}}[ .-]?\d{{3,4}}(?!-?\w)"
+)
+#: Any number of seven digits or more after a word that announces a phone's.
+ANNOUNCED_PHONE = (
+    r"(?<=\b(?:[Tt]el|[Pp]hone|[Cc]all|[Mm]obile|[Tt]elefon|[Tt]eléfono|[Tt]éléphone)[.:]{0,2} {0,2})"
+    r"\d(?:[ .-]?\d){6,14}(?!\w)"
+)
 TITLE = r"\b(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora)\b\.? "
 NAME = TITLE + r"\p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?"
-ENTITY = "|".join((EMAIL, ADDRESS, IBAN, CARD, NATIONAL_ID, PLAIN_PHONE, PHONE, NAME))
+ENTITY = "|".join((EMAIL, ADDRESS, IBAN, CARD, NATIONAL_ID, PLAIN_PHONE, ANNOUNCED_PHONE, PHONE, NAME))
 
 _SMALL = (
     "aeiou",
@@ -57,14 +68,15 @@ OTHERS = ((r"\p{Lu}", "BCDFGHJKLMNPQRSTVWXYZ"), (r"\p{L}", "bcdfghjklmnpqrstvwxy
 
 
 def _kind(entity: Column) -> Column:
-    digits = F.length(F.regexp_replace(entity, r"\D", ""))
+    number = F.regexp_replace(entity, r"\D", "")
+    digits = F.length(number)
     return (
         F.when(entity.contains("@"), "email")
         .when(entity.rlike(rf"^(?:{TITLE}|\p{{L}}+(?: \p{{L}}+)?$)"), "name")
         .when(entity.rlike(rf"^{ADDRESS}$"), "address")
         .when(entity.rlike(f"^(?:{IBAN})$"), "iban")
         .when(entity.rlike(f"^(?:{NATIONAL_ID})$"), "id")
-        .when((digits >= 13) & ~entity.startswith("+"), "card")
+        .when((digits >= 13) & ~entity.startswith("+"), F.when(_with_check_digit(number) == number, "card").otherwise("number"))
         .otherwise("phone")
     )
 
@@ -188,13 +200,17 @@ def replace_private(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     places = marked.select("id", F.posexplode(every).alias("place", "entity"))
     places = places.withColumn("kind", _kind(F.col("entity")))
     places = places.withColumn("identity", _identity(F.col("entity"), F.col("kind"))).checkpoint()
-    given = places.join(surrogates(places, key), ["kind", "identity"])
-    shown = _formatted(F.col("entity"), F.col("kind"), F.col("surrogate"))
-    lists = given.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("place", shown.alias("shown")))).alias("new"))
+    # Long numbers that are no cards stay as they are.
+    given = places.join(surrogates(places.where("kind != 'number'"), key), ["kind", "identity"], "left")
+    shown = F.coalesce(_formatted(F.col("entity"), F.col("kind"), F.col("surrogate")), F.col("entity"))
+    lists = given.groupBy("id").agg(
+        F.array_sort(F.collect_list(F.struct("place", shown.alias("shown")))).alias("new"),
+        F.count("surrogate").alias("n_replaced"),
+    )
     between = F.split("text", F.col("pattern"), -1)
     joined = F.zip_with(between, F.col("new.shown"), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     changed = marked.join(lists, "id").select(
-        "row", F.array_join(joined, "").alias("clean"), F.size("new").cast("long").alias("n_replaced")
+        "row", F.array_join(joined, "").alias("clean"), "n_replaced"
     )
     untouched = rows.where(~holds).select("row", F.col("text").alias("clean"), F.lit(0).cast("long").alias("n_replaced"))
     return changed.unionByName(untouched)

@@ -8,7 +8,8 @@ amid an article stays in and a lone sentence amid menus stays out; the Viterbi p
 It learns from labelled pages: a few built in, and a bounded sample of the given pages that mark
 their article themselves. Half of those hide the marking tags from the field, so that it also
 learns what articles look like elsewhere. The built-in ones are also read without their class and
-id words, for layouts whose words are new. Every whole page is read; null pages have no text.
+id words, for layouts whose words are new. Every whole page is read, in one pass; null and empty pages
+have no text, an empty table gives an empty one, and repeated rows are read alike, but learned from once.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -37,13 +39,25 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 MARKS = frozenset(("article", "main"))
 ASIDE = frozenset("nav header footer aside form menu dialog".split())
 
-#: Elements without text of the page, to their end; an svg that closes itself has no end tag.
-_TAGS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg(?!(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>)|textarea|title|select"
-    r"|button)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
-    re.DOTALL | re.IGNORECASE,
+#: Class and id words of what is no article even inside one.
+UNWANTED = frozenset("comment ad advert sidebar related newsletter cookie banner promo share discussion".split())
+#: Tags that may stand in a page's head. Any other one ends it, as its end tag may be left out.
+HEAD = frozenset("head title base link meta style script noscript template".split())
+
+#: A tag's name and attributes, in one pass: quotes count only around a whole value.
+_TAG = re.compile(
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+|))*+)>"""
 )
+#: Elements without text of the page, and where each ends. Lists of options and buttons also end
+#: before a tag that cannot stand in them.
+_ENDS = {
+    name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>{also}", re.IGNORECASE)
+    for name, also in {
+        **dict.fromkeys(("script", "style", "noscript", "template", "svg", "textarea", "title"), ""),
+        "select": r"|(?=</?(?!option|optgroup|hr)[a-z])",
+        "button": r"|(?=</?(?:button|div|p|h[1-6]|ul|ol|table|form|section|article|main)[\s/>])",
+    }.items()
+}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 #: Labelled pages made up for training; `data-main` marks the blocks of the article.
@@ -73,6 +87,47 @@ class Block(NamedTuple):
     marked: bool
 
 
+def read_tags(page: str) -> Iterator[tuple[str, str, bool, str]]:
+    """The page as (text, tag, whether it is an end tag, attributes); a tag follows its text.
+
+    Comments and elements without text of the page are left out. A comment or tag that never ends
+    takes the rest of the page, as browsers read it; an element that never ends is only its tag.
+    """
+    place = done = 0
+    endless: set[str] = set()
+    while (start := page.find("<", place)) >= 0:
+        following = page[start + 1 : start + 2]
+        if following in ("!", "?"):
+            comment = page.startswith("<!--", start)
+            end = page.find("-->" if comment else ">", start)
+            yield page[done:start], "", False, ""
+            if end < 0:
+                return
+            place = done = end + (3 if comment else 1)
+            continue
+        if not (following.isalpha() or following == "/") or not following.isascii():
+            place = start + 1
+            continue
+        match = _TAG.match(page, start)
+        if not match:
+            if following == "/" and not page[start + 2 : start + 3].isalpha():
+                place = start + 1
+                continue
+            yield page[done:start], "", False, ""
+            return
+        tag, place = match[2].lower(), match.end()
+        hidden = tag in _ENDS and not match[1]
+        yield page[done:start], "" if tag in _ENDS else tag, bool(match[1]), match[3]
+        if hidden and tag not in endless and not (tag == "svg" and match[3].endswith("/")):
+            end = _ENDS[tag].search(page, place)
+            if end:
+                place = end.end()
+            else:
+                endless.add(tag)
+        done = place
+    yield page[done:], "", False, ""
+
+
 def read_blocks(page: str) -> list[Block]:
     """The page's blocks in order; `main` tells which have a `data-main` ancestor."""
     blocks: list[Block] = []
@@ -90,7 +145,10 @@ def read_blocks(page: str) -> list[Block]:
             own |= {"any", f"size:{min(8, len(text).bit_length())}", f"links:{share}", f"ends:{min(2, ends)}"}
             tags = [tag for tag, _, _ in stack if tag not in INLINE]
             own.add(f"tag:{tags[-1] if tags else ''}")
-            marked = any(tag in MARKS for tag in tags) and not ASIDE & set(tags)
+            unwanted = bool(ASIDE & set(tags)) or any(f"named:{word}" in own for word in UNWANTED)
+            if unwanted:
+                own.add("unwanted")
+            marked = any(tag in MARKS for tag in tags) and not unwanted
             blocks.append(Block(text, sorted(own), any(main for _, _, main in stack), marked))
         parts.clear()
         linked = 0
@@ -101,29 +159,27 @@ def read_blocks(page: str) -> list[Block]:
         if any(tag == "a" for tag, _, _ in stack):
             linked += len(text)
 
-    place = 0
-    for match in _TAGS.finditer(page):
-        if match.start() > place:
-            add(page[place : match.start()])
-        place = match.end()
-        tag = (match[3] or "").lower()
+    for text, tag, ends, attributes in read_tags(page):
+        if text:
+            add(text)
         if not tag:
             continue
         if tag not in INLINE:
             flush()
         elif tag == "br":
             parts.append(" ")
-        if match[2]:
+        if ends:
             opened = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if opened is not None:
                 del stack[opened:]
-        elif tag not in VOID and not match[4].endswith("/"):
+        elif tag not in VOID and not attributes.endswith("/"):
+            if tag not in HEAD:
+                del stack[next((i for i, (above, _, _) in enumerate(stack) if above == "head"), len(stack)) :]
             if tag not in INLINE:
                 while stack and (stack[-1][0] in INLINE or stack[-1][0] == "p" or stack[-1][0] == tag == "li"):
                     stack.pop()
-            words = [w for names in _NAMES.findall(match[4]) for w in re.findall(r"[a-z]+", "".join(names).lower())]
-            stack.append((tag, [f"named:{word.removesuffix('s')}" for word in words], "data-main" in match[4]))
-    add(page[place:])
+            words = [w for names in _NAMES.findall(attributes) for w in re.findall(r"[a-z]+", "".join(names).lower())]
+            stack.append((tag, [f"named:{word.removesuffix('s')}" for word in words], "data-main" in attributes))
     flush()
     return blocks
 
@@ -204,8 +260,12 @@ def main_text(field: Field, page: str) -> str:
 
 def extract_pages(pages: DataFrame, text: str = "html", sample: int = SAMPLE) -> DataFrame:
     """Rows as the struct `row`, with the main `text` of each page."""
-    chosen = pages.select(F.col(text).cast("string").alias("page")).where("length(page) < 200000")
-    field = train([row.page for row in chosen.orderBy(F.xxhash64("page")).limit(sample).collect()])
+    # Distinct pages with the lowest hashes: first their hashes alone, then only those pages.
+    hashed = pages.select(F.col(text).cast("string").alias("page")).where("length(page) < 200000")
+    hashed = hashed.withColumn("key", F.xxhash64("page"))
+    keys = [row.key for row in hashed.select("key").distinct().orderBy("key").limit(sample).collect()]
+    chosen = hashed.where(F.col("key") <= keys[-1]).dropDuplicates(["key"]).orderBy("key").collect() if keys else []
+    field = train([row.page for row in chosen])
 
     def make():
         return lambda texts: [pa.array([main_text(field, t.as_py() or "") for t in texts], pa.string())]

@@ -1,7 +1,8 @@
-"""The jobs a data team runs by name, each a function of (spark, data_dir)."""
+"""The jobs a data team runs by name: every function of (spark, data_dir) in the plan modules."""
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,84 +17,23 @@ from spokewise.plans import (
     ingest,
     pipeline,
     quality,
+    repairs,
     riders,
     stations,
+    totals,
     wallets,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-JOBS: dict[str, Job] = {
-    # Loads and imports
-    "load_trip_files": ingest.load_trip_files,
-    "load_rider_files": ingest.load_rider_files,
-    "load_and_fare_new_trips": ingest.load_and_fare_new_trips,
-    "import_dorm_phones": campus.import_dorm_phones,
-    "import_assignment_workbooks": campus.import_assignment_workbooks,
-    # The main job and its parts
-    "bike_share_main": pipeline.bike_share_main,
-    "home_location": riders.home_location,
-    "home_location_with_fee": riders.home_location_with_fee,
-    "home_location_collated": riders.home_location_collated,
-    "trip_fares": fares.trip_fares,
-    "trip_fares_packed": fares.trip_fares_packed,
-    "rental_fares": fares.rental_fares,
-    "settle_balances": wallets.settle_balances,
-    "rent_settlement": wallets.rent_settlement,
-    "repair_report": fleet.repair_report,
-    "repair_report_packed": fleet.repair_report_packed,
-    # Data quality
-    "trip_line_issues": quality.trip_line_issues,
-    "rider_line_issues": quality.rider_line_issues,
-    "trip_validation": quality.trip_validation,
-    "trip_key_conflicts": quality.trip_key_conflicts,
-    "repeated_trip_rows": quality.repeated_trip_rows,
-    "late_trip_rows": quality.late_trip_rows,
-    "wallet_key_violations": wallets.wallet_key_violations,
-    "wallet_balance_mismatch": wallets.wallet_balance_mismatch,
-    "unreadable_balances": riders.unreadable_balances,
-    "unknown_rider_trips": riders.unknown_rider_trips,
-    "unregistered_bikes": fleet.unregistered_bikes,
-    "unridden_bikes": fleet.unridden_bikes,
-    # Reports
-    "fare_tier_counts": fares.fare_tier_counts,
-    "monthly_fares": fares.monthly_fares,
-    "daily_trip_counts": fares.daily_trip_counts,
-    "billed_fare_drift": fares.billed_fare_drift,
-    "overdrawn_wallets": wallets.overdrawn_wallets,
-    "rider_trip_summary": riders.rider_trip_summary,
-    "monthly_active_riders": riders.monthly_active_riders,
-    "rider_churn": riders.rider_churn,
-    "work_location": riders.work_location,
-    "overlapping_rider_trips": riders.overlapping_rider_trips,
-    "evening_destination_counts": riders.evening_destination_counts,
-    "latest_trip_per_bike": fleet.latest_trip_per_bike,
-    "top_used_bikes": fleet.top_used_bikes,
-    "bike_daily_usage": fleet.bike_daily_usage,
-    "bike_relocations": fleet.bike_relocations,
-    "bike_dwell_times": fleet.bike_dwell_times,
-    "overlapping_bike_trips": fleet.overlapping_bike_trips,
-    "daily_peak_trips_in_progress": fleet.daily_peak_trips_in_progress,
-    "station_hourly_departures": stations.station_hourly_departures,
-    "peak_hour_per_station": stations.peak_hour_per_station,
-    "od_matrix": stations.od_matrix,
-    "top_routes": stations.top_routes,
-    "station_net_flow": stations.station_net_flow,
-    "station_rebalancing": stations.station_rebalancing,
-    "dorm_phone_directory": campus.dorm_phone_directory,
-    "dorm_occupancy": campus.dorm_occupancy,
-    "department_fee_totals": campus.department_fee_totals,
-    "duplicate_student_assignments": campus.duplicate_student_assignments,
-    "workbook_row_lines": campus.workbook_row_lines,
-    "import_assignment_flattened": campus.import_assignment_flattened,
-    # Graphs, sketches and models
-    "station_pagerank": graphs.station_pagerank,
-    "station_components": graphs.station_components,
-    "rider_bike_components": graphs.rider_bike_components,
-    "approx_distinct_riders_per_station": approx.approx_distinct_riders_per_station,
-    "approx_duration_quantiles": approx.approx_duration_quantiles,
-    "frequent_routes_approx": approx.frequent_routes_approx,
-    "trip_sample_by_station": approx.trip_sample_by_station,
-    "trip_duration_model": forecasting.trip_duration_model,
-    "station_demand_forecast": forecasting.station_demand_forecast,
-}
+MODULES = (
+    approx, campus, fares, fleet, forecasting, graphs, ingest, pipeline, quality, repairs, riders, stations, totals, wallets,
+)
+
+
+def _jobs_of(module: object) -> dict[str, Job]:
+    own = {name: f for name, f in inspect.getmembers(module, inspect.isfunction) if f.__module__ == module.__name__}
+    return {name: f for name, f in own.items() if list(inspect.signature(f).parameters) == ["spark", "data_dir"]}
+
+
+JOBS: dict[str, Job] = {name: job for module in MODULES for name, job in _jobs_of(module).items()}

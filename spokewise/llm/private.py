@@ -42,7 +42,7 @@ PHONE = (
 )
 #: Any number of seven digits or more after a word that announces a phone's.
 ANNOUNCED_PHONE = (
-    r"(?<=\b(?:[Tt]el|[Pp]hone|[Cc]all|[Mm]obile|[Tt]elefon|[Tt]eléfono|[Tt]éléphone)[.:]{0,2} {0,2})"
+    r"(?=\d)(?<=\b(?:[Tt]el|[Pp]hone|[Cc]all|[Mm]obile|[Tt]elefon|[Tt]eléfono|[Tt]éléphone)[.:]{0,2} {0,2})"
     r"\d(?:[ .-]?\d){6,14}(?!\w)"
 )
 TITLE = r"\b(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora)\b\.? "

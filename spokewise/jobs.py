@@ -14,12 +14,15 @@ from spokewise.plans import (
     fleet,
     forecasting,
     graphs,
+    history,
     ingest,
     pipeline,
+    publishing,
     quality,
     repairs,
     riders,
     stations,
+    supply,
     totals,
     wallets,
 )
@@ -27,7 +30,8 @@ from spokewise.plans import (
 Job = Callable[[SparkSession, str], DataFrame]
 
 MODULES = (
-    approx, campus, fares, fleet, forecasting, graphs, ingest, pipeline, quality, repairs, riders, stations, totals, wallets,
+    approx, campus, fares, fleet, forecasting, graphs, history, ingest, pipeline, publishing, quality, repairs, riders,
+    stations, supply, totals, wallets,
 )
 
 

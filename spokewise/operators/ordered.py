@@ -51,7 +51,8 @@ def previous_row(
     # so the input's lineage (often a deduplicating shuffle) runs once.
     rows = rows.withColumn("__pos", F.row_number().over(w)).checkpoint(eager=True)
 
-    last = rows.groupBy(*key, b).agg(F.max(F.struct(*order, *carry)).alias("__last"))
+    others = [c for c in carry if c not in order]
+    last = rows.groupBy(*key, b).agg(F.max(F.struct(*order, *others)).alias("__last"))
     wb = Window.partitionBy(*key).orderBy(b)
     carried = last.select(*key, b, F.lag("__last").over(wb).alias("__carry"))
 
@@ -93,3 +94,19 @@ def running_total(
     return rows.withColumn(out, F.col("__offset") + F.col("__local")).drop(
         "__local", "__offset", b
     )
+
+
+def number_rows(rows: DataFrame, name: str) -> DataFrame:
+    """Adds each row's place, from 0, in the table's own order.
+
+    `rows` must keep its partitions and their order when read again, as a checkpoint does. Only one
+    row for each partition is ever brought together.
+    """
+    marked = rows.withColumn("_row", F.monotonically_increasing_id())
+    part = F.shiftright("_row", 33)
+    sizes = marked.groupBy(part.alias("_part")).count()
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
+    placed = marked.join(F.broadcast(starts), part == F.col("_part"))
+    place = F.col("_start") + F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.withColumn(name, place).drop("_row", "_part", "_start")

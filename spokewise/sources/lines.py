@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.text import cut, field, split_fields, strip_one_cr
+from spokewise.functions.text import MAX_TEXT, cut, field, split_fields, strip_one_cr
 
 
 def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -50,20 +50,23 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     return numbered.select("src_file", line_no.cast("long").alias("line_no"), "line")
 
 
-def bind_fields(lines: DataFrame, names: Sequence[str], sep: str = ";") -> DataFrame:
+def bind_fields(
+    lines: DataFrame, names: Sequence[str], sep: str = ";", longest: int | None = MAX_TEXT
+) -> DataFrame:
     """Parse lines into named text fields the way a bulk load does.
 
     One trailing ``\\r`` is dropped and empty lines are skipped (lines of spaces are rows).
     The line is split on ``sep`` literally, quotes being data. Fields bind by position;
     missing fields and the null marker ``\\N`` become ``''``, extra fields are dropped and
-    every value keeps its first 255 characters. Keeps ``src_file`` and ``line_no``.
+    every value keeps its first ``longest`` characters, or all of them with None. Keeps ``src_file`` and ``line_no``.
     """
     text = strip_one_cr("line")
     parsed = lines.select("src_file", "line_no", text.alias("__line")).where(F.col("__line") != "")
     parsed = parsed.withColumn("__f", split_fields("__line", sep))
-    return parsed.select(
-        "src_file", "line_no", *[cut(field(F.col("__f"), i)).alias(n) for i, n in enumerate(names)]
-    )
+    fields = [field(F.col("__f"), i) for i in range(len(names))]
+    if longest is not None:
+        fields = [cut(value, longest) for value in fields]
+    return parsed.select("src_file", "line_no", *[value.alias(n) for value, n in zip(fields, names, strict=True)])
 
 
 def cut_fields(df: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -4,7 +4,21 @@ from __future__ import annotations
 
 import pytest
 
-from spokewise.plans import campus, fares, fleet, ingest, quality, repairs, riders, stations, totals, wallets
+from spokewise.plans import (
+    campus,
+    fares,
+    fleet,
+    history,
+    ingest,
+    publishing,
+    quality,
+    repairs,
+    riders,
+    stations,
+    supply,
+    totals,
+    wallets,
+)
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -68,6 +82,10 @@ CASES = [
     (stations.station_standard_names, stations.STATION_STANDARD_NAMES_SQL),
     (totals.refresh_daily_totals, totals.REFRESH_DAILY_TOTALS_SQL),
     (totals.trip_correction_refunds, totals.TRIP_CORRECTION_REFUNDS_SQL),
+    (publishing.open_trip_counts, publishing.OPEN_TRIP_COUNTS_SQL),
+    (publishing.trip_star_schema, publishing.TRIP_STAR_SCHEMA_SQL),
+    (history.rider_history, history.RIDER_HISTORY_SQL),
+    (supply.station_empty_time, supply.STATION_EMPTY_TIME_SQL),
     (wallets.wallet_statement, wallets.WALLET_STATEMENT_SQL),
 ]
 

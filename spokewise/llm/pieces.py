@@ -34,7 +34,7 @@ from spokewise.llm.memory import Remembered
 
 MARK = "▁"
 #: Words, and pairs of pieces, in each generation of a worker's memory.
-CACHE_SIZE = 400_000
+CACHE_SIZE = 200_000
 #: Pieces are fewer than this, so that a pair of them fits into one number.
 MOST_PIECES = 1 << 20
 
@@ -119,10 +119,10 @@ class PairWeights(Remembered):
 
     def __init__(self, lexicon: Lexicon) -> None:
         super().__init__(CACHE_SIZE)
-        self.lexicon = lexicon
+        self.rules = lexicon.order, lexicon.halves, lexicon.joins
 
     def make(self, key: int) -> bool:
-        order, halves, joins = self.lexicon.order, self.lexicon.halves, self.lexicon.joins
+        order, halves, joins = self.rules
         left, right = divmod(key, MOST_PIECES)
         limit = MOST_PIECES
         while True:
@@ -138,11 +138,15 @@ class PairWeights(Remembered):
 
 
 class Transducer(Remembered):
-    """Shortest paths of words: the serialised ids of their pieces, by the word without its first mark."""
+    """Shortest paths of words: the serialised ids of their pieces, by the word without its first mark.
+
+    It keeps no reference to the lexicon, which holds it: a cycle would outlive the broadcast in the
+    worker's memory and stand beside what the next stage needs.
+    """
 
     def __init__(self, lexicon: Lexicon) -> None:
         super().__init__(CACHE_SIZE)
-        self.lexicon = lexicon
+        self.texts, self.byte_ids = lexicon.texts, lexicon.byte_ids
         self.fits = PairWeights(lexicon)
         self.start = (len(lexicon.texts) - 1) * MOST_PIECES
         self.lattice = Automaton()
@@ -174,8 +178,8 @@ class Transducer(Remembered):
         ids: list[int] = []
         for part, text in enumerate(self.fallback.split(MARK + key)):
             # Every second part is a character that no piece has.
-            ids += [self.lexicon.byte_ids[value] for value in text.encode()] if part % 2 else self.shortest_path(text)
-        if b"".join([self.lexicon.texts[i] for i in ids]) != (MARK + key).replace(MARK, " ").encode():
+            ids += [self.byte_ids[value] for value in text.encode()] if part % 2 else self.shortest_path(text)
+        if b"".join([self.texts[i] for i in ids]) != (MARK + key).replace(MARK, " ").encode():
             self.lost.add(key)
         return b"".join([self.packed[i] for i in ids])
 

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from spokewise.operators.ordered import DEFAULT_BUCKET_SECONDS, running_total, time_bucket
 
+#: Partners of a span that are listed in one row at a time.
+PARTNERS_A_ROW = 1000
+
 
 def rank_and_reach(
     spans: DataFrame,
@@ -77,15 +80,19 @@ def overlapping_pairs(
     ``tiebreak``) and ``b``. ``carry`` columns come out as ``<c>_a`` and ``<c>_b``.
 
     Each span lists the ranks of its partners, ``rank + 1`` to ``reach``, and one join on
-    (key, rank) fetches them; the work is proportional to the spans plus the pairs found.
+    (key, rank) fetches them; the work is proportional to the spans plus the pairs found. The
+    ranks are listed in runs, so that a span with a far-off end holds no array of them all.
     """
     key = list(key)
     ranked = rank_and_reach(spans, key, start, end, tiebreak, carry, bucket_seconds)
-    a = ranked.where(F.col("reach") > F.col("rank")).select(
+    runs = ranked.where(F.col("reach") > F.col("rank")).select(
         *key,
         *[F.col(c).alias(f"{c}_a") for c in carry],
-        F.explode(F.sequence(F.col("rank") + 1, F.col("reach"))).alias("rank"),
+        "reach",
+        F.explode(F.sequence(F.col("rank") + 1, "reach", F.lit(PARTNERS_A_ROW).cast("long"))).alias("__from"),
     )
+    last = F.least(F.col("__from") + PARTNERS_A_ROW - 1, "reach")
+    a = runs.withColumn("rank", F.explode(F.sequence("__from", last))).drop("__from", "reach")
     b = ranked.select(*key, "rank", *[F.col(c).alias(f"{c}_b") for c in carry])
     return a.join(b, key + ["rank"], "inner").drop("rank")
 

@@ -25,17 +25,19 @@ def _line_issues(
     key_positions: dict[str, int],
     time_positions: tuple[int, ...] = (),
 ) -> DataFrame:
-    """(src_file, line_no, issue) for every way a load would alter or ignore a line."""
+    """(src_file, line_no, issue) for every way a load would alter or ignore a line.
+
+    Blank lines have no key to look up. They stay out of the joins, where all would meet in one task.
+    """
     text = strip_one_cr("line")
-    parsed = lines.select("src_file", "line_no", text.alias("__t"))
-    parsed = parsed.withColumn("__f", split_fields("__t", ";"))
-    empty = F.col("__t") == ""
+    read = lines.select("src_file", "line_no", text.alias("__t"))
+    blank = read.where("__t = ''").select("src_file", "line_no", F.lit("empty").alias("issue"))
+    loaded = read.where("__t != ''").withColumn("__f", split_fields("__t", ";"))
     n = F.size("__f")
     key_cols = [cut(field(F.col("__f"), i)).alias(k) for k, i in key_positions.items()]
-    parsed = parsed.select("*", *key_cols)
+    loaded = loaded.select("*", *key_cols)
     keys = list(key_positions)
 
-    loaded = parsed.where(~empty)
     # Only stored keys that some line carries matter: narrow them with a semi-join on the
     # lines' keys (the small side, which adaptive execution broadcasts) before deduplicating.
     stored = (
@@ -45,7 +47,7 @@ def _line_issues(
     firsts = first_per_key(loaded, keys, LINE_ORDER, []).select(
         *keys, F.struct(*LINE_ORDER).alias("__first")
     )
-    parsed = parsed.join(stored, keys, "left").join(firsts, keys, "left")
+    checked = loaded.join(stored, keys, "left").join(firsts, keys, "left")
     is_stored = F.coalesce(F.col("__stored"), F.lit(False))
     repeated = ~is_stored & (F.struct(*LINE_ORDER) != F.col("__first"))
 
@@ -62,10 +64,8 @@ def _line_issues(
             bad_time = unread if bad_time is None else (bad_time | unread)
         checks.append((F.lit("bad_time"), bad_time))
     checks += [(F.lit("key_stored"), is_stored), (F.lit("key_repeated"), repeated)]
-    issues = F.when(empty, F.array(F.lit("empty"))).otherwise(
-        F.filter(F.array(*[F.when(cond, name) for name, cond in checks]), lambda x: x.isNotNull())
-    )
-    return parsed.select("src_file", "line_no", F.explode(issues).alias("issue"))
+    issues = F.filter(F.array(*[F.when(cond, name) for name, cond in checks]), lambda x: x.isNotNull())
+    return blank.unionByName(checked.select("src_file", "line_no", F.explode(issues).alias("issue")))
 
 
 def trip_line_problems(trip_lines: DataFrame, trip_record: DataFrame) -> DataFrame:

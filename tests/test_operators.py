@@ -70,6 +70,13 @@ def test_overlaps_match_brute_force(spark):
         assert summary[key] == (pairs, peak)
 
 
+def test_span_with_a_far_end_meets_all_its_partners(spark):
+    short = spark.range(1, 2502).selectExpr("'a' k", "timestamp_seconds(id * 60) start", "timestamp_seconds(id * 60 + 30) end", "id")
+    far = spark.sql("select 'a' k, timestamp_seconds(0) start, timestamp_seconds(1000000) end, 0L id")
+    got = overlapping_pairs(short.union(far), ["k"], "start", "end", ["id"], ["id"])
+    assert sorted(tuple(row) for row in got.select("id_a", "id_b").collect()) == [(0, i) for i in range(1, 2502)]
+
+
 def test_first_per_key_ignores_partitioning(spark):
     df = _events(spark).withColumn("line", F.col("id") % 13)
     a = first_per_key(df.repartition(7), ["k", "dest"], ["line", "id"], ["start"])

@@ -13,6 +13,7 @@ alike, each on its own; columns beyond the two named ones are never read.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,9 @@ CHUNK_BYTES = (4096, 1024, 256)
 BAD_CHUNK_SHARE = 0.3
 LEVEL = 3
 
+#: Bytes of whole texts whose words are in memory at once; a longer text stands alone.
+PART_BYTES = 1 << 21
+
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -94,12 +98,15 @@ def _measure() -> Callable[[pa.Array], list[pa.Array]]:
 
     def measure(texts: pa.Array) -> list[pa.Array]:
         data, offsets = text_bytes(texts)
-        words = hash_words(texts)
-        repeats = repeated_words(words)
-        rows = [
-            judge(text.as_py() or "", data[offsets[i] : offsets[i + 1]], int(words.counts[i]), int(repeats[i]))
-            for i, text in enumerate(texts)
-        ]
+        ends = np.searchsorted(offsets, np.arange(PART_BYTES, offsets[-1], PART_BYTES))
+        rows = []
+        for first, end in pairwise(np.unique([0, *ends, len(texts)]).tolist()):
+            words = hash_words(texts[first:end])
+            counts, repeats = words.counts.tolist(), repeated_words(words).tolist()
+            rows += [
+                judge(texts[i].as_py() or "", data[offsets[i] : offsets[i + 1]], counts[i - first], repeats[i - first])
+                for i in range(first, end)
+            ]
         kinds = [pa.int64()] * 5 + [pa.bool_()] * 2 + [pa.float64()] * 2
         columns = list(zip(*rows, strict=True)) or [[]] * len(kinds)
         return [pa.array(column, type=kind) for column, kind in zip(columns, kinds, strict=True)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spokewise.llm.compression import judge_quality
 from spokewise.llm.leaks import mark_leaks
-from spokewise.llm.ngram_join import join_ngrams
+from spokewise.llm.ngram_join import LOOKUP_ROWS, join_ngrams
 from spokewise.llm.pieces import encode_documents, read_lexicon
 from spokewise.llm.secrets import mask_secrets
 from spokewise.session import fresh_work_dir
@@ -27,10 +27,17 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id."""
-    groups = join_ngrams(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept"))
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["kept"]), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+    ids = join_ngrams(docs).groupBy(F.col("doc_id").alias("id")).agg(
+        F.max(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("first"), F.count(F.lit(1)).alias("rows")
+    )
+    # Few documents leave and hardly any id repeats: with only those looked up, texts are not shuffled.
+    marked = ids.where("not first or rows > 1").checkpoint()
+    repeated = marked.where("first")
+    if marked.count() <= LOOKUP_ROWS:
+        marked, repeated = F.broadcast(marked), F.broadcast(repeated)
+    single = docs.join(marked, docs["doc_id"].eqNullSafe(marked["id"]), "left_anti")
+    again = docs.join(repeated, docs["doc_id"].eqNullSafe(repeated["id"]), "left_semi")
+    return single.union(again.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

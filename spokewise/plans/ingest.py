@@ -143,8 +143,9 @@ STAGED_SCHEMA = (
 
 
 FINISHED_SCHEMA = "src_file string, batch_id bigint"
-#: File names that one round takes; the driver holds no more of them at a time.
+#: Files that the first round takes, and how many times more each further one takes.
 FILES_PER_BATCH = 1000
+BATCH_GROWTH = 4
 
 
 def load_trip_files_resumable(
@@ -156,9 +157,10 @@ def load_trip_files_resumable(
 ) -> bool:
     """Load trip files a batch at a time so a stopped load can resume.
 
-    Each round takes up to ``files_per_batch`` unfinished files (by name), stages the first
-    line per key of their lines, and then lists the files as finished, also those without any
-    line to load. Finished files offered again are skipped, and staged lines count only once
+    The first round takes up to ``files_per_batch`` unfinished files (by name), and each further
+    one four times as many, so that the lines are read a few times however many files there are.
+    A round stages the first line per key of its lines, and then lists the files as finished, also
+    those without any line to load. Finished files offered again are skipped, and staged lines count only once
     their file is listed, so a stop between the two steps has no effect. Once no offered file is
     pending, the staged lines are merged with the stored trips exactly as
     :func:`merge_trip_lines` does and published as the trip table; until then the table is not
@@ -167,21 +169,23 @@ def load_trip_files_resumable(
     """
     spark = trip_lines.sparkSession
     staging, listing = f"{store.root}/_staging/trip_lines", f"{store.root}/_staging/trip_files"
-    offered = trip_lines.select("src_file").distinct()
+    offered = trip_lines.select("src_file").distinct().checkpoint()
     rounds = 0
     while True:
         finished = read_batches_or_empty(spark, listing, FINISHED_SCHEMA)
         pending = offered.join(finished, "src_file", "left_anti")
-        chosen = [r[0] for r in pending.orderBy("src_file").limit(files_per_batch).collect()]
-        if not chosen:
+        first = pending.orderBy("src_file").limit(files_per_batch * BATCH_GROWTH**rounds)
+        newest = first.agg(F.max("src_file")).first()[0]
+        if newest is None:
             break
         if max_batches is not None and rounds >= max_batches:
             return False
         last = finished.agg(F.max("batch_id")).first()[0]
         batch_id = 0 if last is None else last + 1
-        lines = trip_lines.where(F.col("src_file").isin(chosen))
+        chosen = pending.where(F.col("src_file") <= F.lit(newest)).checkpoint()
+        lines = trip_lines.where(F.col("src_file") <= F.lit(newest)).join(chosen, "src_file", "left_semi")
         write_batch(new_keyed_rows(lines, TRIP_FIELDS, TRIP_KEY, None), staging, batch_id)
-        write_batch(spark.createDataFrame([(name,) for name in chosen], "src_file string"), listing, batch_id)
+        write_batch(chosen, listing, batch_id)
         rounds += 1
     staged = read_batches_or_empty(spark, staging, STAGED_SCHEMA).join(finished, "src_file", "left_semi")
     # As in merge_keyed: one aggregation, stored rows first, then staged first lines.

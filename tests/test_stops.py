@@ -60,6 +60,17 @@ def test_files_without_lines_to_load_end_the_load(spark: SparkSession) -> None:
     assert [row.bid for row in store.read("record").collect()] == ["b1"]
 
 
+def test_many_files_take_few_rounds(spark: SparkSession) -> None:
+    trips = spark.createDataFrame([], TRIP_ROW_SCHEMA)
+    lines = [(f"{i:02}.txt", 1, f"b{i};u1;A;2021/04/01-18:00:00;H;2021/04/01-18:20:00") for i in range(21)]
+    lines = spark.createDataFrame(lines, "src_file string, line_no long, line string")
+    store = TableStore.fresh(spark, "many-files")
+    assert not load_trip_files_resumable(store, trips, lines, 1, max_batches=2)
+    assert load_trip_files_resumable(store, trips, lines, 1, max_batches=3)
+    assert store.read("record").count() == 21
+    assert spark.read.parquet(f"{store.root}/_staging/trip_files").select("batch_id").distinct().count() == 5
+
+
 def test_empty_batches_change_nothing(spark: SparkSession, tmp_path) -> None:
     rows = [
         ("b1", "u1", "A", "2021/04/01-18:00:00", "H", "2021/04/01-18:20:00", "f1.txt", 1),

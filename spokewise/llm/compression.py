@@ -13,7 +13,6 @@ alike, each on its own; columns beyond the two named ones are never read.
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.llm.rows import annotate
-from spokewise.llm.words import SPACES, Words, hash_words, text_bytes, windows
+from spokewise.llm.words import SPACES, Words, hash_words, parts, text_bytes, windows
 
 #: (bytes from, lowest ratio, highest ratio): short texts barely compress, as each must
 #: spell its alphabet out, and prose of any length stays well under the upper limits.
@@ -32,9 +31,6 @@ CHUNK_BYTES = (4096, 1024, 256)
 BAD_CHUNK_SHARE = 0.3
 LEVEL = 3
 
-#: Bytes of whole texts whose words are in memory at once; a longer text stands alone.
-PART_BYTES = 1 << 21
-
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -98,9 +94,8 @@ def _measure() -> Callable[[pa.Array], list[pa.Array]]:
 
     def measure(texts: pa.Array) -> list[pa.Array]:
         data, offsets = text_bytes(texts)
-        ends = np.searchsorted(offsets, np.arange(PART_BYTES, offsets[-1], PART_BYTES))
         rows = []
-        for first, end in pairwise(np.unique([0, *ends, len(texts)]).tolist()):
+        for first, end in parts(offsets):
             words = hash_words(texts[first:end])
             counts, repeats = words.counts.tolist(), repeated_words(words).tolist()
             rows += [

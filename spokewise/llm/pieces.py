@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from spokewise.llm.memory import Remembered
+from spokewise.llm.rows import in_parts
 
 MARK = "▁"
 #: Words, and pairs of pieces, in each generation of a worker's memory.
@@ -220,7 +221,7 @@ def encode_documents(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = shared.value.transducer
-        for batch in batches:
+        for batch in in_parts(batches, 1):
             encoded = [transducer.encode(value.as_py() or "") for value in batch.column(1)]
             paths = [ids for ids, _ in encoded]
             offsets = np.cumsum([0, *map(len, paths)], dtype=np.int32)

@@ -10,7 +10,8 @@ A BPE model prefers early merges instead of summing scores, so the weights stand
 if merging the joint text of two pieces gives back that very pair, else infinite. A sequence is a
 text's BPE encoding exactly if all its neighbours fit, and only one sequence does. So at each
 position one arc of finite cost remains, and (min, +) keeps that one. Pieces hold the mark only at
-their start, so a text falls apart at each mark, and workers remember the paths of words.
+their start and never join letters with, say, punctuation. So a text falls apart into short runs, and
+workers remember the paths of these.
 
 Null texts encode like empty ones, to no pieces. Repeated rows are encoded each on its own.
 """
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -34,8 +35,10 @@ from spokewise.llm.memory import Remembered
 from spokewise.llm.rows import in_parts
 
 MARK = "▁"
-#: Words, and pairs of pieces, in each generation of a worker's memory.
+#: Parts of texts, and pairs of pieces, in each generation of a worker's memory. Pairs take longer to
+#: work out, and every new part asks for several.
 CACHE_SIZE = 200_000
+PAIR_CACHE_SIZE = 300_000
 #: Pieces are fewer than this, so that a pair of them fits into one number.
 MOST_PIECES = 1 << 20
 
@@ -111,6 +114,19 @@ def read_lexicon(path: str) -> Lexicon:
     return Lexicon(arcs, order, halves, joins, byte_ids, texts)
 
 
+def character_groups(pieces: Iterable[str]) -> list[str]:
+    """Characters that pieces join, directly or through others: none holds two of different groups.
+
+    Marks, which stand before all kinds of characters, and characters that stand alone are left out.
+    """
+    groups: dict[str, set[str]] = {}
+    for characters in (set(piece.lstrip(MARK)) for piece in pieces):
+        if characters and not characters <= groups.get(next(iter(characters)), set()):
+            joined = characters.union(*(groups.get(character, set()) for character in characters))
+            groups.update(dict.fromkeys(joined, joined))
+    return sorted({"".join(sorted(group)) for group in groups.values() if len(group) > 1})
+
+
 class PairWeights(Remembered):
     """Whether two pieces may be neighbours, by left * MOST_PIECES + right.
 
@@ -119,7 +135,7 @@ class PairWeights(Remembered):
     """
 
     def __init__(self, lexicon: Lexicon) -> None:
-        super().__init__(CACHE_SIZE)
+        super().__init__(PAIR_CACHE_SIZE)
         self.rules = lexicon.order, lexicon.halves, lexicon.joins
 
     def make(self, key: int) -> bool:
@@ -139,7 +155,10 @@ class PairWeights(Remembered):
 
 
 class Transducer(Remembered):
-    """Shortest paths of words: the serialised ids of their pieces, by the word without its first mark.
+    """Shortest paths of runs: the serialised ids of their pieces, by the run with spaces for marks.
+
+    A run has characters of one group after any marks. No piece crosses its ends, so the path of a
+    text is that of its runs, and these come back more often than words with all that is stuck to them.
 
     It keeps no reference to the lexicon, which holds it: a cycle would outlive the broadcast in the
     worker's memory and stand beside what the next stage needs.
@@ -156,8 +175,10 @@ class Transducer(Remembered):
         self.lattice.make_automaton()
         alphabet = "".join(re.escape(piece) for piece in lexicon.arcs if len(piece) == 1)
         self.fallback = re.compile(f"([^{alphabet}])")
+        runs = "".join(f"[{re.escape(''.join(group))}]+|" for group in character_groups(lexicon.arcs))
+        self.runs = re.compile(f"[ {MARK}]*(?:{runs}.)", re.DOTALL)
         self.packed = [np.array([i], dtype=np.int32).tobytes() for i in range(len(lexicon.texts))]
-        #: Words that do not decode to themselves.
+        #: Runs that do not decode to themselves.
         self.lost: set[str] = set()
 
     def shortest_path(self, text: str) -> list[int]:
@@ -177,26 +198,20 @@ class Transducer(Remembered):
 
     def make(self, key: str) -> bytes:
         ids: list[int] = []
-        for part, text in enumerate(self.fallback.split(MARK + key)):
+        for part, text in enumerate(self.fallback.split(key.replace(" ", MARK))):
             # Every second part is a character that no piece has.
             ids += [self.byte_ids[value] for value in text.encode()] if part % 2 else self.shortest_path(text)
-        if b"".join([self.texts[i] for i in ids]) != (MARK + key).replace(MARK, " ").encode():
+        if b"".join([self.texts[i] for i in ids]) != key.replace(MARK, " ").encode():
             self.lost.add(key)
         return b"".join([self.packed[i] for i in ids])
 
-    def words(self, text: str) -> list[str]:
-        """Parts of a text that begin with marks, each without the first one."""
-        if "  " not in text and MARK not in text and text[0] != " ":
-            return text.split(" ")
-        return [word[1:] for word in re.findall(f"{MARK}+[^{MARK}]*", MARK + text.replace(" ", MARK))]
-
     def encode(self, text: str) -> tuple[np.ndarray, bool]:
         """Ids of a text's pieces, and whether they decode to the very text."""
         if not text:
             return np.zeros(0, dtype=np.int32), True
-        words = self.words(text)
-        ids = np.frombuffer(b"".join(map(self.__getitem__, words)), dtype=np.int32)
-        return ids, MARK not in text and (not self.lost or self.lost.isdisjoint(words))
+        runs = self.runs.findall(" " + text)
+        ids = np.frombuffer(b"".join(map(self.__getitem__, runs)), dtype=np.int32)
+        return ids, MARK not in text and (not self.lost or self.lost.isdisjoint(runs))
 
 
 def decode_ids(lexicon: Lexicon, ids: list[int]) -> str:

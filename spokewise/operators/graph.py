@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 ROUNDS_PER_BLOCK = 5
 
@@ -104,9 +105,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Each round gives every node the smallest label among itself and its neighbours, then
     jumps each label to its own label's label, which roughly halves long chains. Labels
     are node ids, so a node's final label is the smallest node id (bytewise for strings)
-    of its component. ``nodes`` has ``node``, ``edges`` has ``src``, ``dst``.
-    Returns (node, component).
+    of its component. ``nodes`` has ``node``, ``edges`` has ``src``, ``dst``, both of them
+    nodes. Returns (node, component).
     """
+    if not isinstance(nodes.schema["node"].dataType, StringType):
+        return _spread_smallest(nodes, edges)
+    # Numbers in the order of the texts stand for them in the rounds: they are compared and
+    # combined before the shuffle much faster.
+    texts = nodes.select("node").distinct().orderBy("node").withColumn("id", F.monotonically_increasing_id())
+    texts = texts.checkpoint(eager=True)
+    srcs = texts.select(F.col("node").alias("src"), F.col("id").alias("src_id"))
+    dsts = texts.select(F.col("node").alias("dst"), F.col("id").alias("dst_id"))
+    numbered = edges.join(srcs, "src").join(dsts, "dst").select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
+    found = _spread_smallest(texts.select(F.col("id").alias("node")), numbered)
+    found = found.select(F.col("node").alias("id"), F.col("component").alias("first_id"))
+    firsts = texts.select(F.col("id").alias("first_id"), F.col("node").alias("component"))
+    return found.join(texts, "id").join(firsts, "first_id").select("node", "component")
+
+
+def _spread_smallest(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The rounds of :func:`connected_components`."""
     edges = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.checkpoint(eager=True)
@@ -116,7 +134,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         offers = both.join(labels, both["src"] == labels["node"]).select(
             F.col("dst").alias("node"), "label"
         )
-        merged = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        # The jump reads the merged labels twice; the edges are joined once.
+        merged = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint(eager=True)
         parent = merged.select(F.col("node").alias("p"), F.col("label").alias("plabel"))
         jumped = merged.join(parent, merged["label"] == parent["p"], "left").select(
             "node", F.least("label", F.coalesce("plabel", "label")).alias("label")

@@ -31,7 +31,8 @@ def unique_trips(trip_record: DataFrame, columns: Sequence[str] | None = None) -
     six fields); the key is always kept.
     """
     carried = [c for c in (TRIP_FIELDS if columns is None else columns) if c not in TRIP_KEY]
-    firsts = first_per_key(trip_record, TRIP_KEY, LINE_ORDER, carried)
+    # All lines of a key give the same row if only the key is wanted.
+    firsts = first_per_key(trip_record, TRIP_KEY, LINE_ORDER if carried else [], carried)
     return firsts.select(*TRIP_KEY, *carried)
 
 

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from spokewise.operators import graph
 from spokewise.operators.graph import connected_components, pagerank
 from spokewise.operators.intervals import overlap_summary, overlapping_pairs
 from spokewise.operators.keyed import first_per_key
@@ -126,6 +127,22 @@ def test_components_match_union_find(spark):
     assert {r["node"]: r["component"] for r in got.collect()} == want
 
 
+def test_components_of_texts_are_spread_as_numbers(spark, monkeypatch):
+    types = []
+    spread = graph._spread_smallest
+
+    def watched(nodes, edges):
+        types.extend(field.dataType.simpleString() for field in [*nodes.schema, *edges.schema])
+        return spread(nodes, edges)
+
+    monkeypatch.setattr(graph, "_spread_smallest", watched)
+    nodes = spark.createDataFrame([(n,) for n in ["é", "z", "Z", "a", "10", "9", None]], "node string")
+    edges = spark.createDataFrame([("é", "z"), ("a", "Z"), ("9", "10"), ("z", "z")], "src string, dst string")
+    got = {r["node"]: r["component"] for r in connected_components(nodes, edges).collect()}
+    assert got == {"é": "z", "z": "z", "Z": "Z", "a": "Z", "10": "10", "9": "10", None: None}
+    assert types == ["bigint"] * 3
+
+
 def test_first_per_key_limits_each_key_before_the_shuffle(spark):
     # A key repeated by many copies must shrink in every map task before it moves.
     df = spark.range(0, 2000).select(

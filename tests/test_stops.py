@@ -50,6 +50,14 @@ def test_no_extra_columns_means_the_key_alone(spark: SparkSession) -> None:
     assert unique_trips(trips, []).columns == ["bid", "uid", "start_t"]
 
 
+def test_keys_alone_are_found_without_sorting_lines(spark: SparkSession) -> None:
+    names = "bid string, uid string, origin string, start_t string, dest string, end_t string, src_file string, line_no long"
+    trips = spark.createDataFrame([("b", "u", "o", "s", "d", "e", "f", n) for n in (1, 2)], names)
+    keys = unique_trips(trips, [])
+    assert "Sort" not in keys._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(row) for row in keys.collect()] == [("b", "u", "s")]
+
+
 def test_files_without_lines_to_load_end_the_load(spark: SparkSession) -> None:
     trips = spark.createDataFrame([], TRIP_ROW_SCHEMA)
     lines = [("a.txt", 1, ""), ("b.txt", 1, "b1;u1;A;2021/04/01-18:00:00;H;2021/04/01-18:20:00"), ("c.txt", 1, "\r")]
